@@ -84,7 +84,9 @@ def split_preamble(spark: SparkSession, folder: str) -> DataFrame:
 def missing_columns(spark: SparkSession, folder: str, skip: int = 0) -> DataFrame:
     """Required list columns absent from the row declared as header (row ``skip``)."""
     b = ExamBatch.open(spark, folder)
-    decoded = b.decode_status.filter(F.col("decode_status") == "ok").select("exam_id", "file_id")
+    decoded = b.decode_status.filter((F.col("decode_status") == "ok") & (F.col("n_rows") > 0)).select(
+        "exam_id", "file_id"
+    )
     return hdr.missing_columns(decoded, b.grid, skip)
 
 
@@ -108,7 +110,7 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
     return _complete(ExamBatch.open(spark, folder).roster).select(*SHORT_ROW_COLUMNS)
 
 
-def skip_rows(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
+def skip_rows(spark: SparkSession, folder: str, n: int = 0) -> DataFrame:
     """Complete roster rows after the first ``n`` of each file (a manual trim)."""
     rows = _complete(ExamBatch.open(spark, folder).roster).select(*SHORT_ROW_COLUMNS)
     return ordering.drop_first_n(rows, ["file_id"], ["row_idx"], n)
