@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copiste.functions import strip
+from copiste.session import join_per_file
 
 # Header cells that mark the list header of a roster sheet.
 LIST_HEADER = ["Code", "Nom", "Prénom"]
@@ -99,14 +100,19 @@ def cell_named(cells: Column, header: Column, name: str) -> Column:
     return F.get(cells, (F.array_position(header, F.lit(name)) - 1).cast("int"))
 
 
-def roster_rows(grid: DataFrame, headers: DataFrame, fields: list[tuple[str, str]] = ROSTER_FIELDS) -> DataFrame:
+def roster_rows(
+    grid: DataFrame,
+    headers: DataFrame,
+    fields: list[tuple[str, str]] = ROSTER_FIELDS,
+    n_files: int | None = None,
+) -> DataFrame:
     """Every grid row below its file's header, with named columns and body_idx.
 
     Grid rows are contiguous from the top of the sheet, so the rank of a body row is its
     distance to the header and needs no window.
     """
     h = headers.select("file_id", "header_idx", "header")
-    body = grid.join(h, "file_id").filter(F.col("row_idx") > F.col("header_idx"))
+    body = join_per_file(grid, h, "file_id", "inner", n_files).filter(F.col("row_idx") > F.col("header_idx"))
     return body.select(
         "exam_id",
         "file_id",
@@ -148,7 +154,7 @@ def missing_columns(decoded_files: DataFrame, grid: DataFrame, skip: int = 0) ->
     )
 
 
-def roster_rows_manual_offset(grid: DataFrame, skip: int = 0) -> DataFrame:
+def roster_rows_manual_offset(grid: DataFrame, skip: int = 0, n_files: int | None = None) -> DataFrame:
     """Roster rows under a header the user places at ``row_idx == skip``.
 
     The header row must hold exact 'Code', 'Nom' and 'Prénom' cells; the rows after it
@@ -156,14 +162,14 @@ def roster_rows_manual_offset(grid: DataFrame, skip: int = 0) -> DataFrame:
     """
     headers = declared_header(grid, skip).filter(contains_all(F.col("header"), LIST_HEADER))
     fields = [f for f in ROSTER_FIELDS if f[0] in ("code", "last_name", "first_name")]
-    return roster_rows(grid, headers, fields)
+    return roster_rows(grid, headers, fields, n_files)
 
 
-def split_preamble(grid: DataFrame, headers: DataFrame) -> DataFrame:
+def split_preamble(grid: DataFrame, headers: DataFrame, n_files: int | None = None) -> DataFrame:
     """Grid rows above each file's header, blank rows included."""
     h = headers.select("file_id", "header_idx")
     return (
-        grid.join(h, "file_id")
+        join_per_file(grid, h, "file_id", "inner", n_files)
         .filter(F.col("row_idx") < F.col("header_idx"))
         .select("exam_id", "file_id", "row_idx", "cells", "kinds")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from copiste.functions import decimal_text, display_name, normalize_code, parse_plain_decimal
 from copiste.operators.headers import header_names
+from copiste.session import join_per_file
 
 PAPER_ORDER = ["uploaded_at", "file_id", "line_no"]
 
@@ -75,7 +76,7 @@ def repeated_papers(lookup: DataFrame) -> DataFrame:
     )
 
 
-def template_rows(grid: DataFrame, template_headers: DataFrame) -> DataFrame:
+def template_rows(grid: DataFrame, template_headers: DataFrame, n_files: int | None = None) -> DataFrame:
     """Body rows of template sheets with their raw code and old grade cells.
 
     Positions come from the cleaned header names: the first 'Code' and the first 'Note'.
@@ -86,7 +87,7 @@ def template_rows(grid: DataFrame, template_headers: DataFrame) -> DataFrame:
     code_pos = (F.array_position("names", F.lit("Code")) - 1).cast("int")
     note_pos = (F.array_position("names", F.lit("Note")) - 1).cast("int")
     return (
-        grid.join(h, "file_id")
+        join_per_file(grid, h, "file_id", "inner", n_files)
         .filter(F.col("row_idx") > F.col("header_idx"))
         .select(
             "exam_id",
@@ -116,7 +117,9 @@ def overwritten_roster_grades(transferred: DataFrame) -> DataFrame:
     )
 
 
-def fill_sheet(grid: DataFrame, template_headers: DataFrame, lookup: DataFrame) -> DataFrame:
+def fill_sheet(
+    grid: DataFrame, template_headers: DataFrame, lookup: DataFrame, n_files: int | None = None
+) -> DataFrame:
     """Grid rows of template sheets with the code and grade cells rewritten in place.
 
     Rows up to the header are unchanged. Below it, the first 'Code' cell becomes the
@@ -128,7 +131,7 @@ def fill_sheet(grid: DataFrame, template_headers: DataFrame, lookup: DataFrame)
     )
     code_pos = (F.array_position("names", F.lit("Code")) - 1).cast("int")
     note_pos = (F.array_position("names", F.lit("Note")) - 1).cast("int")
-    rows = grid.join(h, "file_id").select(
+    rows = join_per_file(grid, h, "file_id", "inner", n_files).select(
         "exam_id",
         "file_id",
         "row_idx",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from copiste.operators import headers as hdr
 from copiste.operators import quality, reconcile, stats, uploads
-from copiste.session import apply_policy
+from copiste.session import apply_policy, land
 from copiste.sources import results as res
 from copiste.sources.xlsx import land_decoded
 
@@ -83,6 +83,16 @@ class ExamBatch:
     def current_results(self) -> DataFrame:
         return self.result_uploads.filter(F.col("is_current")).select("file_id", "exam_id", "file_name", "uploaded_at")
 
+    @cached_property
+    def n_roster_files(self) -> int:
+        """Current roster uploads: the bound on every one-row-per-file roster table."""
+        return self.current_rosters.count()
+
+    @cached_property
+    def n_result_files(self) -> int:
+        """Result uploads, current or not: the bound on every one-row-per-file result table."""
+        return self.result_files.count()
+
     # ---- roster workbooks -----------------------------------------------------------
     @cached_property
     def decoded(self) -> DataFrame:
@@ -113,7 +123,7 @@ class ExamBatch:
 
     @cached_property
     def roster(self) -> DataFrame:
-        return hdr.roster_rows(self.grid, self.headers)
+        return hdr.roster_rows(self.grid, self.headers, n_files=self.n_roster_files)
 
     @cached_property
     def listing(self) -> DataFrame:
@@ -121,12 +131,19 @@ class ExamBatch:
 
     @cached_property
     def template_rows(self) -> DataFrame:
-        return reconcile.template_rows(self.grid, self.template_headers)
+        return reconcile.template_rows(self.grid, self.template_headers, self.n_roster_files)
 
     # ---- result exports -------------------------------------------------------------
     @cached_property
     def papers(self) -> DataFrame:
-        return res.parse_lines(self.result_lines, self.current_results)
+        """Parsed papers of the current result files, landed once for every later job.
+
+        The landed rows are clustered and sorted by exam, so Parquet row-group statistics
+        let a job on a few exams skip the rest.
+        """
+        parsed = res.parse_lines(self.result_lines, self.current_results, n_files=self.n_result_files)
+        clustered = parsed.repartition("exam_id", "file_id").sortWithinPartitions("exam_id", "file_id", "line_no")
+        return land(clustered, "papers")
 
     @cached_property
     def cleaned(self) -> DataFrame:

@@ -24,7 +24,7 @@ def overwritten_roster_grades(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_grade_transfer(spark: SparkSession, folder: str) -> DataFrame:
     """Template sheets with codes and grades rewritten in place, all other cells kept."""
     b = ExamBatch.open(spark, folder)
-    return reconcile.fill_sheet(b.grid, b.template_headers, b.lookup)
+    return reconcile.fill_sheet(b.grid, b.template_headers, b.lookup, b.n_roster_files)
 
 
 def merged_gradebook(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def merged_gradebook_with_preamble(spark: SparkSession, folder: str) -> DataFram
     """Roster rows joined to every paper, with the sheet's preamble rows on top."""
     b = ExamBatch.open(spark, folder)
     body = reconcile.merged_gradebook(b.roster, b.papers).withColumn("section", F.lit("body"))
-    pre = hdr.split_preamble(b.grid, b.headers).join(b.headers.select("file_id", "header"), "file_id")
+    pre = hdr.split_preamble(b.grid, b.headers, b.n_roster_files).join(b.headers.select("file_id", "header"), "file_id")
     preamble = pre.select(
         "exam_id",
         "file_id",

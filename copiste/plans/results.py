@@ -21,7 +21,7 @@ def parse_result_lines(spark: SparkSession, folder: str) -> DataFrame:
 def results_decimal_comma(spark: SparkSession, folder: str) -> DataFrame:
     """Result exports read with ',' accepted as decimal mark in grades."""
     b = ExamBatch.open(spark, folder)
-    papers = res.parse_lines(b.result_lines, b.current_results, decimal_comma=True)
+    papers = res.parse_lines(b.result_lines, b.current_results, decimal_comma=True, n_files=b.n_result_files)
     return papers.select("exam_id", "file_id", "line_no", "read_code", "code", "grade")
 
 
@@ -90,14 +90,20 @@ def repeated_papers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def results_reupload_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Grade changes between each replaced result file and the file that replaced it."""
+    """Grade changes between each replaced result file and the file that replaced it.
+
+    Replacing files are current, so their papers come from the landed parse; only the
+    replaced files, a small share of all uploads, are parsed here.
+    """
     b = ExamBatch.open(spark, folder)
-    every_file = b.result_files.select("file_id", "exam_id", "uploaded_at")
-    papers = res.parse_lines(b.result_lines, every_file)
-    clean = quality.split_unidentified(papers, b.sentinel).filter(F.col("reason").isNull())
-    # Within one file the paper order is the line order, so grouping by file keeps it.
-    per_file = reconcile.lookup_groups(clean, scope="file_id").select("file_id", "code_key", "grade")
     replaced = b.result_uploads.filter(~F.col("is_current")).select(
         "exam_id", F.col("file_id").alias("old_file_id"), F.col("superseded_by").alias("new_file_id")
     )
+    old_files = b.result_uploads.filter(~F.col("is_current")).select("file_id", "exam_id", "uploaded_at")
+    old_papers = res.parse_lines(b.result_lines, old_files, n_files=b.n_result_files)
+    new_papers = b.papers.join(replaced.select(F.col("new_file_id").alias("file_id")).distinct(), "file_id", "left_semi")
+    papers = old_papers.unionByName(new_papers.select(*old_papers.columns))
+    clean = quality.split_unidentified(papers, b.sentinel).filter(F.col("reason").isNull())
+    # Within one file the paper order is the line order, so a lookup scoped to the file keeps it.
+    per_file = reconcile.lookup_groups(clean, scope="file_id").select("file_id", "code_key", "grade")
     return reconcile.reupload_changes(per_file, replaced)

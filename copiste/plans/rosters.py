@@ -78,7 +78,7 @@ def clean_header_names(spark: SparkSession, folder: str) -> DataFrame:
 def split_preamble(spark: SparkSession, folder: str) -> DataFrame:
     """Free rows above each sheet's list header, kept for a rewrite."""
     b = ExamBatch.open(spark, folder)
-    return hdr.split_preamble(b.grid, b.headers)
+    return hdr.split_preamble(b.grid, b.headers, b.n_roster_files)
 
 
 def missing_columns(spark: SparkSession, folder: str, skip: int = 0) -> DataFrame:
@@ -97,7 +97,8 @@ def roster_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def roster_rows_manual_offset(spark: SparkSession, folder: str, skip: int = 0) -> DataFrame:
     """Roster rows under a header placed by the user at row ``skip``."""
-    rows = hdr.roster_rows_manual_offset(ExamBatch.open(spark, folder).grid, skip)
+    b = ExamBatch.open(spark, folder)
+    rows = hdr.roster_rows_manual_offset(b.grid, skip, b.n_roster_files)
     return rows.select("exam_id", "file_id", "row_idx", "body_idx", "code", "last_name", "first_name")
 
 

@@ -15,21 +15,46 @@ from collections.abc import Iterator
 
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Runtime SQL settings the jobs rely on: adaptive execution re-plans joins from measured
-# sizes, splits skewed join partitions and merges small shuffle partitions.
+# Runtime SQL settings the jobs rely on. Adaptive execution re-plans joins from measured
+# sizes, splits skewed join partitions and merges small shuffle partitions. Broadcasts
+# chosen from plan-time estimates are turned off: a side is broadcast either explicitly,
+# after a count has bounded its size, or by adaptive execution once the side's real
+# shuffle output has been measured under 32 MB.
 EXECUTION_POLICY = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
+# Largest side, in bytes, that a count-checked join broadcasts.
+BROADCAST_BUDGET_BYTES = 64 * 1024 * 1024
+
 
 def apply_policy(spark: SparkSession) -> None:
     for key, value in EXECUTION_POLICY.items():
         spark.conf.set(key, value)
 
 
+def join_per_file(
+    big: DataFrame, small: DataFrame, on: str | list[str], how: str, n_files: int | None = None, row_bytes: int = 4096
+) -> DataFrame:
+    """Join ``big`` to ``small``, a table with at most one row per uploaded file.
+
+    ``n_files`` bounds the rows of ``small`` (callers take it from the upload metadata;
+    without it ``small`` is counted). When that bound times ``row_bytes`` fits the
+    broadcast budget, ``small`` is broadcast and ``big`` is not shuffled at all; otherwise
+    both sides are shuffled on the key and adaptive execution splits a hot key's partition.
+    """
+    bound = small.count() if n_files is None else n_files
+    if bound * row_bytes <= BROADCAST_BUDGET_BYTES:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small.hint("merge"), on, how)
+
+
 def staging_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder of the session, or None when none is configured."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -62,7 +87,9 @@ def conf_override(spark: SparkSession, settings: dict[str, str]) -> Iterator[Non
                 spark.conf.set(k, v)
 
 
-def land(df: DataFrame, name: str, settings: dict[str, str] | None = None) -> DataFrame:
+def land(
+    df: DataFrame, name: str, settings: dict[str, str] | None = None, partition_by: list[str] | None = None
+) -> DataFrame:
     """Materialise ``df`` once and return a DataFrame that reads the materialised rows.
 
     With a checkpoint folder the rows are written there as Parquet and read back, which
@@ -73,8 +100,9 @@ def land(df: DataFrame, name: str, settings: dict[str, str] | None = None) -> Da
     path = staging_path(spark, name)
     with conf_override(spark, settings or {}):
         if path is not None:
-            df.write.mode("errorifexists").parquet(path)
-            return spark.read.parquet(path)
+            df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(path)
+            landed = spark.read.parquet(path)
+            return landed.select(*df.columns)
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         kept.count()
         return kept

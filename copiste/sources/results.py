@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copiste.functions import blank_to_null, parse_comma_decimal, parse_plain_decimal
+from copiste.session import join_per_file
 
 # Header names of the export columns the grade jobs need.
 READ_CODE = "A:Code"
@@ -34,16 +35,20 @@ def clean_line(text: Column, header: Column) -> Column:
     return F.when(header, F.regexp_replace(no_cr, "^﻿", "")).otherwise(no_cr)
 
 
+def raw_fields(line: Column) -> Column:
+    """Fields of a ';' line as written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1)
+
+
+def unquote(f: Column) -> Column:
+    """A field wrapped in double quotes loses them, and doubled quotes inside become one."""
+    wrapped = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+    return F.when(wrapped, F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+
+
 def split_fields(line: Column) -> Column:
     """Fields of a ';' line; a field wrapped in double quotes is unwrapped."""
-    raw = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+    return F.transform(raw_fields(line), unquote)
 
 
 def missing_names(header: Column, required: list[str] = REQUIRED_RESULT_COLUMNS) -> Column:
@@ -64,10 +69,24 @@ def file_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def _field(fields: Column, header: Column, name: str) -> Column:
     pos = F.array_position(header, F.lit(name))
-    return blank_to_null(F.when(pos > 0, F.get(fields, (pos - 1).cast("int"))))
+    return blank_to_null(unquote(F.get(fields, (pos - 1).cast("int"))))
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when it has fewer partitions than the cluster has cores.
+
+    A large input already arrives in many splits and is left alone; a small table stored
+    in one split would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
 
 
-def parse_lines(lines: DataFrame, files: DataFrame, decimal_comma: bool = False) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, files: DataFrame, decimal_comma: bool = False, n_files: int | None = None
+) -> DataFrame:
     """One typed row per paper line of the given files.
 
     ``files`` holds the uploads to read (file_id, exam_id, uploaded_at). A file without
@@ -78,10 +97,10 @@ def parse_lines(lines: DataFrame, files: DataFrame, decimal_comma: bool = False)
     headers = file_headers(lines, files).filter(
         F.col("header").isNotNull() & missing_names(F.col("header")).isNull()
     )
-    body = lines.filter(F.col("line_no") >= 1).select(
+    body = spread(lines, "file_id").filter(F.col("line_no") >= 1).select(
         "file_id", "line_no", clean_line(F.col("text"), F.lit(False)).alias("line")
     ).filter(F.col("line") != "")
-    joined = body.join(headers, "file_id").withColumn("fields", split_fields(F.col("line")))
+    joined = join_per_file(body, headers, "file_id", "inner", n_files if n_files is not None else files.count()).withColumn("fields", raw_fields(F.col("line")))
     fields, header = F.col("fields"), F.col("header")
     grade_text = _field(fields, header, GRADE)
     parse = parse_comma_decimal if decimal_comma else parse_plain_decimal
