@@ -13,6 +13,7 @@ and sparse cells. Styles and formatting are not kept.
 
 from __future__ import annotations
 
+import html
 import io
 import math
 import posixpath
@@ -36,6 +37,22 @@ OFFICE_DOCUMENT = DOC_REL_NS + "/officeDocument"
 _M = "{" + MAIN_NS + "}"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _OOXML_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
+# Byte patterns of the fast path for plain sheets (default namespace, referenced cells).
+_CELL = re.compile(rb"<c\b([^>]*?)(?:/>|>(.*?)</c>)", re.S)
+# The usual cell shapes (a value, or one inline text run) in one match, else any cell.
+_PLAIN_CELL = re.compile(
+    rb'<c r="([A-Z]+)([0-9]+)"(?: s="[0-9]+")?(?: t="([A-Za-z]+)")?>'
+    rb'(?:<v>([^<]*)</v>|<is><t(?: xml:space="preserve")?>([^<]*)</t></is>)</c>'
+    rb"|<c\b([^>]*?)(?:/>|>(.*?)</c>)",
+    re.S,
+)
+_CELL_R = re.compile(rb'\br="([A-Z]+)([0-9]+)"')
+_CELL_T = re.compile(rb'\bt="([A-Za-z]+)"')
+_VALUE = re.compile(rb"<v>(.*?)</v>", re.S)
+_TEXT = re.compile(rb"<t(?:\s[^>]*)?>(.*?)</t>", re.S)
+_PREFIXED = re.compile(rb"<[A-Za-z][\w.-]*:(?:c|row|v|t|is)[\s>/]")
+# Sheets above this size are read with the streaming parser to bound memory.
+FAST_PATH_MAX_BYTES = 256 * 1024 * 1024
 
 GRID_SCHEMA = (
     "file_id bigint, exam_id bigint, row_idx bigint, cells array<string>, kinds array<string>, "
@@ -145,6 +162,73 @@ def _first_sheet(zf: zipfile.ZipFile) -> tuple[str, list[str]]:
     return sheet_path, shared
 
 
+def _fast_cells(data: bytes, shared: list[str]) -> dict[int, dict[int, tuple[str, str]]] | None:
+    """Cells of a plain sheet found with byte patterns; None when the sheet needs the full parser."""
+    if b"<![CDATA[" in data or b"<rPh" in data or _PREFIXED.search(data):
+        return None
+    cells: dict[int, dict[int, tuple[str, str]]] = {}
+    columns: dict[bytes, int] = {}
+    for m in _PLAIN_CELL.finditer(data):
+        letters, row, t, raw, text, attrs, inner = m.groups()
+        if letters is None:
+            ref = _CELL_R.search(attrs)
+            if ref is None:
+                return None
+            letters, row = ref.group(1), ref.group(2)
+            t_attr = _CELL_T.search(attrs)
+            t = t_attr.group(1) if t_attr else None
+            if t == b"inlineStr":
+                if inner is None or b"<is" not in inner:
+                    continue
+                text = b"".join(_TEXT.findall(inner))
+            else:
+                v = _VALUE.search(inner) if inner else None
+                if v is None:
+                    continue
+                raw = v.group(1)
+        if text is not None:
+            decoded = text.decode("utf-8")
+            if "&" in decoded:
+                decoded = html.unescape(decoded)
+            value = (_unescape(decoded), "text")
+        else:
+            decoded = raw.decode("utf-8")
+            if "&" in decoded:
+                decoded = html.unescape(decoded)
+            if t is None or t == b"n":
+                value = (number_text(decoded), "number")
+            elif t == b"s":
+                value = (shared[int(decoded)], "text")
+            elif t == b"b":
+                value = ("TRUE" if decoded.strip() in ("1", "true") else "FALSE", "bool")
+            elif t in (b"str", b"e", b"d"):
+                value = (_unescape(decoded), "text")
+            elif t == b"inlineStr":
+                continue
+            else:
+                value = (number_text(decoded), "number")
+        col = columns.get(letters)
+        if col is None:
+            col = columns[letters] = column_index(letters.decode("ascii"))
+        cells.setdefault(int(row) - 1, {})[col] = value
+    return cells
+
+
+def _grid(cells: dict[int, dict[int, tuple[str, str]]]) -> list[tuple[list[str | None], list[str | None]]]:
+    max_row = max(cells) if cells else -1
+    width = max((max(r) for r in cells.values()), default=-1) + 1
+    rows = []
+    for r in range(max_row + 1):
+        found = cells.get(r, {})
+        texts: list[str | None] = [None] * width
+        kinds: list[str | None] = [None] * width
+        for c, (text, kind) in found.items():
+            texts[c] = text
+            kinds[c] = kind
+        rows.append((texts, kinds))
+    return rows
+
+
 def read_first_sheet(content: bytes) -> list[tuple[list[str | None], list[str | None]]]:
     """Rows of the first sheet, from row 1 to the last row holding a cell.
 
@@ -158,6 +242,10 @@ def read_first_sheet(content: bytes) -> list[tuple[list[str | None], list[str |
     with zf:
         try:
             sheet_path, shared = _first_sheet(zf)
+            if zf.getinfo(sheet_path).file_size <= FAST_PATH_MAX_BYTES:
+                fast = _fast_cells(zf.read(sheet_path), shared)
+                if fast is not None:
+                    return _grid(fast)
             cells: dict[int, dict[int, tuple[str, str]]] = {}
             max_row = -1
             max_col = -1
@@ -208,19 +296,9 @@ def read_first_sheet(content: bytes) -> list[tuple[list[str | None], list[str |
                     elem.clear()
         except UnreadableWorkbook:
             raise
-        except (ET.ParseError, KeyError, ValueError, IndexError, zipfile.BadZipFile, EOFError, OSError) as exc:
+        except (ET.ParseError, KeyError, ValueError, IndexError, zipfile.BadZipFile, EOFError, OSError, UnicodeDecodeError) as exc:
             raise UnreadableWorkbook(f"{type(exc).__name__}: {exc}") from exc
-    width = max_col + 1
-    rows = []
-    for r in range(max_row + 1):
-        found = cells.get(r, {})
-        texts: list[str | None] = [None] * width
-        kinds: list[str | None] = [None] * width
-        for c, (text, kind) in found.items():
-            texts[c] = text
-            kinds[c] = kind
-        rows.append((texts, kinds))
-    return rows
+    return _grid(cells)
 
 
 def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
