@@ -18,6 +18,8 @@ from copiste.operators import quality, reconcile
 from copiste.session import join_per_file
 from copiste.streaming.store import ResultStore, read_or_empty, write_partitions
 
+REFRESH_SCHEMA = "exam_id bigint, epoch bigint"
+
 ATTENDANCE_SCHEMA = "exam_id bigint, files bigint, papers bigint, present bigint, unidentified bigint"
 ALERTS_SCHEMA = "file_id bigint, exam_id bigint, papers bigint, unidentified bigint, mismatch bigint, epoch bigint"
 TRANSFER_SCHEMA = "exam_id bigint, file_id bigint, row_idx bigint, code string, grade double"
@@ -48,6 +50,26 @@ class IncrementalJob:
     def output_path(self) -> str:
         return f"{self.root}/output"
 
+    @property
+    def refresh_path(self) -> str:
+        return f"{self.root}/refreshes"
+
+    def commit(self, exams: DataFrame, rows: DataFrame, epoch: int) -> None:
+        """Upsert the rows of the touched ``exams``: the rows first, then the refresh record.
+
+        Until the record is written readers keep the exams' previous rows; a replay of the
+        batch rewrites both partitions with the same content.
+        """
+        write_partitions(rows.withColumn("epoch", F.lit(epoch)), self.output_path, ["epoch"])
+        write_partitions(exams.select("exam_id").withColumn("epoch", F.lit(epoch)), self.refresh_path, ["epoch"])
+
+    def latest(self, schema: str) -> DataFrame:
+        """Each exam's rows from the last batch that refreshed it."""
+        refreshes = read_or_empty(self.spark, self.refresh_path, REFRESH_SCHEMA)
+        last = refreshes.groupBy("exam_id").agg(F.max("epoch").alias("epoch"))
+        rows = read_or_empty(self.spark, self.output_path, schema + ", epoch bigint")
+        return rows.join(last, ["exam_id", "epoch"], "left_semi").drop("epoch")
+
     def process(self, arrivals: DataFrame, epoch: int) -> None:
         exams, n = self.store.ingest(arrivals, self.lines, epoch)
         if n:
@@ -81,16 +103,11 @@ class AttendanceCounts(IncrementalJob):
             F.count_if(~unid).alias("present"),
             F.count_if(unid).alias("unidentified"),
         )
-        # Every touched exam gets a row, zero when its papers were all withdrawn, so its
-        # partition is overwritten rather than left with stale counts.
-        out = exams.join(counts, "exam_id", "left").select(
-            "exam_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("files", "papers", "present", "unidentified")]
-        )
-        write_partitions(out, self.output_path, ["exam_id"])
+        # An exam whose papers were all withdrawn is refreshed with no row, which removes it.
+        self.commit(exams, counts, epoch)
 
     def result(self) -> DataFrame:
-        out = read_or_empty(self.spark, self.output_path, ATTENDANCE_SCHEMA)
-        return out.filter(F.col("papers") > 0).select("exam_id", "files", "papers", "present", "unidentified")
+        return self.latest(ATTENDANCE_SCHEMA).select("exam_id", "files", "papers", "present", "unidentified")
 
 
 class AnomalyAlerts(IncrementalJob):
@@ -131,21 +148,10 @@ class LookupMaintenance(IncrementalJob):
         lookup = self.lookup_for(exams, n).select(
             "exam_id", "code_key", "grade", "source_file_id", "source_line_no"
         )
-        # Exams left without any key still need their partition emptied: keep one marker row.
-        marker = exams.join(lookup.select("exam_id").distinct(), "exam_id", "left_anti").select(
-            "exam_id",
-            F.lit(None).cast("string").alias("code_key"),
-            F.lit(None).cast("double").alias("grade"),
-            F.lit(None).cast("bigint").alias("source_file_id"),
-            F.lit(None).cast("int").alias("source_line_no"),
-        )
-        write_partitions(lookup.unionByName(marker), self.output_path, ["exam_id"])
+        self.commit(exams, lookup, epoch)
 
     def result(self) -> DataFrame:
-        out = read_or_empty(self.spark, self.output_path, LOOKUP_SCHEMA)
-        return out.filter(F.col("code_key").isNotNull()).select(
-            "exam_id", "code_key", "grade", "source_file_id", "source_line_no"
-        )
+        return self.latest(LOOKUP_SCHEMA).select("exam_id", "code_key", "grade", "source_file_id", "source_line_no")
 
 
 class GradeTransfer(LookupMaintenance):
@@ -164,11 +170,12 @@ class GradeTransfer(LookupMaintenance):
 
         Exams that already have output keep it, so calling this on restart changes nothing.
         """
-        existing = read_or_empty(self.spark, self.output_path, TRANSFER_SCHEMA).select("exam_id").distinct()
-        rows = self.template_rows.join(existing, "exam_id", "left_anti")
+        refreshed = read_or_empty(self.spark, self.refresh_path, REFRESH_SCHEMA).select("exam_id").distinct()
+        rows = self.template_rows.join(refreshed, "exam_id", "left_anti")
         empty = self.spark.createDataFrame([], LOOKUP_SCHEMA + ", n_papers bigint")
         out = reconcile.transfer_grades(rows, empty).select("exam_id", "file_id", "row_idx", "code", "grade")
-        write_partitions(out, self.output_path, ["exam_id"])
+        # Batch -1 holds the starting rows; every real batch number is larger.
+        self.commit(rows.select("exam_id").distinct(), out, -1)
 
     def start(self, uploads: DataFrame, checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
         self.initialize()
@@ -179,9 +186,7 @@ class GradeTransfer(LookupMaintenance):
         out = reconcile.transfer_grades(rows, self.lookup_for(exams, n)).select(
             "exam_id", "file_id", "row_idx", "code", "grade"
         )
-        write_partitions(out, self.output_path, ["exam_id"])
+        self.commit(exams, out, epoch)
 
     def result(self) -> DataFrame:
-        return read_or_empty(self.spark, self.output_path, TRANSFER_SCHEMA).select(
-            "exam_id", "file_id", "row_idx", "code", "grade"
-        )
+        return self.latest(TRANSFER_SCHEMA).select("exam_id", "file_id", "row_idx", "code", "grade")

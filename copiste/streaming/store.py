@@ -1,13 +1,15 @@
 """Append-only stores that incremental jobs build as result files arrive.
 
 Uploads and their parsed papers are written once, in the micro-batch where the upload
-arrives, under partitions keyed by the batch number (``epoch``). A batch that runs again
-after a failure overwrites exactly its own partitions, so replays never double count.
-Which uploads are current is decided when reading, from every upload seen so far, so a
-re-export that arrives weeks late still replaces the papers of the file it supersedes.
-
-Outputs are tables partitioned by exam. A batch recomputes only the exams it touched and
-overwrites their partitions (dynamic partition overwrite); other exams are not rewritten.
+arrives, under one partition per batch number (``epoch``). A batch that runs again after
+a failure overwrites exactly its own partition, so replays never double count. Papers are
+sorted by exam inside a batch, so Parquet statistics skip other exams when reading. Which
+uploads are current is decided when reading, from every upload seen so far, so a re-export
+that arrives weeks late still replaces the papers of the file it supersedes.
+
+Outputs are upserted per exam: a batch recomputes only the exams it touched, writes their
+rows under its own partition and records the refresh; readers take each exam's rows from
+its latest refresh. Other exams are never rewritten.
 """
 
 from __future__ import annotations
@@ -89,7 +91,8 @@ class ResultStore:
         write_partitions(uploads, self.uploads_path, ["epoch"])
         own_lines = join_per_file(lines, exams, "exam_id", "left_semi", n)
         papers = parse_lines(own_lines, uploads.drop("epoch"), n_files=n).withColumn("epoch", F.lit(epoch))
-        write_partitions(papers, self.papers_path, ["exam_id", "epoch"])
+        clustered = papers.repartition("exam_id").sortWithinPartitions("exam_id", "file_id", "line_no")
+        write_partitions(clustered, self.papers_path, ["epoch"])
         uploads.unpersist()
         return exams, n
 
@@ -106,9 +109,11 @@ class ResultStore:
     def current_papers(self, exams: DataFrame, n_exams: int) -> DataFrame:
         """Papers of the current uploads of ``exams``, read from the batch each file arrived in.
 
-        The exam filter prunes the papers' partitions; the (file, batch) pairs are one row
-        per upload, so the papers themselves are never shuffled here.
+        The (file, batch) pairs of current uploads are one row per upload and are
+        broadcast when their count allows; their batches prune the papers' partitions and
+        the papers themselves are never shuffled here.
         """
-        papers = join_per_file(self.spark.read.parquet(self.papers_path), exams, "exam_id", "left_semi", n_exams)
         current = join_per_file(self.current_files(), exams, "exam_id", "left_semi", n_exams).select("file_id", "epoch")
-        return papers.join(current, ["file_id", "epoch"], "left_semi").drop("epoch")
+        papers = join_per_file(self.spark.read.parquet(self.papers_path), exams, "exam_id", "left_semi", n_exams)
+        n_uploads = self.uploads().count()
+        return join_per_file(papers, current, ["file_id", "epoch"], "left_semi", n_uploads).drop("epoch")
