@@ -23,14 +23,21 @@ def paper_order_key() -> Column:
 
 
 def left_join_on_key(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join where rows of ``left`` with a null key skip the join (they cannot match)."""
-    has_key = None
-    for k in keys:
-        cond = F.col(k).isNotNull()
-        has_key = cond if has_key is None else has_key & cond
-    matched = left.filter(has_key).join(right, keys, "left")
-    unmatched = left.filter(~has_key)
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    """Left join on ``keys`` whose last key may be null on the left.
+
+    A null key can never match, but hashed as is it would pile every such row into one
+    shuffle partition. Those rows get a salted key instead, together with a flag the
+    right side never carries, so they still match nothing and spread evenly. The left
+    side is read once.
+    """
+    nullable = keys[-1]
+    missing = F.col(nullable).isNull()
+    salt = F.concat(F.lit("~"), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
+    salted = left.withColumn("_missing", missing).withColumn(
+        "_key", F.when(missing, salt).otherwise(F.col(nullable))
+    )
+    other = right.withColumnRenamed(nullable, "_key").withColumn("_missing", F.lit(False))
+    return salted.join(other, [*keys[:-1], "_key", "_missing"], "left").drop("_key", "_missing")
 
 
 def lookup_groups(clean: DataFrame, scope: str = "exam_id") -> DataFrame:
@@ -216,17 +223,16 @@ def cross_exam_name_conflicts(roster: DataFrame) -> DataFrame:
         F.concat(F.col("last_name"), F.lit(" "), F.col("first_name")).alias("full"),
         F.struct("last_name", "first_name").alias("pair"),
     ).filter(F.col("code").isNotNull())
-    # Distinct pairs first: the per-code group then holds names, not roster rows.
-    pairs = rows.groupBy("code", "pair", "full").agg(F.collect_set("exam_id").alias("exams"))
-    return (
+    # Distinct pairs and distinct (code, exam) first: per-code groups then hold names and
+    # exams, never roster rows, and both steps aggregate partially before the shuffle.
+    pairs = rows.select("code", "pair", "full").distinct()
+    names = (
         pairs.groupBy("code")
-        .agg(
-            F.count("*").alias("n_names"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("exams")))).cast("bigint").alias("n_exams"),
-            F.array_sort(F.collect_set("full")).alias("names"),
-        )
+        .agg(F.count("*").alias("n_names"), F.array_sort(F.collect_set("full")).alias("names"))
         .filter(F.col("n_names") > 1)
     )
+    exams = rows.select("code", "exam_id").distinct().groupBy("code").agg(F.count("*").alias("n_exams"))
+    return names.join(exams, "code").select("code", "n_names", "n_exams", "names")
 
 
 def papers_not_on_roster(clean: DataFrame, roster: DataFrame) -> DataFrame:

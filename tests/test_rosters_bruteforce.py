@@ -121,3 +121,20 @@ def test_identity_clusters_match_python(spark, sf001):
             expected.append((c, min(codes), len(codes)))
     df = rosters.student_identity_clusters(spark, sf001)
     assert_same_rows(rows_of_spark(df, ["code", "cluster_id", "n_codes"]), sorted(expected, key=repr))
+
+
+def test_cross_exam_conflicts_match_python(spark, sf001):
+    pairs, exams = defaultdict(set), defaultdict(set)
+    for r in rosters.roster_rows(spark, sf001).collect():
+        code = norm(r.code)
+        if code is None or r.last_name is None or r.first_name is None:
+            continue
+        pairs[code].add((r.last_name, r.first_name))
+        exams[code].add(r.exam_id)
+    expected = [
+        (c, len(p), len(exams[c]), tuple(sorted({f"{a} {b}" for a, b in p})))
+        for c, p in pairs.items()
+        if len(p) > 1
+    ]
+    df = rosters.cross_exam_name_conflicts(spark, sf001)
+    assert_same_rows(rows_of_spark(df, ["code", "n_names", "n_exams", "names"]), sorted(expected, key=repr))
