@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from copiste.operators import headers as hdr
 from copiste.operators import quality, reconcile, stats, uploads
-from copiste.session import apply_policy, land
+from copiste.session import apply_policy, join_per_file, land
 from copiste.sources import results as res
 from copiste.sources.xlsx import land_decoded
 
@@ -96,8 +96,15 @@ class ExamBatch:
     # ---- roster workbooks -----------------------------------------------------------
     @cached_property
     def decoded(self) -> DataFrame:
-        files = self.roster_files.select("file_id", "exam_id", "content").join(
-            self.current_rosters.select("file_id"), "file_id", "left_semi"
+        # Only ids are matched against the workbook bytes, so the bytes are not shuffled
+        # before the decoder spreads them.
+        files = join_per_file(
+            self.roster_files.select("file_id", "exam_id", "content"),
+            self.current_rosters.select("file_id"),
+            "file_id",
+            "left_semi",
+            self.n_roster_files,
+            row_bytes=16,
         )
         return land_decoded(files)
 

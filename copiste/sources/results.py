@@ -67,9 +67,13 @@ def file_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
     return files.select("file_id", "exam_id", "uploaded_at").join(head, "file_id", "left")
 
 
-def _field(fields: Column, header: Column, name: str) -> Column:
-    pos = F.array_position(header, F.lit(name))
-    return blank_to_null(unquote(F.get(fields, (pos - 1).cast("int"))))
+def _field(fields: Column, position: Column) -> Column:
+    """Field at a 0-based position (null when the line is shorter), unquoted; empty is null."""
+    return blank_to_null(unquote(F.get(fields, position)))
+
+
+def _position(header: Column, name: str) -> Column:
+    return (F.array_position(header, F.lit(name)) - 1).cast("int")
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
@@ -97,22 +101,37 @@ def parse_lines(
     headers = file_headers(lines, files).filter(
         F.col("header").isNotNull() & missing_names(F.col("header")).isNull()
     )
+    # Only the positions of the needed fields travel with each file: a few bytes per file,
+    # so the table can be broadcast for over a million files.
+    layout = headers.select(
+        "file_id",
+        "exam_id",
+        "uploaded_at",
+        _position(F.col("header"), READ_CODE).alias("p_read_code"),
+        _position(F.col("header"), CODE).alias("p_code"),
+        _position(F.col("header"), NAME).alias("p_name"),
+        _position(F.col("header"), GRADE).alias("p_grade"),
+        F.size("header").alias("n_fields"),
+    )
     body = spread(lines, "file_id").filter(F.col("line_no") >= 1).select(
         "file_id", "line_no", clean_line(F.col("text"), F.lit(False)).alias("line")
     ).filter(F.col("line") != "")
-    joined = join_per_file(body, headers, "file_id", "inner", n_files if n_files is not None else files.count()).withColumn("fields", raw_fields(F.col("line")))
-    fields, header = F.col("fields"), F.col("header")
-    grade_text = _field(fields, header, GRADE)
+    bound = n_files if n_files is not None else files.count()
+    joined = join_per_file(body, layout, "file_id", "inner", bound, row_bytes=64).withColumn(
+        "fields", raw_fields(F.col("line"))
+    )
+    fields = F.col("fields")
+    grade_text = _field(fields, F.col("p_grade"))
     parse = parse_comma_decimal if decimal_comma else parse_plain_decimal
     return joined.select(
         "exam_id",
         "file_id",
         F.col("line_no").cast("int").alias("line_no"),
-        _field(fields, header, READ_CODE).alias("read_code"),
-        _field(fields, header, CODE).alias("code"),
-        _field(fields, header, NAME).alias("name"),
+        _field(fields, F.col("p_read_code")).alias("read_code"),
+        _field(fields, F.col("p_code")).alias("code"),
+        _field(fields, F.col("p_name")).alias("name"),
         parse(grade_text).alias("grade"),
         grade_text.alias("grade_text"),
-        (F.size(fields) != F.size(header)).alias("malformed"),
+        (F.size(fields) != F.col("n_fields")).alias("malformed"),
         "uploaded_at",
     )
