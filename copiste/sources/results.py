@@ -82,8 +82,14 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     A large input already arrives in many splits and is left alone; a small table stored
     in one split would otherwise be parsed by a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) cannot see the split count.
+        return df.repartition(key)
+    if splits < cores:
         return df.repartition(cores, key)
     return df
 
