@@ -283,6 +283,81 @@ SELECT array_to_string(header, ';') AS layout, count(*) AS n_files,
 FROM heads GROUP BY array_to_string(header, ';')"""
 )
 
+ALL_PAPERS_PREFIX = (
+    "WITH"
+    + _CURRENT_RESULTS
+    + """,
+all_results AS (SELECT file_id, exam_id, uploaded_at FROM result_files),"""
+    + _PARSE.format(files="all_results", name="raw_all")
+    + """,
+all_papers AS (SELECT *, """
+    + _plain("grade_text")
+    + """ AS grade FROM raw_all)
+"""
+)
+
+RESULTS_REUPLOAD_CHANGES_SQL = ALL_PAPERS_PREFIX + """
+, per_file AS (
+  SELECT file_id, code_key, grade FROM (
+    SELECT file_id, grade, """ + _code_key("read_code") + """ AS code_key,
+           row_number() OVER (PARTITION BY file_id, """ + _code_key("read_code") + """ ORDER BY line_no DESC) AS from_last
+    FROM all_papers WHERE read_code IS DISTINCT FROM 'NONE')
+  WHERE from_last = 1 AND code_key IS NOT NULL),
+pairs AS (SELECT exam_id, file_id AS old_file_id, current_id AS new_file_id FROM result_uploads WHERE file_id <> current_id),
+old_side AS (SELECT p.*, f.code_key, f.grade AS old_grade FROM pairs p JOIN per_file f ON f.file_id = p.old_file_id),
+new_side AS (SELECT p.*, f.code_key, f.grade AS new_grade FROM pairs p JOIN per_file f ON f.file_id = p.new_file_id)
+SELECT coalesce(o.exam_id, n.exam_id) AS exam_id, coalesce(o.old_file_id, n.old_file_id) AS old_file_id,
+       coalesce(o.new_file_id, n.new_file_id) AS new_file_id, coalesce(o.code_key, n.code_key) AS code_key,
+       CASE WHEN n.code_key IS NULL THEN 'removed' WHEN o.code_key IS NULL THEN 'added' ELSE 'changed' END AS change,
+       o.old_grade, n.new_grade
+FROM old_side o FULL OUTER JOIN new_side n
+  ON o.old_file_id = n.old_file_id AND o.code_key = n.code_key
+WHERE o.code_key IS NULL OR n.code_key IS NULL OR o.old_grade IS DISTINCT FROM n.new_grade"""
+
+RESULT_FILE_STATUS_SQL = PAPERS_PREFIX + """
+, line_stats AS (
+  SELECT file_id, count(*) AS n_lines,
+         count(*) FILTER (WHERE line_no >= 1 AND regexp_replace(text, '\\r$', '') <> '') AS n_data
+  FROM result_lines GROUP BY file_id),
+all_heads AS (
+  SELECT file_id, """ + _SPLIT.format(line="regexp_replace(regexp_replace(text, '\\r$', ''), '^\\x{FEFF}', '')") + """ AS header
+  FROM result_lines WHERE line_no = 0),
+paper_stats AS (SELECT file_id, count(*) AS n_papers, count(*) FILTER (WHERE malformed) AS n_malformed FROM papers GROUP BY file_id),
+marked AS (
+  SELECT u.file_id, u.exam_id, u.file_id = u.current_id AS is_current, coalesce(s.n_lines, 0) AS n_lines, s.n_data,
+         h.header, p.n_papers, p.n_malformed,
+         list_filter(['A:Code', 'Code', 'Nom', 'Note'], lambda x: NOT list_contains(coalesce(h.header, []::VARCHAR[]), x)) AS absent
+  FROM result_uploads u LEFT JOIN line_stats s ON s.file_id = u.file_id
+       LEFT JOIN all_heads h ON h.file_id = u.file_id LEFT JOIN paper_stats p ON p.file_id = u.file_id),
+statused AS (
+  SELECT *, CASE WHEN NOT is_current THEN 'superseded' WHEN n_lines = 0 THEN 'no_lines'
+                 WHEN len(absent) > 0 THEN 'missing_columns' WHEN n_data = 0 THEN 'no_data' ELSE 'ok' END AS status
+  FROM marked)
+SELECT file_id, exam_id, status,
+       CASE WHEN status = 'missing_columns' THEN array_to_string(absent, ', ') END AS missing,
+       n_lines,
+       CASE WHEN status = 'ok' THEN coalesce(n_papers, 0) ELSE 0 END AS n_papers,
+       CASE WHEN status = 'ok' THEN coalesce(n_malformed, 0) ELSE 0 END AS n_malformed
+FROM statused"""
+
+
+def _csv(expr: str) -> str:
+    return (
+        f"CASE WHEN {expr} IS NULL THEN '' WHEN regexp_matches({expr}, '[;\"\\r\\n]') "
+        f"THEN '\"' || replace({expr}, '\"', '\"\"') || '\"' ELSE {expr} END"
+    )
+
+
+_GRADE_TEXT = "CASE WHEN grade = floor(grade) AND abs(grade) < 1e15 THEN CAST(CAST(grade AS BIGINT) AS VARCHAR) ELSE CAST(grade AS VARCHAR) END"
+
+CLEAN_RESULTS_CSV_LINES_SQL = PAPERS_PREFIX + f"""
+SELECT exam_id, 0 AS line_no, 'A:Code;Code;Nom;Note' AS text FROM clean GROUP BY exam_id
+UNION ALL
+SELECT exam_id, CAST(row_number() OVER (PARTITION BY exam_id ORDER BY uploaded_at, file_id, line_no) AS INTEGER) AS line_no,
+       {_csv('read_code')} || ';' || {_csv('code')} || ';' || {_csv('name')} || ';' || {_csv(_GRADE_TEXT)} AS text
+FROM clean"""
+
+
 # Job name and the SQL that states its result.
 REFERENCE_SQL = {
     "parse_result_lines": PARSE_RESULT_LINES_SQL,
@@ -310,4 +385,7 @@ REFERENCE_SQL = {
     "exam_file_pairs": EXAM_FILE_PAIRS_SQL,
     "late_result_uploads": LATE_RESULT_UPLOADS_SQL,
     "result_header_layouts": RESULT_HEADER_LAYOUTS_SQL,
+    "results_reupload_changes": RESULTS_REUPLOAD_CHANGES_SQL,
+    "result_file_status": RESULT_FILE_STATUS_SQL,
+    "clean_results_csv_lines": CLEAN_RESULTS_CSV_LINES_SQL,
 }
