@@ -100,6 +100,18 @@ def cell_named(cells: Column, header: Column, name: str) -> Column:
     return F.get(cells, (F.array_position(header, F.lit(name)) - 1).cast("int"))
 
 
+def column_positions(headers: DataFrame, fields: list[tuple[str, str]] = ROSTER_FIELDS) -> DataFrame:
+    """file_id, header_idx and the 0-based position of every named column (-1 when absent).
+
+    A fixed number of integers per file, so the table's size is bounded by the file count.
+    """
+    return headers.select(
+        "file_id",
+        "header_idx",
+        *[(F.array_position("header", F.lit(name)) - 1).cast("int").alias(f"p_{col}") for col, name in fields],
+    )
+
+
 def roster_rows(
     grid: DataFrame,
     headers: DataFrame,
@@ -111,14 +123,16 @@ def roster_rows(
     Grid rows are contiguous from the top of the sheet, so the rank of a body row is its
     distance to the header and needs no window.
     """
-    h = headers.select("file_id", "header_idx", "header")
-    body = join_per_file(grid, h, "file_id", "inner", n_files).filter(F.col("row_idx") > F.col("header_idx"))
+    h = column_positions(headers, fields)
+    body = join_per_file(grid, h, "file_id", "inner", n_files, row_bytes=16 + 8 * len(fields)).filter(
+        F.col("row_idx") > F.col("header_idx")
+    )
     return body.select(
         "exam_id",
         "file_id",
         "row_idx",
         (F.col("row_idx") - F.col("header_idx") - 1).alias("body_idx"),
-        *[cell_named(F.col("cells"), F.col("header"), name).alias(col) for col, name in fields],
+        *[F.get("cells", F.col(f"p_{col}")).alias(col) for col, _ in fields],
     )
 
 
@@ -169,7 +183,7 @@ def split_preamble(grid: DataFrame, headers: DataFrame, n_files: int | None = No
     """Grid rows above each file's header, blank rows included."""
     h = headers.select("file_id", "header_idx")
     return (
-        join_per_file(grid, h, "file_id", "inner", n_files)
+        join_per_file(grid, h, "file_id", "inner", n_files, row_bytes=16)
         .filter(F.col("row_idx") < F.col("header_idx"))
         .select("exam_id", "file_id", "row_idx", "cells", "kinds")
     )

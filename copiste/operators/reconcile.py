@@ -83,25 +83,32 @@ def repeated_papers(lookup: DataFrame) -> DataFrame:
     )
 
 
+def template_positions(template_headers: DataFrame) -> DataFrame:
+    """file_id, header_idx and the positions of the first 'Code' and 'Note' header names."""
+    names = header_names(F.col("header"), F.col("header_kinds"))
+    return template_headers.select(
+        "file_id",
+        "header_idx",
+        (F.array_position(names, F.lit("Code")) - 1).cast("int").alias("code_pos"),
+        (F.array_position(names, F.lit("Note")) - 1).cast("int").alias("note_pos"),
+    )
+
+
 def template_rows(grid: DataFrame, template_headers: DataFrame, n_files: int | None = None) -> DataFrame:
     """Body rows of template sheets with their raw code and old grade cells.
 
     Positions come from the cleaned header names: the first 'Code' and the first 'Note'.
     """
-    h = template_headers.select(
-        "file_id", "header_idx", header_names(F.col("header"), F.col("header_kinds")).alias("names")
-    )
-    code_pos = (F.array_position("names", F.lit("Code")) - 1).cast("int")
-    note_pos = (F.array_position("names", F.lit("Note")) - 1).cast("int")
+    h = template_positions(template_headers)
     return (
-        join_per_file(grid, h, "file_id", "inner", n_files)
+        join_per_file(grid, h, "file_id", "inner", n_files, row_bytes=32)
         .filter(F.col("row_idx") > F.col("header_idx"))
         .select(
             "exam_id",
             "file_id",
             "row_idx",
-            F.get("cells", code_pos).alias("raw_code"),
-            F.get("cells", note_pos).alias("old"),
+            F.get("cells", F.col("code_pos")).alias("raw_code"),
+            F.get("cells", F.col("note_pos")).alias("old"),
         )
     )
 
@@ -133,20 +140,16 @@ def fill_sheet(
     normalised code and the first 'Note' cell the looked-up grade (kind 'number'), or
     null when nothing matches; every other cell and kind is kept.
     """
-    h = template_headers.select(
-        "file_id", "header_idx", header_names(F.col("header"), F.col("header_kinds")).alias("names")
-    )
-    code_pos = (F.array_position("names", F.lit("Code")) - 1).cast("int")
-    note_pos = (F.array_position("names", F.lit("Note")) - 1).cast("int")
-    rows = join_per_file(grid, h, "file_id", "inner", n_files).select(
+    h = template_positions(template_headers)
+    rows = join_per_file(grid, h, "file_id", "inner", n_files, row_bytes=32).select(
         "exam_id",
         "file_id",
         "row_idx",
         "cells",
         "kinds",
         (F.col("row_idx") > F.col("header_idx")).alias("body"),
-        code_pos.alias("code_pos"),
-        note_pos.alias("note_pos"),
+        "code_pos",
+        "note_pos",
     )
     keyed = rows.withColumn("code", F.when(F.col("body"), normalize_code(F.get("cells", F.col("code_pos")))))
     lk = lookup.select("exam_id", F.col("code_key").alias("code"), "grade")

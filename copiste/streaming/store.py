@@ -89,7 +89,7 @@ class ResultStore:
             uploads.unpersist()
             return exams, 0
         write_partitions(uploads, self.uploads_path, ["epoch"])
-        own_lines = join_per_file(lines, exams, "exam_id", "left_semi", n)
+        own_lines = join_per_file(lines, exams, "exam_id", "left_semi", n, row_bytes=16)
         papers = parse_lines(own_lines, uploads.drop("epoch"), n_files=n).withColumn("epoch", F.lit(epoch))
         clustered = papers.repartition("exam_id").sortWithinPartitions("exam_id", "file_id", "line_no")
         write_partitions(clustered, self.papers_path, ["epoch"])
@@ -113,7 +113,9 @@ class ResultStore:
         broadcast when their count allows; their batches prune the papers' partitions and
         the papers themselves are never shuffled here.
         """
-        current = join_per_file(self.current_files(), exams, "exam_id", "left_semi", n_exams).select("file_id", "epoch")
-        papers = join_per_file(self.spark.read.parquet(self.papers_path), exams, "exam_id", "left_semi", n_exams)
+        current = join_per_file(self.current_files(), exams, "exam_id", "left_semi", n_exams, row_bytes=16).select(
+            "file_id", "epoch"
+        )
+        papers = join_per_file(self.spark.read.parquet(self.papers_path), exams, "exam_id", "left_semi", n_exams, row_bytes=16)
         n_uploads = self.uploads().count()
-        return join_per_file(papers, current, ["file_id", "epoch"], "left_semi", n_uploads).drop("epoch")
+        return join_per_file(papers, current, ["file_id", "epoch"], "left_semi", n_uploads, row_bytes=32).drop("epoch")
