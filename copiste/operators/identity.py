@@ -3,9 +3,10 @@
 Codes and national ids form a bipartite graph. Every code starts labelled with itself;
 each round, a national id takes the smallest label among its codes and every code the
 smallest label among its national ids. Both steps are grouped aggregates with map-side
-partial minimums, so a national id shared by a huge number of rows is still cheap. The
-labels are checkpointed every round, and rounds stop when no label moves: the number of
-rounds is the largest component's diameter, not the data size.
+partial minimums, so a national id shared by a huge number of rows is still cheap. Each
+round then lets every code take its label's own label (pointer jumping), which halves long
+chains, so the number of rounds grows with the logarithm of a component's diameter. The
+labels are checkpointed every round, and rounds stop when no label moves.
 """
 
 from __future__ import annotations
@@ -34,6 +35,12 @@ def identity_clusters(links: DataFrame) -> DataFrame:
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("moved"),
         )
+        parents = step.select(F.col("code").alias("label"), F.col("label").alias("parent_label"))
+        step = step.join(parents, "label", "left").select(
+            "code",
+            F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"),
+            (F.col("moved") | F.coalesce(F.col("parent_label") < F.col("label"), F.lit(False))).alias("moved"),
+        )
         step = cut_lineage(step)
         moved = step.filter(F.col("moved")).limit(1).count()
         labels = step.select("code", "label")

@@ -138,3 +138,15 @@ def test_cross_exam_conflicts_match_python(spark, sf001):
     ]
     df = rosters.cross_exam_name_conflicts(spark, sf001)
     assert_same_rows(rows_of_spark(df, ["code", "n_names", "n_exams", "names"]), sorted(expected, key=repr))
+
+
+def test_identity_clusters_on_a_long_chain(spark):
+    from copiste.operators.identity import identity_clusters
+
+    # Made-up chain: code i shares a national id with code i + 1, so all 40 codes are one person.
+    rows = [(f"C{i:03d}", f"N{i:03d}") for i in range(40)] + [(f"C{i + 1:03d}", f"N{i:03d}") for i in range(39)]
+    rows.append(("Z999", None))
+    links = spark.createDataFrame(rows, "code string, national_id string")
+    got = {r.code: (r.cluster_id, r.n_codes) for r in identity_clusters(links).collect()}
+    assert all(got[f"C{i:03d}"] == ("C000", 40) for i in range(40))
+    assert got["Z999"] == ("Z999", 1)
