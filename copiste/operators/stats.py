@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from copiste.functions import BONUS_STEPS, PASS_MARK, add_bonus, passes, percent
-from copiste.operators.quality import is_unidentified, UNREADABLE
+from copiste.functions import BONUS_STEPS, PASS_MARK, add_bonus, numbers_equal, passes, percent
+from copiste.operators.quality import UNREADABLE, is_unidentified
 from copiste.operators.reconcile import paper_order_key
-from copiste.functions import numbers_equal
 
 
 def _zero(c: str) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from builders import GOLDEN_RESULTS, GOLDEN_ROSTER, xlsx
 from copiste.sources import results
