@@ -18,14 +18,16 @@ WHITESPACE = "".join(
     + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
 
+# Patterns end with \z (end of input): in Java regular expressions '$' also matches before
+# a final line terminator.
 # A plain decimal number: optional sign, digits, optional '.' and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # The same with ',' as the decimal mark.
-COMMA_DECIMAL = r"^[+-]?[0-9]+(,[0-9]+)?$"
+COMMA_DECIMAL = r"^[+-]?[0-9]+(,[0-9]+)?\z"
 # Canonical text of a whole number: '0', or an optional '-' and digits without a leading zero.
-CANONICAL_WHOLE = r"^(0|-?[1-9][0-9]*)$"
+CANONICAL_WHOLE = r"^(0|-?[1-9][0-9]*)\z"
 # Digits only.
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -71,7 +73,7 @@ def canonical_number(c: Column | str) -> Column:
     s = strip(c)
     ok = s.rlike(PLAIN_DECIMAL)
     whole = F.regexp_extract(s, r"^[+-]?0*([0-9]+)", 1)
-    frac = F.regexp_replace(F.regexp_extract(s, r"\.([0-9]+)$", 1), "0+$", "")
+    frac = F.regexp_replace(F.regexp_extract(s, r"\.([0-9]+)\z", 1), r"0+\z", "")
     body = F.concat(whole, F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")))
     negative = s.startswith("-") & (body != "0")
     return F.when(ok, F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), body))
@@ -86,7 +88,7 @@ def decimal_text(c: Column | str) -> Column:
     """Shortest decimal text of a double, whole values without a fraction ('12', '12.5')."""
     c = _col(c)
     fixed = c.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(fixed, "0+$", ""), r"\.$", "")
+    trimmed = F.regexp_replace(F.regexp_replace(fixed, r"0+\z", ""), r"\.\z", "")
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
         F.coalesce(trimmed, c.cast("string"))
     )

@@ -31,8 +31,8 @@ PAPER_ORDER = ["uploaded_at", "file_id", "line_no"]
 
 def clean_line(text: Column, header: Column) -> Column:
     """One trailing CR removed, and a leading byte-order mark on the header line."""
-    no_cr = F.regexp_replace(text, "\r$", "")
-    return F.when(header, F.regexp_replace(no_cr, "^﻿", "")).otherwise(no_cr)
+    no_cr = F.regexp_replace(text, r"\r\z", "")
+    return F.when(header, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 
 def raw_fields(line: Column) -> Column:

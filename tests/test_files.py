@@ -14,7 +14,7 @@ def test_export_files_parse_like_the_line_table(spark, tmp_path):
     folder = tmp_path / "notes"
     folder.mkdir()
     # Made-up exports: one with a byte-order mark and CR line ends, one with quoted headers.
-    (folder / "MTH101_7_lot1.csv").write_bytes(("﻿" + "\r\n".join(GOLDEN_RESULTS) + "\r\n").encode("utf-8"))
+    (folder / "MTH101_7_lot1.csv").write_bytes(("\ufeff" + "\r\n".join(GOLDEN_RESULTS) + "\r\n").encode("utf-8"))
     (folder / "MTH101_8_lot1.csv").write_text('"A:Code";"Code";"Nom";"Note"\n201;201;"Doe; J";12,5\n', encoding="utf-8")
     files, lines = read_export_files(spark, str(folder), relative_to=str(tmp_path))
     assert sorted((r.exam_id, r.file_name) for r in files.collect()) == [(7, "notes/MTH101_7_lot1.csv"), (8, "notes/MTH101_8_lot1.csv")]

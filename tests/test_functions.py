@@ -87,3 +87,18 @@ def test_split_fields_reads_what_a_csv_writer_writes(spark, fields):
         assert got in ([], [""])
     else:
         assert got == fields
+
+
+def test_line_cleaning_removes_exactly_one_trailing_cr(spark):
+    from copiste.sources.results import clean_line
+
+    df = spark.createDataFrame([("a\r\r",), ("a\r",), ("a\rb",), ("\ufeffh\r",)], "v string")
+    got = [r.o for r in df.select(clean_line(F.col("v"), F.lit(True)).alias("o")).collect()]
+    assert got == ["a\r", "a", "a\rb", "h"]
+
+
+def test_canonical_whole_number_is_judged_on_the_whole_text(spark):
+    from copiste.functions.text import CANONICAL_WHOLE
+
+    df = spark.createDataFrame([("123",), ("123 ",), ("0123",), ("-0",), ("0",)], "v string")
+    assert [r.o for r in df.select(F.col("v").rlike(CANONICAL_WHOLE).alias("o")).collect()] == [True, False, False, False, True]
