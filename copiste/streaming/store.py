@@ -52,6 +52,23 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+# Largest number of keys pushed into a scan as an IN filter.
+PUSHED_KEYS_LIMIT = 10_000
+
+
+def narrow(df: DataFrame, keys: DataFrame, column: str, n_keys: int) -> DataFrame:
+    """``df`` restricted to the values of ``keys.column``.
+
+    When the keys are few (a micro-batch's uploads or exams, bounded by the batch size)
+    they are also pushed into the scan as an IN filter, so Parquet skips row groups of a
+    table clustered on ``column``; the semi join keeps the result exact in every case.
+    """
+    if n_keys <= PUSHED_KEYS_LIMIT:
+        values = [r[0] for r in keys.select(column).distinct().collect()]
+        df = df.filter(F.col(column).isin(values))
+    return join_per_file(df, keys.select(column).distinct(), column, "left_semi", n_keys, row_bytes=16)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -78,8 +95,8 @@ class ResultStore:
         """Record the uploads of one micro-batch and parse their lines.
 
         Returns the exams the batch touched and the number of uploads, which bounds them.
-        Lines are first narrowed to those exams, so a lines table partitioned or clustered
-        by exam is read only where uploads arrived.
+        Lines are first narrowed to the batch's uploads, so a line table clustered by file
+        is read only where uploads arrived.
         """
         uploads = arrivals.select(*UPLOAD_COLUMNS).dropDuplicates(["file_id"]).withColumn("epoch", F.lit(epoch))
         uploads = uploads.cache()
@@ -89,7 +106,7 @@ class ResultStore:
             uploads.unpersist()
             return exams, 0
         write_partitions(uploads, self.uploads_path, ["epoch"])
-        own_lines = join_per_file(lines, exams, "exam_id", "left_semi", n, row_bytes=16)
+        own_lines = narrow(lines, uploads, "file_id", n)
         papers = parse_lines(own_lines, uploads.drop("epoch"), n_files=n).withColumn("epoch", F.lit(epoch))
         clustered = papers.repartition("exam_id").sortWithinPartitions("exam_id", "file_id", "line_no")
         write_partitions(clustered, self.papers_path, ["epoch"])
@@ -116,6 +133,6 @@ class ResultStore:
         current = join_per_file(self.current_files(), exams, "exam_id", "left_semi", n_exams, row_bytes=16).select(
             "file_id", "epoch"
         )
-        papers = join_per_file(self.spark.read.parquet(self.papers_path), exams, "exam_id", "left_semi", n_exams, row_bytes=16)
+        papers = narrow(self.spark.read.parquet(self.papers_path), exams, "exam_id", n_exams)
         n_uploads = self.uploads().count()
         return join_per_file(papers, current, ["file_id", "epoch"], "left_semi", n_uploads, row_bytes=32).drop("epoch")
