@@ -92,19 +92,38 @@ class IncrementalJob:
 
 
 class AttendanceCounts(IncrementalJob):
-    """Per-exam paper counts over current result files, kept current as uploads arrive."""
+    """Per-exam paper counts over current result files, kept current as uploads arrive.
+
+    An upload's counts never change, so they are computed once, from the batch's own
+    papers, and kept per file; refreshing an exam then sums the counts of its current
+    files, a table of one row per upload, without reading papers again.
+    """
+
+    @property
+    def file_counts_path(self) -> str:
+        return f"{self.root}/file_counts"
 
     def refresh(self, exams: DataFrame, n: int, arrivals: DataFrame, epoch: int) -> None:
-        papers = self.store.current_papers(exams, n)
+        papers = self.spark.read.parquet(self.store.papers_path).filter(F.col("epoch") == F.lit(epoch))
         unid = quality.is_unidentified(F.col("read_code"))
-        counts = papers.groupBy("exam_id").agg(
-            F.count_distinct("file_id").alias("files"),
+        per_file = papers.groupBy("file_id", "exam_id").agg(
             F.count("*").alias("papers"),
             F.count_if(~unid).alias("present"),
             F.count_if(unid).alias("unidentified"),
         )
+        write_partitions(per_file.withColumn("epoch", F.lit(epoch)), self.file_counts_path, ["epoch"])
+        current = join_per_file(self.store.current_files(), exams, "exam_id", "left_semi", n, row_bytes=16)
+        counts = self.spark.read.parquet(self.file_counts_path).join(
+            current.select("file_id", "epoch"), ["file_id", "epoch"], "left_semi"
+        )
+        per_exam = counts.groupBy("exam_id").agg(
+            F.count("*").alias("files"),
+            F.sum("papers").cast("bigint").alias("papers"),
+            F.sum("present").cast("bigint").alias("present"),
+            F.sum("unidentified").cast("bigint").alias("unidentified"),
+        )
         # An exam whose papers were all withdrawn is refreshed with no row, which removes it.
-        self.commit(exams, counts, epoch)
+        self.commit(exams, per_exam, epoch)
 
     def result(self) -> DataFrame:
         return self.latest(ATTENDANCE_SCHEMA).select("exam_id", "files", "papers", "present", "unidentified")
