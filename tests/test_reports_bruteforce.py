@@ -123,3 +123,123 @@ def test_student_transcripts(spark, sf001):
     assert set(got) == set(pairs)
     for k, grades in pairs.items():
         assert len(set(grades)) == 1 and got[k] == (grades[0], len(grades))
+
+
+def test_approximate_quantiles_within_rank_error(spark, sf001, data):
+    grades = defaultdict(list)
+    for p in data["clean"]:
+        if p.grade is not None:
+            grades[p.exam_id].append(p.grade)
+    rows = {r.exam_id: r for r in reports.approx_grade_quantiles(spark, sf001).collect()}
+    assert set(rows) == set(grades)
+    for exam, values in grades.items():
+        n = len(values)
+        r = rows[exam]
+        assert r.n == n
+        for q, v in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            assert v in values
+            below = sum(x < v for x in values)
+            at_most = sum(x <= v for x in values)
+            assert below <= q * n + 0.01 * n and at_most >= q * n - 0.01 * n
+
+
+def test_approximate_distinct_students_within_five_percent(spark, sf001, data):
+    dept = {r.exam_id: r.department for r in spark.read.parquet(f"{sf001}/exams.parquet").collect()}
+    codes = defaultdict(set)
+    for r in data["roster"]:
+        if norm(r.code):
+            codes[dept[r.exam_id]].add(norm(r.code))
+    got = {r.department: r.n_students_est for r in rosters.approx_distinct_students(spark, sf001).collect()}
+    assert set(got) == set(codes)
+    for d, s in codes.items():
+        assert abs(got[d] - len(s)) <= 0.05 * len(s)
+
+
+def test_trims_and_previews(spark, sf001, data):
+    complete = sorted(
+        (r for r in data["roster"] if r.code is not None and r.last_name is not None and r.first_name is not None),
+        key=lambda r: (r.file_id, r.row_idx),
+    )
+    by_file = defaultdict(list)
+    for r in complete:
+        by_file[r.file_id].append((r.exam_id, r.file_id, r.row_idx, r.code, r.last_name, r.first_name))
+    skipped = [row for rows in by_file.values() for row in rows[2:]]
+    df = rosters.skip_rows(spark, sf001, n=2)
+    assert_same_rows(rows_of_spark(df, df.columns), sorted(skipped, key=repr))
+    df = rosters.drop_incomplete(spark, sf001)
+    assert_same_rows(rows_of_spark(df, df.columns), sorted((row for rows in by_file.values() for row in rows), key=repr))
+    preview = [(r.exam_id, r.file_id, r.body_idx, r.code, r.last_name, r.first_name) for r in data["roster"] if r.body_idx < 3]
+    df = rosters.roster_preview(spark, sf001, n=3)
+    assert_same_rows(rows_of_spark(df, df.columns), sorted(preview, key=repr))
+
+
+def test_manual_offset_header(spark, sf001):
+    grid = defaultdict(list)
+    for r in rosters.roster_sheet_grid(spark, sf001).collect():
+        grid[(r.exam_id, r.file_id)].append((r.row_idx, list(r.cells)))
+    for skip in (0, 2):
+        expected = []
+        for (exam, file_id), rows in grid.items():
+            rows.sort()
+            if len(rows) <= skip:
+                continue
+            header = rows[skip][1]
+            if not all(name in header for name in ("Code", "Nom", "Prénom")):
+                continue
+            pos = [header.index(n) for n in ("Code", "Nom", "Prénom")]
+            for idx, cells in rows[skip + 1 :]:
+                expected.append((exam, file_id, idx, idx - skip - 1, *[cells[p] for p in pos]))
+        df = rosters.roster_rows_manual_offset(spark, sf001, skip=skip)
+        assert_same_rows(rows_of_spark(df, df.columns), sorted(expected, key=repr))
+
+
+def test_roster_file_status(spark, sf001):
+    from copiste.operators.headers import LIST_HEADER
+    from copiste.sources.xlsx import UnreadableWorkbook, read_first_sheet
+
+    uploads = spark.read.parquet(f"{sf001}/roster_files.parquet").collect()
+    latest = {}
+    for u in uploads:
+        key = (u.exam_id, u.file_name)
+        if key not in latest or (u.uploaded_at, u.file_id) > (latest[key].uploaded_at, latest[key].file_id):
+            latest[key] = u
+    current = {u.file_id for u in latest.values()}
+    expected = {}
+    for u in uploads:
+        if u.file_id not in current:
+            expected[u.file_id] = ("superseded", 0, 0)
+            continue
+        if u.content is None or len(u.content) == 0:
+            expected[u.file_id] = ("no_content", 0, 0)
+            continue
+        try:
+            rows = read_first_sheet(bytes(u.content))
+        except UnreadableWorkbook:
+            expected[u.file_id] = ("unreadable", 0, 0)
+            continue
+        h = next((i for i, (cells, _) in enumerate(rows) if all(n in cells for n in LIST_HEADER)), None)
+        if h is None:
+            expected[u.file_id] = ("no_header", len(rows), 0)
+        else:
+            body = len(rows) - h - 1
+            expected[u.file_id] = ("ok" if body > 0 else "no_students", len(rows), body)
+    got = {r.file_id: (r.status, r.n_rows, r.n_body_rows) for r in rosters.roster_file_status(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_row_counts_and_attendance(spark, sf001, data):
+    roster = Counter(r.exam_id for r in data["roster"])
+    listing = Counter(r.exam_id for r in rosters.roster_list_export(spark, sf001).collect())
+    papers = Counter(p.exam_id for p in data["cleaned"])
+    clean = Counter(p.exam_id for p in data["clean"])
+    unid = Counter(p.exam_id for p in data["cleaned"] if p.reason == "unidentified")
+    merged = Counter(r.exam_id for r in reports.merged_gradebook(spark, sf001).collect())
+    expected = [(e, roster[e], listing[e], papers[e], clean[e], unid[e]) for e in data["exams"]]
+    df = reports.row_counts(spark, sf001)
+    assert_same_rows(rows_of_spark(df, df.columns), sorted(expected, key=repr))
+    expected = [
+        (e, roster[e], merged[e], clean[e], unid[e], roster[e] - clean[e] - unid[e], merged[e] - clean[e] - unid[e], merged[e] - clean[e])
+        for e in data["exams"]
+    ]
+    df = reports.attendance_summary(spark, sf001)
+    assert_same_rows(rows_of_spark(df, df.columns), sorted(expected, key=repr))
