@@ -243,3 +243,98 @@ def test_row_counts_and_attendance(spark, sf001, data):
     ]
     df = reports.attendance_summary(spark, sf001)
     assert_same_rows(rows_of_spark(df, df.columns), sorted(expected, key=repr))
+
+
+def test_readiness_and_empty_inputs(spark, sf001, data):
+    roster_status = rosters.roster_file_status(spark, sf001).collect()
+    result_status = results.result_file_status(spark, sf001).collect()
+    listing = {r.exam_id for r in rosters.roster_list_export(spark, sf001).collect()}
+    expected_ready, expected_empty = [], []
+    for e in data["exams"]:
+        rs = [r for r in roster_status if r.exam_id == e and r.status != "superseded"]
+        ss = [r for r in result_status if r.exam_id == e and r.status != "superseded"]
+        clean = sum(1 for p in data["clean"] if p.exam_id == e)
+        if not any(r.status == "ok" for r in rs):
+            status = "no_roster"
+        elif not any(r.status == "ok" for r in ss):
+            status = "no_results"
+        elif clean == 0:
+            status = "no_clean_papers"
+        elif not any(r.status == "ok" and r.transfer_ready for r in rs):
+            status = "no_transfer_header"
+        else:
+            status = "ok"
+        expected_ready.append((e, status, sum(r.status != "ok" for r in rs), sum(r.status != "ok" for r in ss)))
+        expected_empty.append(
+            (
+                e,
+                not any(r.exam_id == e for r in data["roster"]),
+                e not in listing,
+                not any(p.exam_id == e for p in data["cleaned"]),
+                clean == 0,
+            )
+        )
+    df = reports.exam_readiness_report(spark, sf001)
+    assert_same_rows(rows_of_spark(df, df.columns), sorted(expected_ready, key=repr))
+    df = reports.empty_inputs(spark, sf001)
+    assert_same_rows(rows_of_spark(df, df.columns), sorted(expected_empty, key=repr))
+
+
+def test_missing_columns_and_header_names(spark, sf001):
+    grid = defaultdict(list)
+    for r in rosters.roster_sheet_grid(spark, sf001).collect():
+        grid[(r.exam_id, r.file_id)].append((r.row_idx, list(r.cells), list(r.kinds)))
+    expected = []
+    for (exam, file_id), rows in grid.items():
+        rows.sort()
+        header = rows[0][1]
+        missing = [n for n in ("Nom", "Prénom", "Code") if n not in header]
+        expected.append((exam, file_id, ", ".join(missing) or None, not missing))
+    df = rosters.missing_columns(spark, sf001)
+    assert_same_rows(rows_of_spark(df, df.columns), sorted(expected, key=repr))
+    names = []
+    for h in rosters.find_header_trimmed(spark, sf001).collect():
+        rows = sorted(grid[(h.exam_id, h.file_id)])
+        _, cells, kinds = rows[h.header_idx]
+        for j, (c, k) in enumerate(zip(cells, kinds)):
+            names.append((h.exam_id, h.file_id, j, c.strip(WHITESPACE) if k == "text" else f"Unnamed_{j}"))
+    df = rosters.clean_header_names(spark, sf001)
+    assert_same_rows(rows_of_spark(df, df.columns), sorted(names, key=repr))
+
+
+def test_merged_gradebook_with_preamble(spark, sf001, data):
+    papers = defaultdict(list)
+    for p in data["cleaned"]:
+        if p.code is not None:
+            papers[(p.exam_id, p.code)].append(p)
+    expected = []
+    for r in data["roster"]:
+        base = (r.exam_id, r.file_id, "body", r.row_idx, r.code, r.last_name, r.first_name)
+        matches = papers.get((r.exam_id, r.code), []) if r.code is not None else []
+        expected += [(*base, p.file_id, p.line_no, p.grade) for p in matches] or [(*base, None, None, None)]
+    grid = {(r.file_id, r.row_idx): list(r.cells) for r in rosters.roster_sheet_grid(spark, sf001).collect()}
+    for h in data["headers"]:
+        pos = [h.header.index(n) for n in ("Code", "Nom", "Prénom")]
+        for idx in range(h.header_idx):
+            cells = grid[(h.file_id, idx)]
+            expected.append((h.exam_id, h.file_id, "preamble", idx, *[cells[p] for p in pos], None, None, None))
+    df = reports.merged_gradebook_with_preamble(spark, sf001)
+    assert_same_rows(rows_of_spark(df, df.columns), sorted(expected, key=repr))
+
+
+def test_staff_upload_activity(spark, sf001):
+    from copiste.plans import analytics
+
+    uploads = rosters.current_uploads(spark, sf001).filter("kind = 'results'").collect()
+    late = {r.file_id: r.late for r in rosters.late_result_uploads(spark, sf001).collect()}
+    staff = {r.file_id: r.uploaded_by or "unknown" for r in spark.read.parquet(f"{sf001}/result_files.parquet").collect()}
+    replacing = {u.superseded_by for u in uploads if u.superseded_by is not None}
+    counts = defaultdict(lambda: [0, 0, 0, 0])
+    for u in uploads:
+        c = counts[staff[u.file_id]]
+        c[0] += 1
+        c[1] += u.file_id in replacing
+        c[2] += not u.is_current
+        c[3] += bool(late.get(u.file_id))
+    got = {r.uploaded_by: [r.uploads, r.re_exports, r.replaced, r.late] for r in analytics.staff_upload_activity(spark, sf001).collect()}
+    assert got == dict(counts)
