@@ -37,20 +37,19 @@ OFFICE_DOCUMENT = DOC_REL_NS + "/officeDocument"
 _M = "{" + MAIN_NS + "}"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _OOXML_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
-# Byte patterns of the fast path for plain sheets (default namespace, referenced cells).
-_CELL = re.compile(rb"<c\b([^>]*?)(?:/>|>(.*?)</c>)", re.S)
-# The usual cell shapes (a value, or one inline text run) in one match, else any cell.
+# Patterns of the fast path for plain sheets (default namespace, referenced cells): the
+# usual cell shapes (a value, or one inline text run) in one match, else any cell.
 _PLAIN_CELL = re.compile(
-    rb'<c r="([A-Z]+)([0-9]+)"(?: s="[0-9]+")?(?: t="([A-Za-z]+)")?>'
-    rb'(?:<v>([^<]*)</v>|<is><t(?: xml:space="preserve")?>([^<]*)</t></is>)</c>'
-    rb"|<c\b([^>]*?)(?:/>|>(.*?)</c>)",
+    r'<c r="([A-Z]+)([0-9]+)"(?: s="[0-9]+")?(?: t="([A-Za-z]+)")?>'
+    r'(?:<v>([^<]*)</v>|<is><t(?: xml:space="preserve")?>([^<]*)</t></is>)</c>'
+    r"|<c\b([^>]*?)(?:/>|>(.*?)</c>)",
     re.S,
 )
-_CELL_R = re.compile(rb'\br="([A-Z]+)([0-9]+)"')
-_CELL_T = re.compile(rb'\bt="([A-Za-z]+)"')
-_VALUE = re.compile(rb"<v>(.*?)</v>", re.S)
-_TEXT = re.compile(rb"<t(?:\s[^>]*)?>(.*?)</t>", re.S)
-_PREFIXED = re.compile(rb"<[A-Za-z][\w.-]*:(?:c|row|v|t|is)[\s>/]")
+_CELL_R = re.compile(r'\br="([A-Z]+)([0-9]+)"')
+_CELL_T = re.compile(r'\bt="([A-Za-z]+)"')
+_VALUE = re.compile(r"<v>(.*?)</v>", re.S)
+_TEXT = re.compile(r"<t(?:\s[^>]*)?>(.*?)</t>", re.S)
+_PREFIXED = re.compile(r"<[A-Za-z][\w.-]*:(?:c|row|v|t|is)[\s>/]")
 # Sheets above this size are read with the streaming parser to bound memory.
 FAST_PATH_MAX_BYTES = 256 * 1024 * 1024
 
@@ -163,53 +162,46 @@ def _first_sheet(zf: zipfile.ZipFile) -> tuple[str, list[str]]:
 
 
 def _fast_cells(data: bytes, shared: list[str]) -> dict[int, dict[int, tuple[str, str]]] | None:
-    """Cells of a plain sheet found with byte patterns; None when the sheet needs the full parser."""
-    if b"<![CDATA[" in data or b"<rPh" in data or _PREFIXED.search(data):
+    """Cells of a plain sheet found with text patterns; None when the sheet needs the full parser."""
+    text = data.decode("utf-8")
+    if "<![CDATA[" in text or "<rPh" in text or _PREFIXED.search(text):
         return None
     cells: dict[int, dict[int, tuple[str, str]]] = {}
-    columns: dict[bytes, int] = {}
-    for m in _PLAIN_CELL.finditer(data):
-        letters, row, t, raw, text, attrs, inner = m.groups()
-        if letters is None:
+    columns: dict[str, int] = {}
+    for letters, row, t, raw, inline, attrs, inner in _PLAIN_CELL.findall(text):
+        if not letters:
             ref = _CELL_R.search(attrs)
             if ref is None:
                 return None
             letters, row = ref.group(1), ref.group(2)
             t_attr = _CELL_T.search(attrs)
-            t = t_attr.group(1) if t_attr else None
-            if t == b"inlineStr":
-                if inner is None or b"<is" not in inner:
+            t = t_attr.group(1) if t_attr else ""
+            if t == "inlineStr":
+                if "<is" not in inner:
                     continue
-                text = b"".join(_TEXT.findall(inner))
+                inline = "".join(_TEXT.findall(inner))
             else:
-                v = _VALUE.search(inner) if inner else None
-                if v is None:
-                    continue
-                raw = v.group(1)
-        if text is not None:
-            decoded = text.decode("utf-8")
-            if "&" in decoded:
-                decoded = html.unescape(decoded)
-            value = (_unescape(decoded), "text")
+                v = _VALUE.search(inner)
+                raw = v.group(1) if v else ""
+        if t == "inlineStr":
+            value = (_unescape(html.unescape(inline) if "&" in inline else inline), "text")
+        elif raw == "":
+            continue
         else:
-            decoded = raw.decode("utf-8")
-            if "&" in decoded:
-                decoded = html.unescape(decoded)
-            if t is None or t == b"n":
+            decoded = html.unescape(raw) if "&" in raw else raw
+            if t in ("", "n"):
                 value = (number_text(decoded), "number")
-            elif t == b"s":
+            elif t == "s":
                 value = (shared[int(decoded)], "text")
-            elif t == b"b":
+            elif t == "b":
                 value = ("TRUE" if decoded.strip() in ("1", "true") else "FALSE", "bool")
-            elif t in (b"str", b"e", b"d"):
+            elif t in ("str", "e", "d"):
                 value = (_unescape(decoded), "text")
-            elif t == b"inlineStr":
-                continue
             else:
                 value = (number_text(decoded), "number")
         col = columns.get(letters)
         if col is None:
-            col = columns[letters] = column_index(letters.decode("ascii"))
+            col = columns[letters] = column_index(letters)
         cells.setdefault(int(row) - 1, {})[col] = value
     return cells
 

@@ -62,3 +62,29 @@ def test_writer_round_trip_keeps_texts_and_kinds():
         (["a<b&\"c'", "TRUE"], ["text", "bool"]),
     ]
     assert read_first_sheet(workbook_bytes(rows)) == rows
+
+
+@pytest.mark.parametrize("fast", [True, False])
+def test_both_parsers_handle_rich_text_empty_values_and_formulas(fast, monkeypatch):
+    import io
+    import zipfile
+
+    import copiste.sources.xlsx as xlsx_module
+
+    if not fast:
+        monkeypatch.setattr(xlsx_module, "FAST_PATH_MAX_BYTES", -1)
+
+    sheet = (
+        f'<worksheet xmlns="{MAIN}"><sheetData><row r="1">'
+        '<c r="A1" t="inlineStr"><is><r><t>Ab</t></r><r><t xml:space="preserve"> c&amp;d</t></r></is></c>'
+        '<c r="B1"><v></v></c>'
+        '<c r="C1" t="str"><f>A1</f><v>x</v></c>'
+        '<c r="D1" s="3"><v>7.50</v></c>'
+        "</row></sheetData></worksheet>"
+    )
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(xlsx([[]]))) as src, zipfile.ZipFile(buf, "w") as dst:
+        for item in src.namelist():
+            dst.writestr(item, sheet.encode() if item.startswith("xl/worksheets/") else src.read(item))
+    rows = read_first_sheet(buf.getvalue())
+    assert rows == [(["Ab c&d", None, "x", "7.5"], ["text", None, "text", "number"])]
