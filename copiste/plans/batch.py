@@ -149,8 +149,7 @@ class ExamBatch:
         let a job on a few exams skip the rest.
         """
         parsed = res.parse_lines(self.result_lines, self.current_results, n_files=self.n_result_files)
-        clustered = parsed.repartition("exam_id", "file_id").sortWithinPartitions("exam_id", "file_id", "line_no")
-        return land(clustered, "papers")
+        return land(res.cluster_by_exam(parsed), "papers")
 
     @cached_property
     def cleaned(self) -> DataFrame:

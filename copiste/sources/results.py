@@ -94,6 +94,21 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df
 
 
+# Lines per block when papers are spread for writing: a single huge file is written by
+# many tasks, each holding whole blocks of consecutive lines.
+LINE_BLOCK = 65_536
+
+
+def cluster_by_exam(papers: DataFrame) -> DataFrame:
+    """Papers spread over tasks by exam, file and block of lines, then sorted by exam.
+
+    Row groups then cover few exams, so readers skip the others by their statistics,
+    and no exam or file, however large, is written by a single task.
+    """
+    block = F.floor(F.col("line_no") / F.lit(LINE_BLOCK))
+    return papers.repartition("exam_id", "file_id", block).sortWithinPartitions("exam_id", "file_id", "line_no")
+
+
 def parse_lines(
     lines: DataFrame, files: DataFrame, decimal_comma: bool = False, n_files: int | None = None
 ) -> DataFrame:

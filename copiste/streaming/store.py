@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from copiste.operators.uploads import mark_current
 from copiste.session import join_per_file, staging_path
-from copiste.sources.results import parse_lines
+from copiste.sources.results import cluster_by_exam, parse_lines
 
 UPLOAD_COLUMNS = ["file_id", "exam_id", "file_name", "uploaded_at"]
 UPLOADS_SCHEMA = "file_id bigint, exam_id bigint, file_name string, uploaded_at timestamp, epoch bigint"
@@ -108,8 +108,7 @@ class ResultStore:
         write_partitions(uploads, self.uploads_path, ["epoch"])
         own_lines = narrow(lines, uploads, "file_id", n)
         papers = parse_lines(own_lines, uploads.drop("epoch"), n_files=n).withColumn("epoch", F.lit(epoch))
-        clustered = papers.repartition("exam_id").sortWithinPartitions("exam_id", "file_id", "line_no")
-        write_partitions(clustered, self.papers_path, ["epoch"])
+        write_partitions(cluster_by_exam(papers), self.papers_path, ["epoch"])
         uploads.unpersist()
         return exams, n
 
