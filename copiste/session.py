@@ -1,7 +1,8 @@
 """Session-level helpers: execution policy, landing intermediates and cutting lineage.
 
-Intermediate tables (the decoded roster grid, connected-component labels, incremental
-stores) are written under the shared folder the cluster names in ``spark.checkpoint.dir``.
+Intermediate tables (the decoded roster grid, the parsed papers, connected-component
+labels, incremental stores) are written under the shared folder the cluster names in
+``spark.checkpoint.dir``.
 When a session has no such folder, an intermediate is persisted in memory and on disk
 instead, and recomputed from its lineage if an executor is lost.
 """
@@ -42,12 +43,13 @@ def apply_policy(spark: SparkSession) -> None:
 def join_per_file(
     big: DataFrame, small: DataFrame, on: str | list[str], how: str, n_files: int | None = None, row_bytes: int = 4096
 ) -> DataFrame:
-    """Join ``big`` to ``small``, a table with at most one row per uploaded file.
+    """Join ``big`` to ``small``, a key table of at most ``n_files`` fixed-width rows.
 
-    ``n_files`` bounds the rows of ``small`` (callers take it from the upload metadata;
-    without it ``small`` is counted). When that bound times ``row_bytes`` fits the
-    broadcast budget, ``small`` is broadcast and ``big`` is not shuffled at all; otherwise
-    both sides are shuffled on the key and adaptive execution splits a hot key's partition.
+    ``small`` holds one row per upload (or per exam or file of a micro-batch), so a count
+    of the upload metadata bounds its rows; without ``n_files`` it is counted itself, and
+    ``row_bytes`` bounds one row. When rows times bytes fits the broadcast budget,
+    ``small`` is broadcast and ``big`` is not shuffled at all; otherwise both sides are
+    shuffled on the key and adaptive execution splits a hot key's partition.
     """
     bound = small.count() if n_files is None else n_files
     if bound * row_bytes <= BROADCAST_BUDGET_BYTES:
