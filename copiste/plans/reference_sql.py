@@ -97,17 +97,17 @@ lookup AS (
 pass_counts AS (
   SELECT exam_id, count(*) AS n_clean, count(*) FILTER (WHERE grade >= 10) AS n_pass
   FROM clean GROUP BY exam_id),
-bonus_steps AS (SELECT unnest([0.0, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]) AS bonus),
+bonus_steps AS (SELECT unnest([0.0, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]::DOUBLE[]) AS bonus),
 bonused AS (
   SELECT c.exam_id, b.bonus,
-         CASE WHEN c.grade IS NOT NULL AND b.bonus > 0 THEN least(c.grade + b.bonus, 20.0) ELSE c.grade END AS grade
+         CASE WHEN c.grade IS NOT NULL AND b.bonus > 0 THEN least(c.grade + b.bonus, CAST(20.0 AS DOUBLE)) ELSE c.grade END AS grade
   FROM clean c, bonus_steps b)
 """
 )
 
 
 def _percent(num: str, den: str) -> str:
-    return f"round_even(10000.0 * {num} / nullif({den}, 0), 0) / 100"
+    return f"round_even(CAST(10000.0 AS DOUBLE) * {num} / nullif({den}, 0), 0) / 100"
 
 
 def _is_number_equal(a: str, b: str) -> str:
