@@ -46,6 +46,19 @@ class ExamBatch:
             cls._open[key] = cls(spark, folder)
         return cls._open[key]
 
+    def close(self) -> None:
+        """Release the batch: unpersist its persisted stages and forget it.
+
+        Landed tables stay in the checkpoint folder; the next ``open`` of the same folder
+        builds a fresh batch.
+        """
+        for value in list(self.__dict__.values()):
+            if isinstance(value, DataFrame) and value.is_cached:
+                value.unpersist()
+        for key, batch in list(type(self)._open.items()):
+            if batch is self:
+                del type(self)._open[key]
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 

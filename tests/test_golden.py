@@ -69,3 +69,13 @@ def test_statistics(spark, golden):
     assert dist == {(2.0, 10.0): 1, (2.0, 20.0): 1, (2.0, 14.0): 1}
     att = reports.attendance_summary(spark, golden).collect()[0]
     assert (att.total_roster, att.total_merged, att.absent_roster, att.absent_merged_keep) == (5, 6, 0, 2)
+
+
+def test_closing_a_batch_releases_it(spark, golden):
+    from copiste.plans.batch import ExamBatch
+
+    batch = ExamBatch.open(spark, golden)
+    assert batch.papers.count() == 5
+    batch.close()
+    again = ExamBatch.open(spark, golden)
+    assert again is not batch and again.papers.count() == 5
