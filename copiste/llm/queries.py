@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copiste.llm.copies import exact_copies, one_space
+from copiste.llm.importance import resample
 from copiste.llm.lines import drop_frequent_lines
+from copiste.llm.packing import pack_pieces
+from copiste.llm.passages import repeated_passages
 from copiste.llm.sharding import write_shards
+from copiste.llm.tokens import token_pieces
 from copiste.session import staging_path
 
 
@@ -47,3 +52,26 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(_documents(spark, folder), tokenizer, max_tokens=4096)
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity=4096)
+
+
+def passages_in_several_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where long passages repeat across documents, and which document keeps each."""
+    return repeated_passages(_documents(spark, folder))
+
+
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled documents; good ones are of high quality and not toxic."""
+    good = (F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0)
+    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", good.alias("good"))
+
+
+def quality_resampled(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that stay when the corpus is resampled towards its good labelled documents."""
+    return resample(_documents(spark, folder), quality_labels(spark, folder))

@@ -20,14 +20,15 @@ CHUNK_BYTES = 1 << 22
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
 _FOLD = np.arange(1, 257, dtype=np.uint64)
 _FOLD[0x41:0x5B] += 32
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+BASE_INVERSE = pow(BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
+def power_table(base: int, size: int) -> np.ndarray:
     """base**0, base**1, ... modulo 2**64, at least ``size`` of them."""
     known = _powers.get(base)
     if known is None or len(known) < size:
@@ -82,8 +83,13 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int,
         first = end
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Every word of the texts whose bytes lie between consecutive offsets of ``data``."""
+def find_words(data: np.ndarray, offsets: np.ndarray, detached: bytes = b"") -> Words:
+    """Every word of the texts whose bytes lie between consecutive offsets of ``data``.
+
+    A byte of ``detached`` that follows an ASCII letter or digit begins a word of its own.
+    """
+    detach = np.zeros(256, dtype=bool)
+    detach[list(detached)] = True
     hashes, starts, ends = [], [], []
     at, total = 0, len(data)
     cuts = np.zeros(total + 1, dtype=bool)
@@ -99,16 +105,19 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
                 while to < total and not cuts[to] and not _SPACE[data[to]]:
                     to += 1
             space = _SPACE[data[at:to]]
+        between = cuts[at + 1 : to].copy()
+        if detached:
+            between |= _ALNUM[data[at : to - 1]] & detach[data[at + 1 : to]]
         word = ~space
         first = word.copy()
-        first[1:] &= space[:-1] | cuts[at + 1 : to]
+        first[1:] &= space[:-1] | between
         last = word
-        last[:-1] &= space[1:] | cuts[at + 1 : to]
+        last[:-1] &= space[1:] | between
         s, e = np.flatnonzero(first), np.flatnonzero(last) + 1
         n = to - at
         sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_FOLD[data[at:to]] * _power_table(_BASE, n)[:n], out=sums[1:])
-        hashes.append(mix((sums[e] - sums[s]) * _power_table(_BASE_INVERSE, n)[s]))
+        np.cumsum(_FOLD[data[at:to]] * power_table(BASE, n)[:n], out=sums[1:])
+        hashes.append(mix((sums[e] - sums[s]) * power_table(BASE_INVERSE, n)[s]))
         starts.append(s + at)
         ends.append(e + at)
         at = to
@@ -129,7 +138,7 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     at = np.arange(bounds[-1]) + np.repeat(words.bounds[:-1] - bounds[:-1], sizes)
     end = np.repeat(words.bounds[1:], sizes)
     total = np.zeros(len(at), dtype=np.uint64)
-    factors = _power_table(_BASE, width + 1)
+    factors = power_table(BASE, width + 1)
     padded = np.concatenate([words.hashes, np.zeros(width, np.uint64)])
     for k in range(width):
         part = padded[at + k] * factors[k + 1]
