@@ -14,6 +14,7 @@ from copiste.llm.lines import drop_frequent_lines
 from copiste.llm.packing import pack_pieces
 from copiste.llm.passages import repeated_passages
 from copiste.llm.sharding import write_shards
+from copiste.llm.similarity import similar_documents
 from copiste.llm.tokens import token_pieces
 from copiste.session import staging_path
 
@@ -75,3 +76,8 @@ def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
 def quality_resampled(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that stay when the corpus is resampled towards its good labelled documents."""
     return resample(_documents(spark, folder), quality_labels(spark, folder))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-copy component of every document: 85 hundredths of their four-word shingles in common."""
+    return similar_documents(_documents(spark, folder), width=4, percent=85)
