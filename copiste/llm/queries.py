@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from copiste.llm.copies import exact_copies, one_space
 from copiste.llm.importance import resample
+from copiste.llm.language_model import score_texts
 from copiste.llm.lines import drop_frequent_lines
 from copiste.llm.packing import pack_pieces
 from copiste.llm.passages import repeated_passages
@@ -81,3 +82,9 @@ def quality_resampled(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copy component of every document: 85 hundredths of their four-word shingles in common."""
     return similar_documents(_documents(spark, folder), width=4, percent=85)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return score_texts(_documents(spark, folder), held_out)

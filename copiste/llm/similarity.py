@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from copiste.llm.components import connected_components
+from copiste.llm.frequent import most_frequent
 from copiste.llm.words import chunks, find_words, mix, shingles
 from copiste.session import BROADCAST_BUDGET_BYTES, land
 
@@ -52,23 +53,13 @@ def common_shingles(documents: DataFrame, width: int, most: int = MAX_COMMON) ->
             for _, _, data, offsets in chunks(batch.column(0)):
                 different = {_digest(s): s for s in shingle_sets(data, offsets, width)}
                 found, n = np.unique(np.concatenate(list(different.values())), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
-
-    counted = documents.select("text").mapInArrow(count, "shingle long, n long")
-    counted = land(counted.groupBy("shingle").agg(F.sum("n").alias("n")), "common-shingles")
-    size = F.floor(F.log2("n") * 4).alias("size")  # 256 sizes at most
-    least, total = None, 0
-    for s, n in sorted(counted.groupBy(size).count().collect(), reverse=True):
-        total += n
-        if total > most:
-            break
-        least = s
-    if least is None:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    rows = counted.filter(size >= least).toPandas().sort_values("shingle")
-    found = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+                yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["key", "n"])
+
+    counted = documents.select("text").mapInArrow(count, "key long, n long")
+    rows = most_frequent(land(counted.groupBy("key").agg(F.sum("n").alias("n")), "common-shingles"), most)
+    found = rows["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(found)
-    return found[order], rows["n"].to_numpy()[order]
+    return found[order], rows["n"].to_numpy(np.int64)[order]
 
 
 def prefix(shingle_set: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
