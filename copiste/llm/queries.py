@@ -12,6 +12,8 @@ from copiste.llm.copies import exact_copies, one_space
 from copiste.llm.importance import resample
 from copiste.llm.language_model import score_texts
 from copiste.llm.lines import drop_frequent_lines
+from copiste.llm.mixing import mix_sources
+from copiste.llm.neighbours import nearest_neighbours
 from copiste.llm.packing import pack_pieces
 from copiste.llm.passages import repeated_passages
 from copiste.llm.sharding import write_shards
@@ -88,3 +90,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model of four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return score_texts(_documents(spark, folder), held_out)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings to every twentieth of them."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_neighbours(embeddings, embeddings.filter(F.col("vec_id") % 20 == 0), k=20)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are read in which epoch when small sources are repeated up to twice."""
+    return mix_sources(_documents(spark, folder), max_repetitions=2.0)
