@@ -1,11 +1,10 @@
-"""Incremental jobs over a stream of result uploads.
-
-The stream is the upload register (one row per uploaded result file); a file's lines are
-read from the lines table when its upload arrives. Each micro-batch is handled by
-``foreachBatch``: the uploads are recorded and parsed into the append-only stores, then
-every output is recomputed for the exams the batch touched and overwritten there. The
-stream's checkpoint records which uploads were handled, so a restart neither loses nor
-repeats files, and replaying a batch rewrites the same partitions.
+"""Incremental jobs over the streams of result uploads and of their lines.
+
+Both streams are read as one (``arrivals``). Each micro-batch is handled by ``foreachBatch``:
+what arrived is stored, the files it touched are parsed and summed up per file, and the
+output is upserted for the exams of those files from the summaries of their current files.
+The stream's checkpoint records what was handled, so a restart neither loses nor repeats
+anything, and replaying a batch rewrites the same partitions.
 """
 
 from __future__ import annotations
@@ -16,196 +15,191 @@ from pyspark.sql.streaming import StreamingQuery
 
 from copiste.operators import quality, reconcile
 from copiste.session import join_per_file
-from copiste.streaming.store import ResultStore, read_or_empty, write_partitions
+from copiste.streaming.store import FILES_SCHEMA, ResultStore, read_epochs, write_epoch
+
+REFRESH_SCHEMA = "exam_id bigint"
 
-REFRESH_SCHEMA = "exam_id bigint, epoch bigint"
 
-ATTENDANCE_SCHEMA = "exam_id bigint, files bigint, papers bigint, present bigint, unidentified bigint"
-ALERTS_SCHEMA = "file_id bigint, exam_id bigint, papers bigint, unidentified bigint, mismatch bigint, epoch bigint"
-TRANSFER_SCHEMA = "exam_id bigint, file_id bigint, row_idx bigint, code string, grade double"
-LOOKUP_SCHEMA = (
-    "exam_id bigint, code_key string, grade double, source_file_id bigint, source_line_no int"
-)
+def arrivals(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Register rows and result lines as one table or stream; ``is_line`` tells them apart."""
+    return (
+        uploads.select("file_id", "exam_id", "file_name", "uploaded_at")
+        .withColumn("is_line", F.lit(False))
+        .unionByName(
+            lines.select("file_id", "exam_id", "line_no", "text").withColumn("is_line", F.lit(True)),
+            allowMissingColumns=True,
+        )
+    )
 
 
-def upload_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of uploads from the Parquet files at ``source`` (a folder or glob)."""
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+def table_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of the Parquet files at ``source`` (a folder or glob)."""
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
 
 
 class IncrementalJob:
-    """Common handling of one micro-batch: record, parse, then refresh the touched exams."""
+    """Common handling of one micro-batch. ``root`` may hold what an earlier run left there.
+
+    A subclass sums up the papers of each file (``per_file``), once per file and arrival,
+    and makes the output rows of exams from the summaries of their current files (``per_exam``).
+    """
 
-    def __init__(self, spark: SparkSession, lines: DataFrame, root: str):
+    file_schema: str
+    output_schema: str
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.lines = lines
         self.root = root.rstrip("/")
         self.store = ResultStore(spark, f"{self.root}/store")
 
-    @property
-    def output_path(self) -> str:
-        return f"{self.root}/output"
+    def per_file(self, papers: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def per_exam(self, files: DataFrame, exams: DataFrame) -> DataFrame:
+        raise NotImplementedError
 
-    @property
-    def refresh_path(self) -> str:
-        return f"{self.root}/refreshes"
+    def summaries(self) -> DataFrame:
+        """Summary rows of every file, from the last batch that brought something of it."""
+        refreshed = read_epochs(self.spark, f"{self.root}/file_refreshes", FILES_SCHEMA)
+        last = refreshed.groupBy("file_id").agg(F.max("epoch").alias("epoch"))
+        rows = read_epochs(self.spark, f"{self.root}/files", self.file_schema)
+        return join_per_file(rows, last, ["file_id", "epoch"], "left_semi", row_bytes=32).drop("epoch")
 
-    def commit(self, exams: DataFrame, rows: DataFrame, epoch: int) -> None:
-        """Upsert the rows of the touched ``exams``: the rows first, then the refresh record.
+    def upsert(self, exams: DataFrame, rows: DataFrame, epoch: int) -> None:
+        """Replace the output rows of ``exams``: the rows first, then the record that they count.
 
-        Until the record is written readers keep the exams' previous rows; a replay of the
-        batch rewrites both partitions with the same content.
+        Until the record is written readers keep the exams' previous rows. An exam without
+        rows is recorded too, which removes it.
         """
-        write_partitions(rows.withColumn("epoch", F.lit(epoch)), self.output_path, ["epoch"])
-        write_partitions(exams.select("exam_id").withColumn("epoch", F.lit(epoch)), self.refresh_path, ["epoch"])
+        write_epoch(rows, f"{self.root}/output", epoch)
+        write_epoch(exams.select("exam_id").distinct(), f"{self.root}/exam_refreshes", epoch)
 
-    def latest(self, schema: str) -> DataFrame:
+    def result(self) -> DataFrame:
         """Each exam's rows from the last batch that refreshed it."""
-        refreshes = read_or_empty(self.spark, self.refresh_path, REFRESH_SCHEMA)
-        last = refreshes.groupBy("exam_id").agg(F.max("epoch").alias("epoch"))
-        rows = read_or_empty(self.spark, self.output_path, schema + ", epoch bigint")
-        return rows.join(last, ["exam_id", "epoch"], "left_semi").drop("epoch")
-
-    def process(self, arrivals: DataFrame, epoch: int) -> None:
-        exams, n = self.store.ingest(arrivals, self.lines, epoch)
-        if n:
-            self.refresh(exams, n, arrivals, epoch)
-
-    def refresh(self, exams: DataFrame, n: int, arrivals: DataFrame, epoch: int) -> None:
-        raise NotImplementedError
-
-    def start(self, uploads: DataFrame, checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
-        writer = uploads.writeStream.foreachBatch(self.process).option(
+        refreshed = read_epochs(self.spark, f"{self.root}/exam_refreshes", REFRESH_SCHEMA)
+        last = refreshed.groupBy("exam_id").agg(F.max("epoch").alias("epoch"))
+        rows = read_epochs(self.spark, f"{self.root}/output", self.output_schema)
+        return join_per_file(rows, last, ["exam_id", "epoch"], "left_semi", row_bytes=32).drop("epoch")
+
+    def process(self, arrived: DataFrame, epoch: int) -> None:
+        touched, n = self.store.ingest(arrived, epoch)
+        if n == 0:
+            return
+        write_epoch(self.per_file(self.store.papers(touched, n)), f"{self.root}/files", epoch)
+        write_epoch(touched.select("file_id"), f"{self.root}/file_refreshes", epoch)
+        exams = touched.select("exam_id").distinct()
+        current = join_per_file(self.store.current_uploads(), exams, "exam_id", "left_semi", n, row_bytes=16)
+        files = join_per_file(self.summaries(), current.drop("exam_id"), "file_id", "inner", row_bytes=32)
+        self.upsert(exams, self.per_exam(files, exams), epoch)
+
+    def start(self, arrived: DataFrame, checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
+        writer = arrived.writeStream.foreachBatch(self.process).option(
             "checkpointLocation", checkpoint or f"{self.root}/checkpoint"
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
 
-    def run_available(self, uploads: DataFrame, checkpoint: str | None = None) -> None:
-        """Handle every upload available now, then stop."""
-        query = self.start(uploads, checkpoint)
-        query.awaitTermination()
+    def run_available(self, arrived: DataFrame, checkpoint: str | None = None) -> None:
+        """Handle everything available now, then stop."""
+        self.start(arrived, checkpoint).awaitTermination()
 
 
 class AttendanceCounts(IncrementalJob):
-    """Per-exam paper counts over current result files, kept current as uploads arrive.
-
-    An upload's counts never change, so they are computed once, from the batch's own
-    papers, and kept per file; refreshing an exam then sums the counts of its current
-    files, a table of one row per upload, without reading papers again.
-    """
+    """Per-exam paper counts over current result files."""
 
-    @property
-    def file_counts_path(self) -> str:
-        return f"{self.root}/file_counts"
+    file_schema = "file_id bigint, exam_id bigint, papers bigint, present bigint, unidentified bigint"
+    output_schema = "exam_id bigint, files bigint, papers bigint, present bigint, unidentified bigint"
 
-    def refresh(self, exams: DataFrame, n: int, arrivals: DataFrame, epoch: int) -> None:
-        papers = self.spark.read.parquet(self.store.papers_path).filter(F.col("epoch") == F.lit(epoch))
-        unid = quality.is_unidentified(F.col("read_code"))
-        per_file = papers.groupBy("file_id", "exam_id").agg(
+    def per_file(self, papers: DataFrame) -> DataFrame:
+        unidentified = quality.is_unidentified(F.col("read_code"))
+        return papers.groupBy("file_id", "exam_id").agg(
             F.count("*").alias("papers"),
-            F.count_if(~unid).alias("present"),
-            F.count_if(unid).alias("unidentified"),
+            F.count_if(~unidentified).alias("present"),
+            F.count_if(unidentified).alias("unidentified"),
         )
-        write_partitions(per_file.withColumn("epoch", F.lit(epoch)), self.file_counts_path, ["epoch"])
-        current = join_per_file(self.store.current_files(), exams, "exam_id", "left_semi", n, row_bytes=16)
-        counts = self.spark.read.parquet(self.file_counts_path).join(
-            current.select("file_id", "epoch"), ["file_id", "epoch"], "left_semi"
-        )
-        per_exam = counts.groupBy("exam_id").agg(
-            F.count("*").alias("files"),
-            F.sum("papers").cast("bigint").alias("papers"),
-            F.sum("present").cast("bigint").alias("present"),
-            F.sum("unidentified").cast("bigint").alias("unidentified"),
-        )
-        # An exam whose papers were all withdrawn is refreshed with no row, which removes it.
-        self.commit(exams, per_exam, epoch)
 
-    def result(self) -> DataFrame:
-        return self.latest(ATTENDANCE_SCHEMA).select("exam_id", "files", "papers", "present", "unidentified")
+    def per_exam(self, files: DataFrame, exams: DataFrame) -> DataFrame:
+        sums = [F.sum(c).cast("bigint").alias(c) for c in ("papers", "present", "unidentified")]
+        return files.groupBy("exam_id").agg(F.count("*").alias("files"), *sums)
 
 
 class AnomalyAlerts(IncrementalJob):
-    """One alert per arriving file with unidentified or mismatched papers."""
-
-    def refresh(self, exams: DataFrame, n: int, arrivals: DataFrame, epoch: int) -> None:
-        own = arrivals.select("file_id").distinct()
-        papers = join_per_file(
-            self.spark.read.parquet(self.store.papers_path).filter(F.col("epoch") == F.lit(epoch)),
-            own,
-            "file_id",
-            "left_semi",
-            n,
-        )
+    """One alert per file with unidentified or mismatched papers, current or not."""
+
+    file_schema = "file_id bigint, exam_id bigint, papers bigint, unidentified bigint, mismatch bigint"
+
+    def per_file(self, papers: DataFrame) -> DataFrame:
         reason = quality.mismatch_reason()
-        per_file = papers.groupBy("file_id", "exam_id").agg(
+        counts = papers.groupBy("file_id", "exam_id").agg(
             F.count("*").alias("papers"),
             F.count_if(reason == "unidentified").alias("unidentified"),
             F.count_if(reason == "mismatch").alias("mismatch"),
         )
-        alerts = per_file.filter((F.col("unidentified") + F.col("mismatch")) > 0).withColumn("epoch", F.lit(epoch))
-        write_partitions(alerts, self.output_path, ["epoch"])
+        return counts.filter("unidentified + mismatch > 0")
+
+    def process(self, arrived: DataFrame, epoch: int) -> None:
+        touched, n = self.store.ingest(arrived, epoch)
+        if n:
+            write_epoch(self.per_file(self.store.papers(touched, n)), f"{self.root}/files", epoch)
+            write_epoch(touched.select("file_id"), f"{self.root}/file_refreshes", epoch)
 
     def result(self) -> DataFrame:
-        out = read_or_empty(self.spark, self.output_path, ALERTS_SCHEMA)
-        first = out.groupBy("file_id").agg(F.min("epoch").alias("epoch"))
-        return out.join(first, ["file_id", "epoch"]).select("file_id", "exam_id", "papers", "unidentified", "mismatch")
+        return self.summaries()
 
 
 class LookupMaintenance(IncrementalJob):
     """The grade lookup (one grade per exam and code) kept equal to the lookup of current files."""
 
-    def lookup_for(self, exams: DataFrame, n: int) -> DataFrame:
-        clean = quality.split_unidentified(self.store.current_papers(exams, n)).filter(F.col("reason").isNull())
-        return reconcile.grade_lookup(clean)
+    file_schema = "file_id bigint, exam_id bigint, code_key string, grade double, line_no int"
+    output_schema = "exam_id bigint, code_key string, grade double, source_file_id bigint, source_line_no int"
 
-    def refresh(self, exams: DataFrame, n: int, arrivals: DataFrame, epoch: int) -> None:
-        lookup = self.lookup_for(exams, n).select(
-            "exam_id", "code_key", "grade", "source_file_id", "source_line_no"
-        )
-        self.commit(exams, lookup, epoch)
+    def per_file(self, papers: DataFrame) -> DataFrame:
+        clean = quality.split_unidentified(papers).filter("reason IS NULL")
+        last = reconcile.lookup_groups(clean.withColumn("upload", F.struct("file_id", "exam_id")), scope="upload")
+        return last.select("upload.file_id", "upload.exam_id", "code_key", "grade", F.col("source_line_no").alias("line_no"))
 
-    def result(self) -> DataFrame:
-        return self.latest(LOOKUP_SCHEMA).select("exam_id", "code_key", "grade", "source_file_id", "source_line_no")
+    def lookup(self, files: DataFrame) -> DataFrame:
+        """The last grade of each code over the lookups of an exam's files."""
+        found = F.struct("grade", F.col("file_id").alias("source_file_id"), F.col("line_no").alias("source_line_no"))
+        last = files.groupBy("exam_id", "code_key").agg(F.max_by(found, F.struct("uploaded_at", "file_id")).alias("last"))
+        return last.select("exam_id", "code_key", "last.*")
+
+    def per_exam(self, files: DataFrame, exams: DataFrame) -> DataFrame:
+        return self.lookup(files)
 
 
 class GradeTransfer(LookupMaintenance):
-    """Transferred grades of every template roster row, kept current as uploads arrive.
+    """Transferred grades of every template roster row.
 
     ``template_rows`` (exam_id, file_id, row_idx, raw_code, old) comes from the rosters,
     read as a table.
     """
 
-    def __init__(self, spark: SparkSession, lines: DataFrame, root: str, template_rows: DataFrame):
-        super().__init__(spark, lines, root)
+    output_schema = "exam_id bigint, file_id bigint, row_idx bigint, code string, grade double"
+
+    def __init__(self, spark: SparkSession, root: str, template_rows: DataFrame):
+        super().__init__(spark, root)
         self.template_rows = template_rows
 
+    def _transfer(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        return reconcile.transfer_grades(rows, lookup).select("exam_id", "file_id", "row_idx", "code", "grade")
+
     def initialize(self) -> None:
-        """Give every template row an output row (no grade yet) before uploads arrive.
+        """Give every template row an output row without a grade before anything arrives.
 
-        Exams that already have output keep it, so calling this on restart changes nothing.
+        Batch -1 holds these rows; every real batch number is larger, so calling this on
+        restart changes nothing.
         """
-        refreshed = read_or_empty(self.spark, self.refresh_path, REFRESH_SCHEMA).select("exam_id").distinct()
-        rows = self.template_rows.join(refreshed, "exam_id", "left_anti")
-        empty = self.spark.createDataFrame([], LOOKUP_SCHEMA + ", n_papers bigint")
-        out = reconcile.transfer_grades(rows, empty).select("exam_id", "file_id", "row_idx", "code", "grade")
-        # Batch -1 holds the starting rows; every real batch number is larger.
-        self.commit(rows.select("exam_id").distinct(), out, -1)
-
-    def start(self, uploads: DataFrame, checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
-        self.initialize()
-        return super().start(uploads, checkpoint, available_now)
+        nothing = self.spark.createDataFrame([], LookupMaintenance.output_schema)
+        self.upsert(self.template_rows, self._transfer(self.template_rows, nothing), -1)
 
-    def refresh(self, exams: DataFrame, n: int, arrivals: DataFrame, epoch: int) -> None:
-        rows = self.template_rows.join(exams, "exam_id", "left_semi")
-        out = reconcile.transfer_grades(rows, self.lookup_for(exams, n)).select(
-            "exam_id", "file_id", "row_idx", "code", "grade"
-        )
-        self.commit(exams, out, epoch)
+    def start(self, arrived: DataFrame, checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
+        self.initialize()
+        return super().start(arrived, checkpoint, available_now)
 
-    def result(self) -> DataFrame:
-        return self.latest(TRANSFER_SCHEMA).select("exam_id", "file_id", "row_idx", "code", "grade")
+    def per_exam(self, files: DataFrame, exams: DataFrame) -> DataFrame:
+        rows = join_per_file(self.template_rows, exams, "exam_id", "left_semi", row_bytes=16)
+        return self._transfer(rows, self.lookup(files))

@@ -1,15 +1,11 @@
 """Append-only stores that incremental jobs build as result files arrive.
 
-Uploads and their parsed papers are written once, in the micro-batch where the upload
-arrives, under one partition per batch number (``epoch``). A batch that runs again after
-a failure overwrites exactly its own partition, so replays never double count. Papers are
-sorted by exam inside a batch, so Parquet statistics skip other exams when reading. Which
-uploads are current is decided when reading, from every upload seen so far, so a re-export
-that arrives weeks late still replaces the papers of the file it supersedes.
-
-Outputs are upserted per exam: a batch recomputes only the exams it touched, writes their
-rows under its own partition and records the refresh; readers take each exam's rows from
-its latest refresh. Other exams are never rewritten.
+Uploads and raw lines are written once, in the micro-batch in which they arrive, under one
+partition per batch number (``epoch``). A batch that runs again after a failure overwrites
+exactly its own partition, so replays never count double. The register row of a file and its
+lines may come in any order and in any number of batches: whenever one of them arrives,
+the file is parsed again from all that is known of it. Which uploads are current is decided
+when reading, so a re-export that arrives weeks late still replaces the file it supersedes.
 """
 
 from __future__ import annotations
@@ -22,10 +18,12 @@ from pyspark.sql import functions as F
 
 from copiste.operators.uploads import mark_current
 from copiste.session import join_per_file, staging_path
-from copiste.sources.results import cluster_by_exam, parse_lines
+from copiste.sources.results import parse_lines
 
 UPLOAD_COLUMNS = ["file_id", "exam_id", "file_name", "uploaded_at"]
-UPLOADS_SCHEMA = "file_id bigint, exam_id bigint, file_name string, uploaded_at timestamp, epoch bigint"
+UPLOADS_SCHEMA = "file_id bigint, exam_id bigint, file_name string, uploaded_at timestamp"
+LINES_SCHEMA = "file_id bigint, exam_id bigint, line_no int, text string"
+FILES_SCHEMA = "file_id bigint"
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -42,96 +40,62 @@ def work_dir(spark: SparkSession, name: str) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder to run incremental jobs on a cluster")
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+    """Write ``df`` as the partition of one batch, replacing what an earlier try left there."""
+    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
-# Largest number of keys pushed into a scan as an IN filter.
-PUSHED_KEYS_LIMIT = 10_000
-
-
-def narrow(df: DataFrame, keys: DataFrame, column: str, n_keys: int) -> DataFrame:
-    """``df`` restricted to the values of ``keys.column``.
-
-    When the keys are few (a micro-batch's uploads or exams, bounded by the batch size)
-    they are also pushed into the scan as an IN filter, so Parquet skips row groups of a
-    table clustered on ``column``; the semi join keeps the result exact in every case.
-    """
-    if n_keys <= PUSHED_KEYS_LIMIT:
-        values = [r[0] for r in keys.select(column).distinct().collect()]
-        df = df.filter(F.col(column).isin(values))
-    return join_per_file(df, keys.select(column).distinct(), column, "left_semi", n_keys, row_bytes=16)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All partitions written so far, with their ``epoch``; no rows if there are none yet."""
+    schema += ", epoch bigint"
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
 class ResultStore:
-    """Uploads and parsed papers received so far, under ``root``."""
+    """Uploads and result lines received so far, under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def uploads_path(self) -> str:
-        return f"{self.root}/uploads"
-
-    @property
-    def papers_path(self) -> str:
-        return f"{self.root}/papers"
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return read_epochs(self.spark, f"{self.root}/{table}", schema)
 
-    def ingest(self, arrivals: DataFrame, lines: DataFrame, epoch: int) -> tuple[DataFrame, int]:
-        """Record the uploads of one micro-batch and parse their lines.
+    def ingest(self, arrivals: DataFrame, epoch: int) -> tuple[DataFrame, int]:
+        """Store one batch of ``arrivals`` (see ``jobs.arrivals``).
 
-        Returns the exams the batch touched and the number of uploads, which bounds them.
-        Lines are first narrowed to the batch's uploads, so a line table clustered by file
-        is read only where uploads arrived.
+        Returns the uploads that the batch touched, by their register row or by lines, as
+        far as their register row is known, and a bound on their number.
         """
-        uploads = arrivals.select(*UPLOAD_COLUMNS).dropDuplicates(["file_id"]).withColumn("epoch", F.lit(epoch))
-        uploads = uploads.cache()
-        n = uploads.count()
-        exams = uploads.select("exam_id").distinct()
-        if n == 0:
-            uploads.unpersist()
-            return exams, 0
-        write_partitions(uploads, self.uploads_path, ["epoch"])
-        own_lines = narrow(lines, uploads, "file_id", n)
-        papers = parse_lines(own_lines, uploads.drop("epoch"), n_files=n).withColumn("epoch", F.lit(epoch))
-        write_partitions(cluster_by_exam(papers), self.papers_path, ["epoch"])
-        uploads.unpersist()
-        return exams, n
+        lines = arrivals.filter("is_line").select("file_id", "exam_id", "line_no", "text")
+        write_epoch(lines, f"{self.root}/lines", epoch)
+        write_epoch(arrivals.filter("NOT is_line").select(*UPLOAD_COLUMNS), f"{self.root}/uploads", epoch)
+        with_lines = self._read("lines", LINES_SCHEMA).filter(F.col("epoch") == epoch).select("file_id").distinct()
+        write_epoch(with_lines, f"{self.root}/line_files", epoch)
+        new = self._read("uploads", UPLOADS_SCHEMA).filter(F.col("epoch") == epoch).select("file_id")
+        touched = new.unionAll(self._read("line_files", FILES_SCHEMA).filter(F.col("epoch") == epoch).select("file_id"))
+        n = touched.count()
+        return join_per_file(self.uploads(), touched.distinct(), "file_id", "left_semi", n, row_bytes=16), n
 
     def uploads(self) -> DataFrame:
-        """Every upload seen, with the first batch it arrived in (a replayed upload counts once)."""
-        seen = read_or_empty(self.spark, self.uploads_path, UPLOADS_SCHEMA)
-        return seen.groupBy(*UPLOAD_COLUMNS).agg(F.min("epoch").alias("epoch"))
+        """Every upload seen; one that was delivered again counts once."""
+        return self._read("uploads", UPLOADS_SCHEMA).select(*UPLOAD_COLUMNS).dropDuplicates(["file_id"])
 
-    def current_files(self) -> DataFrame:
-        seen = self.uploads()
-        current = mark_current(seen, "results").filter(F.col("is_current")).select("file_id")
-        return seen.join(current, "file_id", "left_semi")
+    def current_uploads(self) -> DataFrame:
+        current = mark_current(self.uploads(), "results")
+        return current.filter("is_current").select("file_id", "exam_id", "uploaded_at")
 
-    def current_papers(self, exams: DataFrame, n_exams: int) -> DataFrame:
-        """Papers of the current uploads of ``exams``, read from the batch each file arrived in.
+    def papers(self, uploads: DataFrame, n: int) -> DataFrame:
+        """Papers of at most ``n`` uploads, parsed from all their lines that have arrived.
 
-        The (file, batch) pairs of current uploads are one row per upload and are
-        broadcast when their count allows; their batches prune the papers' partitions and
-        the papers themselves are never shuffled here.
+        Lines are read from the batches that brought some of these files only, and they
+        are not shuffled as long as the uploads can be broadcast.
         """
-        current = join_per_file(self.current_files(), exams, "exam_id", "left_semi", n_exams, row_bytes=16).select(
-            "file_id", "epoch"
-        )
-        papers = narrow(self.spark.read.parquet(self.papers_path), exams, "exam_id", n_exams)
-        n_uploads = self.uploads().count()
-        return join_per_file(papers, current, ["file_id", "epoch"], "left_semi", n_uploads, row_bytes=32).drop("epoch")
+        brought = self._read("line_files", FILES_SCHEMA).join(uploads.select("file_id"), "file_id", "left_semi")
+        lines = join_per_file(self._read("lines", LINES_SCHEMA), brought, ["file_id", "epoch"], "inner", row_bytes=16)
+        return parse_lines(lines.drop("epoch"), uploads, n_files=n)
