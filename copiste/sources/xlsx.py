@@ -13,7 +13,6 @@ and sparse cells. Styles and formatting are not kept.
 
 from __future__ import annotations
 
-import html
 import io
 import math
 import posixpath
@@ -22,6 +21,7 @@ import zipfile
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -35,24 +35,9 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 OFFICE_DOCUMENT = DOC_REL_NS + "/officeDocument"
 
 _M = "{" + MAIN_NS + "}"
+_ROW, _CELL, _VALUE, _INLINE, _TEXT, _PHONETIC = (f"{MAIN_NS} {name}" for name in ("row", "c", "v", "is", "t", "rPh"))
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _OOXML_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
-# Patterns of the fast path for plain sheets (default namespace, referenced cells): the
-# usual cell shapes (a value, or one inline text run) in one match, else any cell.
-_PLAIN_CELL = re.compile(
-    r'<c r="([A-Z]+)([0-9]+)"(?: s="[0-9]+")?(?: t="([A-Za-z]+)")?>'
-    r'(?:<v>([^<]*)</v>|<is><t(?: xml:space="preserve")?>([^<]*)</t></is>)</c>'
-    r"|<c\b([^>]*?)(?:/>|>(.*?)</c>)",
-    re.S,
-)
-_CELL_R = re.compile(r'\br="([A-Z]+)([0-9]+)"')
-_CELL_T = re.compile(r'\bt="([A-Za-z]+)"')
-_VALUE = re.compile(r"<v>(.*?)</v>", re.S)
-_TEXT = re.compile(r"<t(?:\s[^>]*)?>(.*?)</t>", re.S)
-_PREFIXED = re.compile(r"<[A-Za-z][\w.-]*:(?:c|row|v|t|is)[\s>/]")
-# Sheets above this size are read with the streaming parser to bound memory.
-FAST_PATH_MAX_BYTES = 256 * 1024 * 1024
-
 GRID_SCHEMA = (
     "file_id bigint, exam_id bigint, row_idx bigint, cells array<string>, kinds array<string>, "
     "status string, detail string, n_rows bigint"
@@ -108,7 +93,11 @@ def column_letters(index: int) -> str:
 
 
 def _unescape(text: str) -> str:
-    return _OOXML_ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), text) if "_x" in text else text
+    """Text with ``_xHHHH_`` escapes resolved; half a surrogate pair is an error."""
+    if "_x" not in text:
+        return text
+    units = _OOXML_ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16")
 
 
 def _string_item(elem: ET.Element) -> str:
@@ -161,49 +150,65 @@ def _first_sheet(zf: zipfile.ZipFile) -> tuple[str, list[str]]:
     return sheet_path, shared
 
 
-def _fast_cells(data: bytes, shared: list[str]) -> dict[int, dict[int, tuple[str, str]]] | None:
-    """Cells of a plain sheet found with text patterns; None when the sheet needs the full parser."""
-    text = data.decode("utf-8")
-    if "<![CDATA[" in text or "<rPh" in text or _PREFIXED.search(text):
-        return None
-    cells: dict[int, dict[int, tuple[str, str]]] = {}
-    columns: dict[str, int] = {}
-    for letters, row, t, raw, inline, attrs, inner in _PLAIN_CELL.findall(text):
-        if not letters:
-            ref = _CELL_R.search(attrs)
+class _SheetCells:
+    """Cells of a sheet part, gathered while expat reads it."""
+
+    def __init__(self, shared: list[str]):
+        self.shared = shared
+        self.cells: dict[int, dict[int, tuple[str, str]]] = {}
+        self.columns: dict[str, int] = {}
+        self.row = self.column = -1
+        self.kind = ""
+        self.text: list[str] = []
+        self.held = False  # the cell has a value or an inline string
+        self.phonetic = False
+        self.parser = expat.ParserCreate(namespace_separator=" ")
+        self.parser.buffer_text = True
+        self.parser.StartElementHandler = self.start
+        self.parser.EndElementHandler = self.end
+
+    def start(self, name: str, attributes: dict[str, str]) -> None:
+        if name == _CELL:
+            ref = attributes.get("r")
             if ref is None:
-                return None
-            letters, row = ref.group(1), ref.group(2)
-            t_attr = _CELL_T.search(attrs)
-            t = t_attr.group(1) if t_attr else ""
-            if t == "inlineStr":
-                if "<is" not in inner:
-                    continue
-                inline = "".join(_TEXT.findall(inner))
-            else:
-                v = _VALUE.search(inner)
-                raw = v.group(1) if v else ""
-        if t == "inlineStr":
-            value = (_unescape(html.unescape(inline) if "&" in inline else inline), "text")
-        elif raw == "":
-            continue
-        else:
-            decoded = html.unescape(raw) if "&" in raw else raw
-            if t in ("", "n"):
-                value = (number_text(decoded), "number")
-            elif t == "s":
-                value = (shared[int(decoded)], "text")
-            elif t == "b":
-                value = ("TRUE" if decoded.strip() in ("1", "true") else "FALSE", "bool")
-            elif t in ("str", "e", "d"):
-                value = (_unescape(decoded), "text")
+                self.column += 1
             else:
-                value = (number_text(decoded), "number")
-        col = columns.get(letters)
-        if col is None:
-            col = columns[letters] = column_index(letters)
-        cells.setdefault(int(row) - 1, {})[col] = value
-    return cells
+                m = _CELL_REF.match(ref)
+                if m is None:
+                    raise UnreadableWorkbook(f"bad cell reference {ref!r}")
+                letters = m.group(1)
+                if letters not in self.columns:
+                    self.columns[letters] = column_index(letters)
+                self.column, self.row = self.columns[letters], int(m.group(2)) - 1
+            self.kind, self.text, self.held = attributes.get("t", "n"), [], False
+        elif name == _VALUE or name == _TEXT and self.kind == "inlineStr" and not self.phonetic:
+            self.parser.CharacterDataHandler = self.text.append
+        elif name == _INLINE:
+            self.held = True
+        elif name == _PHONETIC:
+            self.phonetic = True
+        elif name == _ROW:
+            r = attributes.get("r")
+            self.row, self.column = int(r) - 1 if r else self.row + 1, -1
+
+    def end(self, name: str) -> None:
+        if name == _VALUE or name == _TEXT:
+            self.parser.CharacterDataHandler = None
+        elif name == _PHONETIC:
+            self.phonetic = False
+        elif name == _CELL:
+            text = "".join(self.text)
+            if text or self.held and self.kind == "inlineStr":
+                self.cells.setdefault(self.row, {})[self.column] = self.value(text)
+
+    def value(self, text: str) -> tuple[str, str]:
+        if self.kind == "s":
+            return self.shared[int(text)], "text"
+        if self.kind == "b":
+            return "TRUE" if text.strip() in ("1", "true") else "FALSE", "bool"
+        if self.kind in ("inlineStr", "str", "e", "d"):
+            return _unescape(text), "text"
+        return number_text(text), "number"
 
 
 def _grid(cells: dict[int, dict[int, tuple[str, str]]]) -> list[tuple[list[str | None], list[str | None]]]:
@@ -228,69 +233,16 @@ def read_first_sheet(content: bytes) -> list[tuple[list[str | None], list[str |
     absent cell is None with kind None.
     """
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-    except (zipfile.BadZipFile, ValueError, OSError) as exc:
-        raise UnreadableWorkbook(f"not a zip archive: {exc}") from exc
-    with zf:
-        try:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
             sheet_path, shared = _first_sheet(zf)
-            if zf.getinfo(sheet_path).file_size <= FAST_PATH_MAX_BYTES:
-                fast = _fast_cells(zf.read(sheet_path), shared)
-                if fast is not None:
-                    return _grid(fast)
-            cells: dict[int, dict[int, tuple[str, str]]] = {}
-            max_row = -1
-            max_col = -1
-            row_no = -1
-            col_no = -1
-            with zf.open(sheet_path) as fh:
-                for event, elem in ET.iterparse(fh, events=("start", "end")):
-                    tag = elem.tag
-                    if event == "start":
-                        if tag == _M + "row":
-                            r = elem.get("r")
-                            row_no = int(r) - 1 if r else row_no + 1
-                            col_no = -1
-                        continue
-                    if tag != _M + "c":
-                        if tag == _M + "row":
-                            elem.clear()
-                        continue
-                    ref = elem.get("r")
-                    if ref:
-                        m = _CELL_REF.match(ref)
-                        if m is None:
-                            raise UnreadableWorkbook(f"bad cell reference {ref!r}")
-                        col_no = column_index(m.group(1))
-                        row_no = int(m.group(2)) - 1
-                    else:
-                        col_no += 1
-                    t = elem.get("t", "n")
-                    v = elem.find(_M + "v")
-                    raw = v.text if v is not None else None
-                    if t == "inlineStr":
-                        item = elem.find(_M + "is")
-                        value = (_string_item(item), "text") if item is not None else None
-                    elif raw is None:
-                        value = None
-                    elif t == "s":
-                        value = (shared[int(raw)], "text")
-                    elif t == "b":
-                        value = ("TRUE" if raw.strip() in ("1", "true") else "FALSE", "bool")
-                    elif t in ("str", "e", "d"):
-                        value = (_unescape(raw), "text")
-                    else:
-                        value = (number_text(raw), "number")
-                    if value is not None:
-                        cells.setdefault(row_no, {})[col_no] = value
-                        max_row = max(max_row, row_no)
-                        max_col = max(max_col, col_no)
-                    elem.clear()
-        except UnreadableWorkbook:
-            raise
-        except (ET.ParseError, KeyError, ValueError, IndexError, zipfile.BadZipFile, EOFError, OSError, UnicodeDecodeError) as exc:
-            raise UnreadableWorkbook(f"{type(exc).__name__}: {exc}") from exc
-    return _grid(cells)
+            sheet = _SheetCells(shared)
+            with zf.open(sheet_path) as part:
+                sheet.parser.ParseFile(part)
+    except (UnreadableWorkbook, MemoryError):
+        raise
+    except Exception as exc:  # whatever is wrong with one workbook concerns that workbook only
+        raise UnreadableWorkbook(f"{type(exc).__name__}: {exc}") from exc
+    return _grid(sheet.cells)
 
 
 def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,7 +270,7 @@ def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 try:
                     rows = read_first_sheet(content)
                 except UnreadableWorkbook as exc:
-                    summary("unreadable", str(exc)[:500], 0)
+                    summary("unreadable", str(exc), 0)
                 else:
                     for idx, (texts, kinds) in enumerate(rows):
                         out["file_id"].append(file_id)
@@ -358,7 +310,8 @@ def land_decoded(files: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 def _xml_text(text: str) -> str:
-    text = re.sub(r"[\x00-\x08\x0b\x0c\x0e-\x1f]", lambda m: f"_x{ord(m.group(0)):04X}_", text)
+    text = re.sub(r"_(?=x[0-9A-Fa-f]{4}_)", "_x005F_", text)  # text that looks like an escape
+    text = re.sub(r"[\x00-\x08\x0b-\x1f]", lambda m: f"_x{ord(m.group(0)):04X}_", text)
     return escape(text)
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
+import zipfile
+
 import pytest
 
 from builders import MAIN, xlsx
-from copiste.sources.xlsx import UnreadableWorkbook, number_text, read_first_sheet, workbook_bytes
+from copiste.sources.xlsx import UnreadableWorkbook, decode_workbooks, number_text, read_first_sheet, workbook_bytes
 
 
 def test_first_sheet_in_workbook_order_with_sparse_cells():
@@ -23,9 +26,6 @@ def test_shared_strings_and_rich_text():
         f"<si><r><t>Ab</t></r><r><t>c</t></r></si></sst>"
     )
     book = xlsx([[]], shared_sheet=shared)
-    import io
-    import zipfile
-
     buf = io.BytesIO()
     with zipfile.ZipFile(io.BytesIO(book)) as src, zipfile.ZipFile(buf, "w") as dst:
         for item in src.namelist():
@@ -64,27 +64,50 @@ def test_writer_round_trip_keeps_texts_and_kinds():
     assert read_first_sheet(workbook_bytes(rows)) == rows
 
 
-@pytest.mark.parametrize("fast", [True, False])
-def test_both_parsers_handle_rich_text_empty_values_and_formulas(fast, monkeypatch):
-    import io
-    import zipfile
+def with_sheet(sheet: bytes) -> bytes:
+    """A workbook whose first sheet part holds the given bytes."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(xlsx([[]]))) as src, zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as dst:
+        for item in src.namelist():
+            dst.writestr(item, sheet if item.startswith("xl/worksheets/") else src.read(item))
+    return buf.getvalue()
+
+
+def sheet_of(body: str) -> str:
+    return f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>'
 
-    import copiste.sources.xlsx as xlsx_module
 
-    if not fast:
-        monkeypatch.setattr(xlsx_module, "FAST_PATH_MAX_BYTES", -1)
+def text_cell(ref: str, text: str) -> str:
+    return f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>'
 
-    sheet = (
-        f'<worksheet xmlns="{MAIN}"><sheetData><row r="1">'
-        '<c r="A1" t="inlineStr"><is><r><t>Ab</t></r><r><t xml:space="preserve"> c&amp;d</t></r></is></c>'
-        '<c r="B1"><v></v></c>'
-        '<c r="C1" t="str"><f>A1</f><v>x</v></c>'
-        '<c r="D1" s="3"><v>7.50</v></c>'
-        "</row></sheetData></worksheet>"
+
+def test_rich_text_empty_values_formulas_and_comments():
+    body = (
+        '<row r="1"><c r="A1" t="inlineStr"><is><r><t>Ab</t></r><r><t xml:space="preserve"> c&amp;d</t></r></is></c>'
+        '<c r="B1"><v></v></c><c r="C1" t="str"><f>A1</f><v>x</v></c><c r="D1" s="3"><v>7.50</v></c></row>'
+        '<!-- <row r="2"><c r="A2"><v>1</v></c></row> -->'
     )
-    buf = io.BytesIO()
-    with zipfile.ZipFile(io.BytesIO(xlsx([[]]))) as src, zipfile.ZipFile(buf, "w") as dst:
-        for item in src.namelist():
-            dst.writestr(item, sheet.encode() if item.startswith("xl/worksheets/") else src.read(item))
-    rows = read_first_sheet(buf.getvalue())
+    rows = read_first_sheet(with_sheet(sheet_of(body).encode()))
     assert rows == [(["Ab c&d", None, "x", "7.5"], ["text", None, "text", "number"])]
+
+
+def test_text_that_looks_like_an_escape_survives_a_round_trip():
+    rows = [(["_x0041_", "a_xD83D__xDE00_", "line\r\nend", "_x005F_", "\x07"], ["text"] * 5)]
+    assert read_first_sheet(workbook_bytes(rows)) == rows
+
+
+def test_one_status_per_workbook_whatever_is_wrong_with_the_others(spark):
+    # Made-up workbooks, four of them deliberately damaged.
+    good = with_sheet(sheet_of('<row r="1">' + text_cell("A1", "é") + "</row>").encode())
+    utf16 = with_sheet(('<?xml version="1.0" encoding="UTF-16"?>' + sheet_of('<row r="1">' + text_cell("A1", "é") + "</row>")).encode("utf-16"))
+    cut = with_sheet(sheet_of('<row r="1">' + text_cell("A1", "a") + "</row><row").encode())
+    half_pair = with_sheet(sheet_of('<row r="1">' + text_cell("A1", "_xD83D_") + "</row>").encode())
+    packed = with_sheet(sheet_of("".join(f'<row r="{i}">{text_cell(f"A{i}", str(i * i))}</row>' for i in range(1, 400))).encode())
+    at = packed.index(b"xl/worksheets/sheet1.xml") + 200
+    damaged = packed[:at] + bytes(b ^ 0xFF for b in packed[at : at + 40]) + packed[at + 40 :]
+    books = [good, utf16, cut, half_pair, damaged, b"", b"Code;Nom"]
+    files = spark.createDataFrame([(i, 1, bytearray(c)) for i, c in enumerate(books)], "file_id bigint, exam_id bigint, content binary")
+    rows = decode_workbooks(files, 2).collect()
+    statuses = {r.file_id: r.status for r in rows if r.row_idx is None}
+    assert statuses == {0: "ok", 1: "ok", 2: "unreadable", 3: "unreadable", 4: "unreadable", 5: "no_content", 6: "unreadable"}
+    assert {r.file_id: r.cells for r in rows if r.row_idx is not None} == {0: ["é"], 1: ["é"]}
