@@ -34,9 +34,10 @@ WORD_CLASSES, MEMBERS, FORMS = 16, 64, 48
 CLASSES = WORD_CLASSES + FORMS
 LISTED = WORD_CLASSES * MEMBERS
 SYMBOLS = LISTED + FORMS
-ROWS = 1 << 15
+ROW_BITS = 14
+ROWS = 1 << ROW_BITS
 REMEMBERED = 500_000
-STEPS = 15
+STEPS = 12
 _FORM_BITS = np.uint64(63)
 _END = np.uint64(63)  # the token that ends a text; no word has this form
 _WORD_CELLS = SYMBOLS * CLASSES * CLASSES
@@ -116,7 +117,7 @@ def contexts(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 def feature_rows(template: int, value: np.ndarray) -> np.ndarray:
     """Row of the weight table for a feature value."""
     h = (value.astype(np.uint64) + np.uint64(template << 24)) * np.uint64(0x9E3779B97F4A7C15)
-    return (h >> np.uint64(64 - 15)).astype(np.int64)
+    return (h >> np.uint64(64 - ROW_BITS)).astype(np.int64)
 
 
 def _features(symbol: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -182,8 +183,11 @@ def _count_contexts(documents: DataFrame, vocabulary) -> DataFrame:
 
 def _feature_sums(counted: DataFrame, weights: np.ndarray | None) -> np.ndarray:
     """Per weight, how often its feature and outcome met: as seen, or as ``weights`` expect."""
+    # Half precision is enough for a step, and each executor keeps a copy of every step's weights for a while.
+    shared = counted.sparkSession.sparkContext.broadcast(None if weights is None else weights.astype(np.float16))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = None if shared.value is None else shared.value.astype(np.float32)
         sums = np.zeros((ROWS, CLASSES), dtype=np.float64)
         for batch in batches:
             for symbol, classes, words in zip(*(c.to_pylist() for c in batch.columns)):
@@ -200,6 +204,7 @@ def _feature_sums(counted: DataFrame, weights: np.ndarray | None) -> np.ndarray:
     total = np.zeros((ROWS, CLASSES))
     for row, sums in counted.mapInArrow(add_up, "row long, sums binary").toPandas().itertuples(index=False):
         total[row] += np.frombuffer(sums, dtype=np.float32)
+    shared.destroy()
     return total
 
 
@@ -249,7 +254,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     counted = land(counted.groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     vocabulary = Vocabulary.of(counted)
     known = context.broadcast(vocabulary)
-    tables = context.broadcast(probability_tables(train(land(_count_contexts(training, known), "word-contexts"))))
+    weights = context.broadcast(train(land(_count_contexts(training, known), "word-contexts")))
     base_total = float(np.log10(vocabulary.total + 0.5 * (vocabulary.distinct + 1)))
 
     fields = [documents.schema["id"], T.StructField("held_out", T.BooleanType())]
@@ -258,7 +263,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     schema = T.StructType([*fields, T.StructField("others", T.ArrayType(T.LongType()))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, (classes, words) = known.value, tables.value
+        vocabulary, (classes, words) = known.value, probability_tables(weights.value)
         for batch in batches:
             for first, end, data, offsets in chunks(batch.column(1)):
                 tokens, bounds = text_tokens(data, offsets)
