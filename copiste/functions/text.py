@@ -89,7 +89,8 @@ def decimal_text(c: Column | str) -> Column:
     c = _col(c)
     fixed = c.try_cast("decimal(38,18)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(fixed, r"0+\z", ""), r"\.\z", "")
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
+    # Without the case for zero, sessions that are not in ANSI mode would write it as 0E-18.
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(c == 0, F.lit("0")).otherwise(
         F.coalesce(trimmed, c.cast("string"))
     )
 

@@ -121,6 +121,14 @@ class ExamBatch:
         )
         return land_decoded(files)
 
+    @cached_property
+    def replaced_grid(self) -> DataFrame:
+        """Grid rows of the roster workbooks that a later upload replaced."""
+        replaced = self.roster_uploads.filter(~F.col("is_current")).select("file_id")
+        content = self.roster_files.select("file_id", "exam_id", "content")
+        files = join_per_file(content, replaced, "file_id", "left_semi", row_bytes=16)
+        return land_decoded(files).filter(F.col("row_idx").isNotNull()).select("exam_id", "file_id", "row_idx", "cells", "kinds")
+
     @cached_property
     def grid(self) -> DataFrame:
         return self.decoded.filter(F.col("row_idx").isNotNull()).select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from copiste.plans.batch import ExamBatch
+from copiste.session import work_dir
 from copiste.streaming.jobs import (
     AnomalyAlerts,
     AttendanceCounts,
@@ -20,7 +21,6 @@ from copiste.streaming.jobs import (
     arrivals,
     table_stream,
 )
-from copiste.streaming.store import work_dir
 
 
 def arrival_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

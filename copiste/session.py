@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import sys
+import tempfile
 import uuid
 from collections.abc import Iterator
 
@@ -66,6 +67,38 @@ def staging_root(spark: SparkSession) -> str | None:
     return current.rstrip("/") if current else None
 
 
+def output_folder(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, by the session's default file system as for Spark's own writers.
+
+    On a cluster, a path that would end up on the workers' own disks is an error, unless it
+    says ``file://`` itself, as for a folder that all machines mount.
+    """
+    if "://" in path:
+        return path.rstrip("/")
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    full = files.makeQualified(location).toString()
+    if full.startswith("file:"):
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{path} is on each worker's own disk; name a shared folder with its scheme")
+        full = "file://" + full.removeprefix("file:")
+    return full.rstrip("/")
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's tables and files, under the session's checkpoint folder.
+
+    A local session without one (tests, a single machine) gets a temporary folder; a
+    cluster session must configure one.
+    """
+    path = staging_path(spark, name)
+    if path is not None:
+        return path
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"copiste-{name}-")
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder to run this job on a cluster")
+
+
 def staging_path(spark: SparkSession, name: str) -> str | None:
     root = staging_root(spark)
     if root is None:

@@ -325,16 +325,22 @@ def _cell_xml(ref: str, text: str | None, kind: str | None) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_xml_text(text)}</t></is></c>'
 
 
+def row_xml(index: int, texts: list | None, kinds: list | None) -> str:
+    """A sheet row (0-based ``index``) with its cells; empty when it has none."""
+    cells = "".join(
+        _cell_xml(f"{column_letters(c)}{index + 1}", text, kinds[c] if kinds is not None else "text")
+        for c, text in enumerate(texts or [])
+    )
+    return f'<row r="{index + 1}">{cells}</row>' if cells else ""
+
+
 def workbook_bytes(rows: Iterable[tuple[list, list]], sheet_name: str = "Feuille1") -> bytes:
     """A one-sheet XLSX workbook holding ``rows`` of (cell texts, cell kinds) from row 1."""
-    parts = []
-    for r, (texts, kinds) in enumerate(rows):
-        cells = "".join(
-            _cell_xml(f"{column_letters(c)}{r + 1}", text, kinds[c] if kinds is not None else "text")
-            for c, text in enumerate(texts or [])
-        )
-        if cells:
-            parts.append(f'<row r="{r + 1}">{cells}</row>')
+    return package([row_xml(r, texts, kinds) for r, (texts, kinds) in enumerate(rows)], sheet_name)
+
+
+def package(parts: list[str], sheet_name: str) -> bytes:
+    """The workbook around the XML of its rows."""
     sheet = (
         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
         f'<worksheet xmlns="{MAIN_NS}"><sheetData>{"".join(parts)}</sheetData></worksheet>'
