@@ -113,12 +113,31 @@ def _may_link(percent: int) -> Column:
     )
 
 
-def _linked(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of ids whose whole texts are as similar as ``percent``."""
-    ids = land(pairs.select(F.col("a").alias("id")).unionAll(pairs.select(F.col("b").alias("id"))).distinct(), "pair-ids")
+def _few_of(table: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
+    """The rows of ``table`` that some pair (a, b) names; they are not shuffled if the pairs are few."""
+    ids = land(pairs.select(F.col("a").alias(column)).unionAll(pairs.select(F.col("b").alias(column))).distinct(), "pair-ids")
     if ids.count() * 16 <= BROADCAST_BUDGET_BYTES:
         ids = F.broadcast(ids)
-    texts = documents.select("id", "text").join(ids, "id", "left_semi")
+    return table.join(ids, column, "left_semi")
+
+
+def _plausible(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of groups whose prefixes share enough shingles for a link.
+
+    All that two sets share is in both prefixes or beyond the prefix that ends first.
+    """
+    prefixes = _few_of(groups.select("group_id", "size", "prefix"), "group_id", pairs)
+    of_a = prefixes.select(F.col("group_id").alias("a"), F.col("size").alias("size_a"), F.col("prefix").alias("prefix_a"))
+    of_b = prefixes.select(F.col("group_id").alias("b"), F.col("size").alias("size_b"), F.col("prefix").alias("prefix_b"))
+    beyond = F.greatest(F.col("size_a") - F.size("prefix_a"), F.col("size_b") - F.size("prefix_b"))
+    most = F.size(F.array_intersect("prefix_a", "prefix_b")) + beyond
+    enough = most * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    return land(pairs.join(of_a, "a").join(of_b, "b").filter(enough).select("a", "b"), "plausible-pairs")
+
+
+def _linked(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of ids whose whole texts are as similar as ``percent``."""
+    texts = _few_of(documents.select("id", "text"), "id", pairs)
     of_a = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     of_b = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     id_type = documents.schema["id"].dataType
@@ -177,12 +196,13 @@ def similar_documents(
     to_hub = postings.alias("l").join(hubs.alias("r"), F.col("l.shingle") == F.col("r.shingle"))
     to_hub = to_hub.filter(_may_link(percent) & (F.col("l.group_id") != F.col("r.group_id")))
     to_hub = to_hub.select(F.least("l.group_id", "r.group_id").alias("a"), F.greatest("l.group_id", "r.group_id").alias("b"))
+    to_hub = _plausible(groups, land(to_hub.distinct(), "hub-pairs"), percent)
     to_first = classes.filter("id <> group_id").select(F.col("group_id").alias("a"), F.col("id").alias("b"))
-    pairs = land(to_hub.unionAll(to_first).distinct(), "hub-pairs")
+    pairs = land(to_hub.unionAll(to_first).distinct(), "first-pairs")
     links = land(_linked(documents, pairs, width, percent), "hub-links")
     classes = land(_with_component(classes, links), "set-components")
 
-    pairs = land(_pairs_left(postings, classes, percent), "pairs-left")
+    pairs = land(_pairs_left(postings, groups, classes, percent), "pairs-left")
     if not pairs.isEmpty():
         more = land(_linked(documents, pairs, width, percent), "links-left")
         classes = land(_with_component(classes.drop("component"), links.unionAll(more)), "set-components")
@@ -200,7 +220,7 @@ def _with_component(classes: DataFrame, links: DataFrame) -> DataFrame:
     return classes.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _pairs_left(postings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _pairs_left(postings: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes in different components whose groups' prefixes and sizes allow a link."""
     whole = classes.groupBy("group_id").agg(F.min("component").alias("component"), F.max("component").alias("last"))
     whole = whole.select("group_id", F.when(F.col("component") == F.col("last"), F.col("component")).alias("component"))
@@ -217,7 +237,8 @@ def _pairs_left(postings: DataFrame, classes: DataFrame, percent: int) -> DataFr
     apart = open_postings.filter("component IS NULL OR hub_component IS NULL OR component <> hub_component")
     same = F.coalesce(F.col("l.component") == F.col("r.component"), F.lit(False))
     met = apart.alias("l").join(open_postings.alias("r"), (F.col("l.shingle") == F.col("r.shingle")) & ~same & _may_link(percent))
-    met = met.select(F.least("l.group_id", "r.group_id").alias("g"), F.greatest("l.group_id", "r.group_id").alias("h")).distinct()
+    met = met.select(F.least("l.group_id", "r.group_id").alias("a"), F.greatest("l.group_id", "r.group_id").alias("b")).distinct()
+    met = _plausible(groups, land(met, "open-pairs"), percent).toDF("g", "h")
     left = classes.select(F.col("group_id").alias("g"), F.col("id").alias("a"), F.col("component").alias("component_a"))
     right = classes.select(F.col("group_id").alias("h"), F.col("id").alias("b"), F.col("component").alias("component_b"))
     pairs = met.join(left, "g").join(right, "h").filter("component_a <> component_b")
