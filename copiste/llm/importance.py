@@ -1,8 +1,9 @@
 """Quality filter by importance resampling.
 
 Two generative models of hashed byte n-grams are counted: one over documents labelled good
-(the target), one over the whole corpus (the raw text). A document's weight is the log ratio
-of its probability under both, per n-gram. Documents are then drawn without replacement in
+(the target), one over the whole corpus (the raw text). A word that repeats the one before it
+counts as an n-gram of its own kind. A document's weight is the log ratio of its probability
+under both models, per n-gram. Documents are then drawn without replacement in
 proportion to their weights, by Gumbel top-k: a Gumbel-distributed number is added to each
 log weight, and the k largest sums stay.
 """
@@ -17,18 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from copiste.llm.words import chunks
+from copiste.llm.words import chunks, find_words
 from copiste.session import land
 
 N_BYTES = 4
 BUCKET_BITS = 16
 N_BUCKETS = 1 << BUCKET_BITS
+REPEATED, NOTHING = N_BUCKETS, N_BUCKETS + 1  # further buckets
 MAX_LABELLED = 50_000
 SHARPNESS = 400.0
+GOOD_COST = 20  # bad documents kept that are as harmful as one good document lost
 
 
 def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Bucket of the n-gram that ends at each byte; ``N_BUCKETS`` where a text has none yet."""
+    """Bucket of the n-gram that ends at each byte; ``NOTHING`` where a text has none yet."""
     grams = np.zeros(len(data), dtype=np.uint32)
     for k in range(N_BYTES):
         grams[N_BYTES - 1 :] = (grams[N_BYTES - 1 :] << np.uint32(8)) | data[k : len(data) - N_BYTES + 1 + k]
@@ -36,7 +39,11 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     buckets = (grams >> np.uint32(32 - BUCKET_BITS)).astype(np.int64)
     for k in range(N_BYTES - 1):
         early = offsets[:-1] + k
-        buckets[early[early < offsets[1:]]] = N_BUCKETS
+        buckets[early[early < offsets[1:]]] = NOTHING
+    words = find_words(data, offsets)
+    again = np.flatnonzero(words.hashes[1:] == words.hashes[:-1]) + 1
+    again = again[~np.isin(again, words.bounds)]
+    buckets[words.ends[again] - 1] = REPEATED
     return buckets
 
 
@@ -44,20 +51,20 @@ def _count_models(documents: DataFrame, id_col: str, text_col: str, good: DataFr
     """Counts of every bucket over the target (row 0) and over all documents (row 1)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, N_BUCKETS + 1), dtype=np.int64)
+        counts = np.zeros((2, N_BUCKETS + 2), dtype=np.int64)
         for batch in batches:
             target = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
             for first, end, data, offsets in chunks(batch.column(0)):
                 buckets = ngram_buckets(data, offsets)
-                counts[1] += np.bincount(buckets, minlength=N_BUCKETS + 1)
-                counts[0] += np.bincount(buckets[np.repeat(target[first:end], np.diff(offsets))], minlength=N_BUCKETS + 1)
-        full = np.flatnonzero(counts[1, :N_BUCKETS])
+                counts[1] += np.bincount(buckets, minlength=N_BUCKETS + 2)
+                counts[0] += np.bincount(buckets[np.repeat(target[first:end], np.diff(offsets))], minlength=N_BUCKETS + 2)
+        full = np.flatnonzero(counts[1, :NOTHING])
         yield pa.RecordBatch.from_arrays([pa.array(full), *(pa.array(c[full]) for c in counts)], ["bucket", "target", "raw"])
 
-    marked = documents.join(F.broadcast(good), id_col, "left").select(text_col, "good")
+    marked = documents.select(id_col, text_col).join(F.broadcast(good), id_col, "left").select(text_col, "good")
     counted = marked.mapInArrow(count, "bucket long, target long, raw long")
     total = counted.groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).toPandas()
-    counts = np.zeros((2, N_BUCKETS))
+    counts = np.zeros((2, NOTHING))
     counts[:, total["bucket"]] = total[["target", "raw"]].to_numpy().T
     return counts
 
@@ -78,11 +85,16 @@ def _weights(documents: DataFrame, ratios: np.ndarray, id_col: str, text_col: st
     return documents.select(id_col, text_col).mapInArrow(weigh, schema)
 
 
-def _cut(labelled: DataFrame, keep_good: float) -> float:
-    """Log weight that the share ``keep_good`` of the good labelled documents reaches."""
+def _cut(labelled: DataFrame) -> float:
+    """Log weight that parts the good labelled documents from the bad ones at the least cost."""
     rows = labelled.toPandas()
-    good = rows.loc[rows["good"], "log_weight"].to_numpy()
-    return float(np.quantile(good, 1 - keep_good)) if len(good) else float("-inf")
+    is_good = rows["good"].to_numpy(bool)
+    good, bad = np.sort(rows["log_weight"][is_good]), np.sort(rows["log_weight"][~is_good])
+    if not len(good):
+        return float("-inf")
+    cuts = np.concatenate([good, bad])
+    cost = GOOD_COST * np.searchsorted(good, cuts) + len(bad) - np.searchsorted(bad, cuts)
+    return float(cuts[cost == cost.min()].min())
 
 
 def kth_largest(values: DataFrame, column: str, k: int, few: int = 10_000) -> float:
@@ -116,7 +128,6 @@ def _gumbel(seed: int, id_col: str) -> Column:
 def resample(
     documents: DataFrame,
     labels: DataFrame,
-    keep_good: float = 0.998,
     seed: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -125,21 +136,23 @@ def resample(
     """The documents that stay: id, log_weight and sampling_key.
 
     ``labels`` has the id and a boolean ``good``. Of it, at most ``max_labelled`` rows are used,
-    chosen by a hash of the id; everything else covers all documents. k is the number of
-    documents that weigh as much as the lightest of the share ``keep_good`` of good ones.
-    ``SHARPNESS`` n-grams count for each document, whatever its length, so that long documents
-    have no advantage. Without good labels every document stays. Null and empty texts weigh 0.
-    Ids must be unique and not null; labels that are null or name no document are ignored.
+    chosen by a hash of the id; everything else covers all documents. One half of them trains
+    the target model. The other half sets the weight that parts good documents from bad ones,
+    and k is the number of all documents that reach it. ``SHARPNESS`` n-grams count for each
+    document, whatever its length, so that long documents have no advantage. Without good
+    labels every document stays. Null and empty texts weigh 0. Ids must be unique and not
+    null; labels that are null or name no document are ignored.
     """
     labels = labels.select(id_col, "good").filter(F.col("good").isNotNull()).dropDuplicates([id_col])
     sample = land(labels.orderBy(F.xxhash64(id_col), id_col).limit(max_labelled), "labelled")
-    target, raw = _count_models(documents, id_col, text_col, sample)
-    ratios = np.log((target + 0.5) / (target.sum() + 0.5 * N_BUCKETS)) - np.log((raw + 0.5) / (raw.sum() + 0.5 * N_BUCKETS))
+    trains = F.pmod(F.xxhash64(F.lit("half"), id_col), F.lit(2)) == 0
+    target, raw = _count_models(documents, id_col, text_col, sample.filter(trains))
+    ratios = np.log((target + 0.5) / (target.sum() + 0.5 * NOTHING)) - np.log((raw + 0.5) / (raw.sum() + 0.5 * NOTHING))
     if not target.sum():
         ratios[:] = 0
     weighed = _weights(documents, np.append(ratios, 0.0), id_col, text_col)
     weighed = land(weighed.withColumn("sampling_key", F.col("log_weight") * SHARPNESS + _gumbel(seed, id_col)), "weights")
-    cut = _cut(weighed.join(F.broadcast(sample), id_col).select("log_weight", "good"), keep_good)
+    cut = _cut(weighed.join(F.broadcast(sample.filter(~trains)), id_col).select("log_weight", "good"))
     k = weighed.filter(F.col("log_weight") >= cut).count()
     if k == 0:
         return weighed.limit(0)
