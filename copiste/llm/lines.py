@@ -101,7 +101,8 @@ def drop_frequent_lines(
     Lines are compared by ``line_key`` (64-bit hashes; a line in a million million is lost to
     a collision at most). Lines of white space only always stay. The text keeps its other
     lines, joined by line feeds, and is null only if it was null. Adds n_lines (before) and
-    n_dropped. Ids must be unique and not null; other columns are kept as they are.
+    n_dropped, in place of columns of these names. Ids must be unique and not null; other
+    columns are kept as they are.
     """
     spark = documents.sparkSession
     lines = land(
@@ -117,13 +118,15 @@ def drop_frequent_lines(
         .groupBy("id")
         .agg(F.collect_list("at").alias("dropped_at"))
     )
+    documents = documents.drop("n_lines", "n_dropped")
+    dropped_at = dropped["dropped_at"]
     all_lines, n_lines = split_lines(text_col), F.size(split_lines(text_col))
-    kept_at = F.array_except(F.sequence(F.lit(0), n_lines - 1), F.col("dropped_at"))
+    kept_at = F.array_except(F.sequence(F.lit(0), n_lines - 1), dropped_at)
     kept = F.array_join(F.transform(kept_at, lambda i: F.get(all_lines, i)), "\n")
-    text = F.when(F.col("dropped_at").isNull(), F.col(text_col)).otherwise(kept)
+    text = F.when(dropped_at.isNull(), F.col(text_col)).otherwise(kept)
     joined = documents.join(dropped, documents[id_col] == dropped["id"], "left")
     return joined.select(
         *[text.alias(c) if c == text_col else documents[c] for c in documents.columns],
         n_lines.cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped_at"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(dropped_at.isNull(), 0).otherwise(F.size(dropped_at)).cast("long").alias("n_dropped"),
     )
