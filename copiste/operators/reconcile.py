@@ -195,6 +195,14 @@ def merged_gradebook(roster: DataFrame, papers: DataFrame) -> DataFrame:
     )
 
 
+def merged_sizes(roster: DataFrame, papers: DataFrame) -> DataFrame:
+    """Rows of the merged gradebook per exam (exam_id, total_merged), without building them."""
+    rows = roster.groupBy("exam_id", "code").agg(F.count("*").alias("rows"))
+    copies = papers.groupBy("exam_id", "code").agg(F.count("*").alias("papers"))
+    joined = rows.join(copies, ["exam_id", "code"], "left")
+    return joined.groupBy("exam_id").agg(F.sum(F.col("rows") * F.coalesce("papers", F.lit(1))).alias("total_merged"))
+
+
 def roster_list(roster: DataFrame) -> DataFrame:
     """The Code,Name list of every roster file: complete rows, one row per distinct pair."""
     complete = roster.filter(

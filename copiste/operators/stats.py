@@ -167,12 +167,15 @@ def row_counts(exams: DataFrame, roster: DataFrame, listing: DataFrame, cleaned:
     return out.select("exam_id", *[_zero(c) for c in ("roster_rows", "list_rows", "papers", "clean", "anomalies")])
 
 
-def attendance_summary(exams: DataFrame, roster: DataFrame, merged: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Attendance under the roster basis, the merged basis, and merged without the unidentified term."""
+def attendance_summary(exams: DataFrame, roster: DataFrame, merged_sizes: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Attendance under the roster basis, the merged basis, and merged without the unidentified term.
+
+    ``merged_sizes`` has exam_id and total_merged, the rows of the merged gradebook.
+    """
     out = (
         exams.select("exam_id")
         .join(count_by_exam(roster, "total_roster"), "exam_id", "left")
-        .join(count_by_exam(merged, "total_merged"), "exam_id", "left")
+        .join(merged_sizes, "exam_id", "left")
         .join(paper_counts(cleaned), "exam_id", "left")
         .select(
             "exam_id",

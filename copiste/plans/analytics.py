@@ -22,9 +22,8 @@ def resit_outcomes(spark: SparkSession, folder: str, threshold: float = PASS_MAR
     else 'failed' when some grade exists, else 'no_grade'.
     """
     b = ExamBatch.open(spark, folder)
-    rows = b.transferred.filter(F.col("code").isNotNull()).join(
-        b.exams.select("exam_id", "course_code", "session", "exam_date"), "exam_id"
-    )
+    exams = b.exams.select("exam_id", "course_code", "session", "exam_date")
+    rows = join_per_file(b.transferred.filter(F.col("code").isNotNull()), exams, "exam_id", "inner", row_bytes=128)
 
     def latest(session: str, field: str):
         when = F.when(F.col("session") == session, F.struct("exam_date", "exam_id"))
@@ -80,13 +79,16 @@ def question_score_summary(spark: SparkSession, folder: str) -> DataFrame:
     heads = res.file_headers(b.result_lines, b.current_results).filter(
         F.col("header").isNotNull() & res.missing_names(F.col("header")).isNull()
     )
+    # Only the question columns travel with each file: their names and positions.
+    places = F.transform("header", lambda name, i: F.struct(name.alias("question"), i.alias("pos")))
+    questions = F.filter(places, lambda q: q["question"].rlike(QUESTION_NAME))
     layout = heads.select(
         "file_id",
         "exam_id",
-        "header",
+        questions.alias("questions"),
         (F.array_position("header", F.lit(res.READ_CODE)) - 1).cast("int").alias("p_read_code"),
     )
-    body = res.spread(b.result_lines, "file_id").filter(F.col("line_no") >= 1).select(
+    body = b.result_lines.filter(F.col("line_no") >= 1).select(
         "file_id", res.clean_line(F.col("text"), F.lit(False)).alias("line")
     ).filter(F.col("line") != "")
     joined = join_per_file(body, layout, "file_id", "inner", b.n_result_files).withColumn(
@@ -94,10 +96,9 @@ def question_score_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
     read_code = res.blank_to_null(res.unquote(F.get("fields", F.col("p_read_code"))))
     clean = joined.filter(~quality.is_unidentified(read_code))
-    cells = clean.select(
-        "exam_id", F.posexplode(F.col("header")).alias("pos", "question"), "fields"
-    ).filter(F.col("question").rlike(QUESTION_NAME))
-    value = res.blank_to_null(res.unquote(F.get("fields", F.col("pos"))))
+    answers = F.transform("questions", lambda q: F.struct(q["question"].alias("question"), F.get("fields", q["pos"]).alias("raw")))
+    cells = clean.select("exam_id", F.inline(answers))
+    value = res.blank_to_null(res.unquote(F.col("raw")))
     scored = cells.select("exam_id", "question", value.alias("text"), parse_plain_decimal(value).alias("score"))
     return scored.groupBy("exam_id", "question").agg(
         F.count("score").alias("answered"),

@@ -9,6 +9,7 @@ from copiste.functions import BONUS_STEPS, PASS_MARK
 from copiste.operators import headers as hdr
 from copiste.operators import reconcile, stats
 from copiste.plans.batch import ExamBatch
+from copiste.session import join_per_file
 
 
 def transfer_grades(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +75,8 @@ def student_transcripts(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("code", "exam_id")
         .agg(F.max("grade").alias("grade"), F.count("*").alias("n_roster_rows"))
     )
-    return per_pair.join(b.exams.select("exam_id", "course_code", "session", "exam_date"), "exam_id").select(
+    exams = b.exams.select("exam_id", "course_code", "session", "exam_date")
+    return join_per_file(per_pair, exams, "exam_id", "inner", row_bytes=128).select(
         "code", "exam_id", "course_code", "session", "exam_date", "grade", "n_roster_rows"
     )
 
@@ -93,7 +95,7 @@ def grading_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def attendance_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Attendance per exam under the roster and merged counting conventions."""
     b = ExamBatch.open(spark, folder)
-    return stats.attendance_summary(b.exams, b.roster, b.merged, b.cleaned)
+    return stats.attendance_summary(b.exams, b.roster, reconcile.merged_sizes(b.roster, b.clean), b.cleaned)
 
 
 def exam_statistics_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copiste.functions import parse_comma_decimal
 from copiste.operators import ordering, quality, reconcile
 from copiste.plans.batch import ExamBatch
+from copiste.session import join_per_file
 from copiste.sources import results as res
 
 PAPER_COLUMNS = ["exam_id", "file_id", "line_no", "read_code", "code", "name", "grade"]
@@ -21,8 +23,7 @@ def parse_result_lines(spark: SparkSession, folder: str) -> DataFrame:
 def results_decimal_comma(spark: SparkSession, folder: str) -> DataFrame:
     """Result exports read with ',' accepted as decimal mark in grades."""
     b = ExamBatch.open(spark, folder)
-    papers = res.parse_lines(b.result_lines, b.current_results, decimal_comma=True, n_files=b.n_result_files)
-    return papers.select("exam_id", "file_id", "line_no", "read_code", "code", "grade")
+    return b.papers.select("exam_id", "file_id", "line_no", "read_code", "code", parse_comma_decimal("grade_text").alias("grade"))
 
 
 def result_file_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +102,8 @@ def results_reupload_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
     old_files = b.result_uploads.filter(~F.col("is_current")).select("file_id", "exam_id", "uploaded_at")
     old_papers = res.parse_lines(b.result_lines, old_files, n_files=b.n_result_files)
-    new_papers = b.papers.join(replaced.select(F.col("new_file_id").alias("file_id")).distinct(), "file_id", "left_semi")
+    new_files = replaced.select(F.col("new_file_id").alias("file_id")).distinct()
+    new_papers = join_per_file(b.papers, new_files, "file_id", "left_semi", b.n_result_files, row_bytes=16)
     papers = old_papers.unionByName(new_papers.select(*old_papers.columns))
     clean = quality.split_unidentified(papers, b.sentinel).filter(F.col("reason").isNull())
     # Within one file the paper order is the line order, so a lookup scoped to the file keeps it.

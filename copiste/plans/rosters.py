@@ -14,6 +14,7 @@ from copiste.operators import headers as hdr
 from copiste.operators import ordering, quality, reconcile, stats, uploads
 from copiste.operators.identity import identity_clusters
 from copiste.plans.batch import ExamBatch
+from copiste.session import join_per_file
 
 ROSTER_ROW_COLUMNS = [
     "exam_id",
@@ -165,5 +166,5 @@ def approx_distinct_students(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct student codes per department over all current rosters."""
     b = ExamBatch.open(spark, folder)
     codes = b.roster.select("exam_id", normalize_code("code").alias("code")).filter(F.col("code").isNotNull())
-    with_dept = codes.join(b.exams.select("exam_id", "department"), "exam_id")
+    with_dept = join_per_file(codes, b.exams.select("exam_id", "department"), "exam_id", "inner", row_bytes=128)
     return stats.approx_distinct_codes(with_dept, "department")

@@ -26,6 +26,7 @@ from xml.sax.saxutils import escape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from copiste.session import land, ship_by_value
 
@@ -38,6 +39,9 @@ _M = "{" + MAIN_NS + "}"
 _ROW, _CELL, _VALUE, _INLINE, _TEXT, _PHONETIC = (f"{MAIN_NS} {name}" for name in ("row", "c", "v", "is", "t", "rPh"))
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _OOXML_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
+# Workbook bytes decoded by one task; the texts in them are about ten times as long.
+TASK_BYTES = 256 * 1024
+
 GRID_SCHEMA = (
     "file_id bigint, exam_id bigint, row_idx bigint, cells array<string>, kinds array<string>, "
     "status string, detail string, n_rows bigint"
@@ -289,14 +293,15 @@ def decode_workbooks(files: DataFrame, partitions: int | None = None) -> DataFra
     """Decode the ``content`` of every row of ``files`` (file_id, exam_id, content).
 
     Returns grid rows (``row_idx`` set) and one summary row per workbook (``row_idx`` null,
-    ``status`` 'ok', 'no_content' or 'unreadable'). The input is spread over the cluster
-    first, since a single input split may hold many workbooks and decoding is CPU work.
+    ``status`` 'ok', 'no_content' or 'unreadable'). Decoding is CPU work, so the workbooks are
+    first dealt out to one task per ``TASK_BYTES`` of them.
     """
-    spark = files.sparkSession
     ship_by_value(__name__)
-    n = partitions or max(spark.sparkContext.defaultParallelism * 2, 1)
-    spread = files.select("file_id", "exam_id", "content").repartition(n, "file_id")
-    return spread.mapInArrow(_decode_batches, GRID_SCHEMA)
+    files = files.select("file_id", "exam_id", "content")
+    if partitions is None:
+        size = files.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+        partitions = max(1, -(-size // TASK_BYTES))
+    return files.repartition(partitions, "file_id").mapInArrow(_decode_batches, GRID_SCHEMA)
 
 
 def land_decoded(files: DataFrame, partitions: int | None = None) -> DataFrame:
