@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from copiste.llm.words import chunks, find_words
+from copiste.llm.words import TEXT_BATCHES, chunks, find_words
 from copiste.session import land
 
 N_BYTES = 4
@@ -63,7 +63,8 @@ def _count_models(documents: DataFrame, id_col: str, text_col: str, good: DataFr
 
     marked = documents.select(id_col, text_col).join(F.broadcast(good), id_col, "left").select(text_col, "good")
     counted = marked.mapInArrow(count, "bucket long, target long, raw long")
-    total = counted.groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).toPandas()
+    counted = counted.groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw"))
+    total = land(counted, "ngram-counts", TEXT_BATCHES).toPandas()
     counts = np.zeros((2, NOTHING))
     counts[:, total["bucket"]] = total[["target", "raw"]].to_numpy().T
     return counts
@@ -151,7 +152,7 @@ def resample(
     if not target.sum():
         ratios[:] = 0
     weighed = _weights(documents, np.append(ratios, 0.0), id_col, text_col)
-    weighed = land(weighed.withColumn("sampling_key", F.col("log_weight") * SHARPNESS + _gumbel(seed, id_col)), "weights")
+    weighed = land(weighed.withColumn("sampling_key", F.col("log_weight") * SHARPNESS + _gumbel(seed, id_col)), "weights", TEXT_BATCHES)
     cut = _cut(weighed.join(F.broadcast(sample.filter(~trains)), id_col).select("log_weight", "good"))
     k = weighed.filter(F.col("log_weight") >= cut).count()
     if k == 0:

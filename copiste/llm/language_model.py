@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from copiste.llm.frequent import most_frequent
-from copiste.llm.words import chunks, find_words
+from copiste.llm.words import TEXT_BATCHES, chunks, find_words
 from copiste.session import land
 
 WORD_CLASSES, MEMBERS, FORMS = 16, 64, 48
@@ -251,10 +251,10 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
     counted = training.select("text").mapInArrow(count_words, "key long, n long")
-    counted = land(counted.groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+    counted = land(counted.groupBy("key").agg(F.sum("n").alias("n")), "word-counts", TEXT_BATCHES)
     vocabulary = Vocabulary.of(counted)
     known = context.broadcast(vocabulary)
-    weights = context.broadcast(train(land(_count_contexts(training, known), "word-contexts")))
+    weights = context.broadcast(train(land(_count_contexts(training, known), "word-contexts", TEXT_BATCHES)))
     base_total = float(np.log10(vocabulary.total + 0.5 * (vocabulary.distinct + 1)))
 
     fields = [documents.schema["id"], T.StructField("held_out", T.BooleanType())]
@@ -286,7 +286,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    scored = land(documents.select("id", "text", "held_out").mapInArrow(score, schema), "scores")
+    scored = land(documents.select("id", "text", "held_out").mapInArrow(score, schema), "scores", TEXT_BATCHES)
     # Words too rare to be remembered by every task get their counts by a join.
     rare = scored.select("id", F.explode("others").alias("key")).join(counted, "key", "left").groupBy("id").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"), F.count("n").alias("rare_known")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,11 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
+def _each(n: int) -> Column:
+    """A row for each number below n."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """(id, vector) in double precision, of rows whose vector is neither null nor zero and all finite."""
     vector = F.col(vector_col).cast("array<double>")
@@ -77,13 +82,13 @@ def nearest_neighbours(
     index, n_shards = _index(usable_vectors(vectors, id_col, vector_col), k, shard_nodes)
     asked = land(usable_vectors(queries, id_col, vector_col), "vector-queries")
     n_blocks = max(1, -(-asked.count() // block_queries))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")).withColumn("shard", every(n_shards))
+    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
+    asked = asked.withColumn("block", block).withColumn("shard", _each(n_shards))
     schema = T.StructType([T.StructField(c, T.LongType()) for c in ("query_id", "id")] + [T.StructField("score", T.DoubleType())])
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not block.num_rows or not shard.num_rows:
-            return pa.table([pa.array([], f.type) for f in (pa.field("", pa.int64()),) * 2] + [pa.array([], pa.float64())], names=schema.names)
+            return pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]).empty_table()
         row = {c: shard[c][0].as_py() for c in ("vectors", "edges", "ends", "ids")}
         ends, ids = np.frombuffer(row["ends"], np.int64), np.frombuffer(row["ids"], np.int64)
         points = np.frombuffer(row["vectors"]).reshape(len(ends) - 1, -1)
@@ -94,7 +99,10 @@ def nearest_neighbours(
         found, _ = graph.search(np.column_stack([query, np.zeros(len(query))]).astype(np.float32), beam)
         at, place = np.nonzero(found >= 0)
         node = found[at, place]
-        score = np.concatenate([np.einsum("ij,ij->i", query[at[i : i + 50_000]], points[node[i : i + 50_000]]) for i in range(0, len(at), 50_000)])
+        score = np.empty(len(at))
+        for i in range(0, len(at), 50_000):
+            part = slice(i, i + 50_000)
+            score[part] = np.einsum("ij,ij->i", query[at[part]], points[node[part]])
         copies = np.diff(ends)[node]
         ids = ids[np.repeat(ends[node] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())]
         at, score = np.repeat(at, copies), np.repeat(score, copies)
@@ -105,7 +113,7 @@ def nearest_neighbours(
         best = np.arange(len(at)) - np.searchsorted(at, at) < k
         return pa.table([query_id[at[best]], ids[best], score[best]], names=schema.names)
 
-    found = asked.groupBy("shard", "block").cogroup(index.withColumn("block", every(n_blocks)).groupBy("shard", "block"))
+    found = asked.groupBy("shard", "block").cogroup(index.withColumn("block", _each(n_blocks)).groupBy("shard", "block"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = found.applyInArrow(search, schema).withColumn("rank", rank).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CHUNK_TOKENS = 1 << 25
+CHUNK_TOKENS = 1 << 22
 SEARCH_STEPS = 100_000
 _STEPS_PER_BIN = 2_000
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from copiste.llm.words import BASE, BASE_INVERSE, chunks, find_words, mix, power_table
+from copiste.llm.words import BASE, BASE_INVERSE, TEXT_BATCHES, chunks, find_words, mix, power_table
 from copiste.session import land
 
 MIN_WORDS = 25
@@ -87,7 +87,7 @@ def repeated_passages(
     """
     found = _chunks_of(documents, id_col, text_col, min_words, places=False)
     shared = found.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    shared = land(shared.filter("first_id <> last_id").select("digest", "first_id"), "passages-shared")
+    shared = land(shared.filter("first_id <> last_id").select("digest", "first_id"), "passages-shared", TEXT_BATCHES)
     chunk = _chunks_of(documents, id_col, text_col, min_words, places=True).join(shared, "digest")
     before = Window.partitionBy("id").orderBy("first_byte", "end_byte")
     new = F.coalesce(F.col("first_byte") > F.max("end_byte").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))

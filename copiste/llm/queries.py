@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from copiste.llm.passages import repeated_passages
 from copiste.llm.sharding import write_shards
 from copiste.llm.similarity import similar_documents
 from copiste.llm.tokens import token_pieces
-from copiste.session import staging_path
+from copiste.session import work_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,8 +44,7 @@ def frequent_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in 16 randomly ordered shards of equal row counts."""
-    path = staging_path(spark, "shards") or tempfile.mkdtemp(prefix="copiste-shards-") + "/written"
-    written = write_shards(_documents(spark, folder), path, n_shards=16)
+    written = write_shards(_documents(spark, folder), f"{work_dir(spark, 'shards')}/written", n_shards=16)
     return written.select(
         "doc_id",
         (F.octet_length(_text()) + 1).cast("long").alias("size"),

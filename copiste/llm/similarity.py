@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from copiste.llm.components import connected_components
 from copiste.llm.frequent import most_frequent
-from copiste.llm.words import chunks, find_words, mix, shingles
+from copiste.llm.words import TEXT_BATCHES, chunks, find_words, mix, shingles
 from copiste.session import BROADCAST_BUDGET_BYTES, land
 
 MAX_COMMON = 200_000
@@ -56,7 +56,7 @@ def common_shingles(documents: DataFrame, width: int, most: int = MAX_COMMON) ->
                 yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["key", "n"])
 
     counted = documents.select("text").mapInArrow(count, "key long, n long")
-    rows = most_frequent(land(counted.groupBy("key").agg(F.sum("n").alias("n")), "common-shingles"), most)
+    rows = most_frequent(land(counted.groupBy("key").agg(F.sum("n").alias("n")), "common-shingles", TEXT_BATCHES), most)
     found = rows["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(found)
     return found[order], rows["n"].to_numpy(np.int64)[order]
@@ -178,7 +178,7 @@ def similar_documents(
     other columns are ignored.
     """
     documents = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = land(_signatures(documents, width, percent, most_common).withColumn("prefix_key", F.xxhash64("prefix")), "signatures")
+    signed = land(_signatures(documents, width, percent, most_common).withColumn("prefix_key", F.xxhash64("prefix")), "signatures", TEXT_BATCHES)
     with_words = signed.filter("size > 0")
 
     # A class holds the documents of one set, and is named by its smallest id; a group holds classes.
@@ -199,12 +199,12 @@ def similar_documents(
     to_hub = _plausible(groups, land(to_hub.distinct(), "hub-pairs"), percent)
     to_first = classes.filter("id <> group_id").select(F.col("group_id").alias("a"), F.col("id").alias("b"))
     pairs = land(to_hub.unionAll(to_first).distinct(), "first-pairs")
-    links = land(_linked(documents, pairs, width, percent), "hub-links")
+    links = land(_linked(documents, pairs, width, percent), "hub-links", TEXT_BATCHES)
     classes = land(_with_component(classes, links), "set-components")
 
     pairs = land(_pairs_left(postings, groups, classes, percent), "pairs-left")
     if not pairs.isEmpty():
-        more = land(_linked(documents, pairs, width, percent), "links-left")
+        more = land(_linked(documents, pairs, width, percent), "links-left", TEXT_BATCHES)
         classes = land(_with_component(classes.drop("component"), links.unionAll(more)), "set-components")
 
     found = signed.select("id", "size", "prefix_key", "digest").join(

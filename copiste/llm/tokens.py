@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from copiste.llm.words import chunks, find_words
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 END_ID = 1
 
 # Marks that the tokenizer never joins to a letter or digit before them. Taken off such words,
@@ -40,17 +40,17 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
-        self._clear()
+        self.forget()
 
     @classmethod
     def load(cls, path: str, end_id: int) -> WordEncoder:
-        """The encoder of this Python worker, kept from task to task."""
+        """The encoder of this Python worker. The tokenizer stays from task to task, its words do not."""
         key = f"{path}:{end_id}"
         if key not in cls._loaded:
             cls._loaded[key] = cls(path, end_id)
         return cls._loaded[key]
 
-    def _clear(self) -> None:
+    def forget(self) -> None:
         self.known: dict[int, int] = {}
         self.ids = np.array([self.end_id], dtype=np.uint32)  # entry 0 ends a document
         self.first, self.count = np.zeros(1, np.int64), np.ones(1, np.int64)
@@ -84,7 +84,7 @@ class WordEncoder:
         """Ids of all texts, each closed by the end id, and their bounds by text."""
         words = find_words(data, offsets, _MARKS)
         if len(self.known) > REMEMBERED_WORDS:
-            self._clear()
+            self.forget()
         distinct, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         keys = distinct.tolist()
         new = [i for i, h in enumerate(keys) if h not in self.known]
@@ -152,5 +152,6 @@ def token_pieces(
                     ],
                     names=schema.names,
                 )
+        encoder.forget()
 
     return documents.select(id_col, text_col).mapInArrow(cut, schema)

@@ -17,6 +17,8 @@ import pyarrow as pa
 
 SEGMENT_BYTES = 1 << 18
 CHUNK_BYTES = 1 << 22
+# For jobs whose tasks read whole texts in Python: less text at once in a worker's memory.
+TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
