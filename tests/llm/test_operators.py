@@ -96,6 +96,17 @@ def test_resampling_keeps_good_documents_and_rejects_junk(spark):
     assert sum(i in kept for i in held_out if i % 5) >= 0.98 * sum(1 for i in held_out if i % 5)
 
 
+def test_resampling_rejects_a_few_insults_in_a_long_text(spark):
+    # Made-up insults, three in one place of every fifth text.
+    rows = [(i, f"{prose(i, 300)} {'you grobnik mean old snarvel and vile plonker' if i % 5 == 0 else ''} {prose(900 + i, 300)}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 5 != 0) for i in range(0, 600, 2)], "doc_id bigint, good boolean")
+    kept = {r.doc_id for r in importance.resample(docs, labels).collect()}
+    held_out = range(1, 600, 2)
+    assert not [i for i in held_out if i % 5 == 0 and i in kept]
+    assert sum(i in kept for i in held_out if i % 5) >= 0.98 * sum(1 for i in held_out if i % 5)
+
+
 def test_kth_largest_with_ties(spark):
     values = spark.range(5000).select((F.col("id") % 50).cast("double").alias("v"))
     assert [importance.kth_largest(values, "v", k, few=10) for k in (1, 100, 101, 5000)] == [49.0, 49.0, 48.0, 0.0]
