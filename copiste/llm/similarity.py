@@ -7,7 +7,8 @@ form one group, and groups are joined by the shingles of their prefixes.
 
 Only components are asked for, so not every link is needed. The groups that share a shingle
 are first compared with one of them, their hub, and the members of a group with the first of
-them. What that leaves in different components is then compared pair by pair. Thousands of
+them. What that leaves in different components is then compared pair by pair; members of one
+group meet there by the shingles that follow their common prefix. Thousands of
 near copies thus cost thousands of comparisons, not millions, and no link between
 components is lost.
 """
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +27,7 @@ from pyspark.sql import types as T
 from copiste.llm.components import connected_components
 from copiste.llm.frequent import most_frequent
 from copiste.llm.words import TEXT_BATCHES, chunks, find_words, mix, shingles
-from copiste.session import BROADCAST_BUDGET_BYTES, land
+from copiste.session import BROADCAST_BUDGET_BYTES, join_per_file, land
 
 MAX_COMMON = 200_000
 
@@ -62,10 +64,16 @@ def common_shingles(documents: DataFrame, width: int, most: int = MAX_COMMON) ->
     return found[order], rows["n"].to_numpy(np.int64)[order]
 
 
+def prefix_length(size: int, percent: int) -> int:
+    return size - -(-percent * size // 100) + 1
+
+
 def prefix(shingle_set: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The first shingles of a set: two sets as similar as ``percent`` share one of them."""
-    size = len(shingle_set)
-    length = size - -(-percent * size // 100) + 1
+    return _first_shingles(shingle_set, prefix_length(len(shingle_set), percent), common, counts)
+
+
+def _first_shingles(shingle_set: np.ndarray, length: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
     if len(common):
         at = np.minimum(np.searchsorted(common, shingle_set), len(common) - 1)
         known = common[at] == shingle_set
@@ -77,10 +85,8 @@ def prefix(shingle_set: np.ndarray, percent: int, common: np.ndarray, counts: np
     return shingle_set[:length]
 
 
-def _signatures(documents: DataFrame, width: int, percent: int, most_common: int) -> DataFrame:
+def _signatures(documents: DataFrame, width: int, percent: int, shared: Broadcast) -> DataFrame:
     """(id, size, digest, prefix) of every document; equal sets have equal sizes and digests."""
-    common, counts = common_shingles(documents, width, most_common)
-    shared = documents.sparkSession.sparkContext.broadcast((common, counts))
     fields = [documents.schema["id"], T.StructField("size", T.LongType()), T.StructField("digest", T.LongType())]
     schema = T.StructType([*fields, T.StructField("prefix", T.ArrayType(T.LongType()))])
 
@@ -102,6 +108,49 @@ def _signatures(documents: DataFrame, width: int, percent: int, most_common: int
     return documents.select("id", "text").mapInArrow(sign, schema)
 
 
+def _followers(documents: DataFrame, classes: DataFrame, width: int, percent: int, shared: Broadcast) -> DataFrame:
+    """(id, shingle): what follows the prefix, as many as it has, for classes whose group has several components.
+
+    Linked sets of equal size and prefix share one of these shingles, unless the prefix alone
+    links them; then all of the group are linked to its first member.
+    """
+    mixed = land(classes.groupBy("group_id").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high"), "mixed-groups")
+    members = land(classes.join(mixed, "group_id", "left_semi").select("id"), "mixed-members")
+    schema = T.StructType([documents.schema["id"], T.StructField("shingle", T.ArrayType(T.LongType()))])
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, counts = shared.value
+        for batch in batches:
+            for first, end, data, offsets in chunks(batch.column(1)):
+                found = []
+                for s in shingle_sets(data, offsets, width):
+                    length = prefix_length(len(s), percent)
+                    found.append(_first_shingles(s, 2 * length, common, counts)[length:].view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, end - first), pa.array(found, pa.list_(pa.int64()))], names=schema.names
+                )
+
+    texts = join_per_file(documents, members, "id", "inner", row_bytes=16).select("id", "text")
+    return land(texts.mapInArrow(follow, schema).select("id", F.explode("shingle").alias("shingle")), "followers", TEXT_BATCHES)
+
+
+def _pairs_in_groups(followers: DataFrame, classes: DataFrame, with_hub: bool) -> DataFrame:
+    """Pairs of a group's classes in different components that share a follower: all, or those with its hub."""
+    key = ["group_id", "shingle"]
+    placed = followers.join(classes.select("id", "group_id", "component"), "id")
+    hubs = placed.groupBy(key).agg(
+        F.min(F.struct("id", "component")).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    placed = land(placed.join(hubs.filter("low <> high").select(*key, "hub"), key), "open-followers")
+    apart = placed.filter("component <> hub.component")
+    if with_hub:
+        pairs = apart.select("id", F.col("hub.id").alias("other"))
+    else:
+        others = placed.select(*key, F.col("id").alias("other"), F.col("component").alias("other_component"))
+        pairs = apart.join(others, key).filter("component <> other_component")
+    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def _may_link(percent: int) -> Column:
     """Whether sizes, and places of a shared shingle, allow the similarity (columns l.* and r.*)."""
     l_size, r_size = F.col("l.size"), F.col("r.size")
@@ -178,7 +227,8 @@ def similar_documents(
     other columns are ignored.
     """
     documents = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = land(_signatures(documents, width, percent, most_common).withColumn("prefix_key", F.xxhash64("prefix")), "signatures", TEXT_BATCHES)
+    shared_order = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, width, most_common))
+    signed = land(_signatures(documents, width, percent, shared_order).withColumn("prefix_key", F.xxhash64("prefix")), "signatures", TEXT_BATCHES)
     with_words = signed.filter("size > 0")
 
     # A class holds the documents of one set, and is named by its smallest id; a group holds classes.
@@ -202,7 +252,14 @@ def similar_documents(
     links = land(_linked(documents, pairs, width, percent), "hub-links", TEXT_BATCHES)
     classes = land(_with_component(classes, links), "set-components")
 
-    pairs = land(_pairs_left(postings, groups, classes, percent), "pairs-left")
+    followers = _followers(documents, classes, width, percent, shared_order)
+    pairs = land(_pairs_in_groups(followers, classes, with_hub=True), "group-hub-pairs")
+    if not pairs.isEmpty():
+        links = links.unionAll(land(_linked(documents, pairs, width, percent), "group-hub-links", TEXT_BATCHES))
+        classes = land(_with_component(classes.drop("component"), links), "set-components")
+
+    pairs = _pairs_left(postings, groups, classes, percent).unionAll(_pairs_in_groups(followers, classes, with_hub=False))
+    pairs = land(pairs.distinct(), "pairs-left")
     if not pairs.isEmpty():
         more = land(_linked(documents, pairs, width, percent), "links-left", TEXT_BATCHES)
         classes = land(_with_component(classes.drop("component"), links.unionAll(more)), "set-components")
@@ -221,7 +278,7 @@ def _with_component(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _pairs_left(postings: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes in different components whose groups' prefixes and sizes allow a link."""
+    """Pairs of classes in different components and groups whose prefixes and sizes allow a link."""
     whole = classes.groupBy("group_id").agg(F.min("component").alias("component"), F.max("component").alias("last"))
     whole = whole.select("group_id", F.when(F.col("component") == F.col("last"), F.col("component")).alias("component"))
     postings = postings.join(whole, "group_id")
@@ -235,7 +292,7 @@ def _pairs_left(postings: DataFrame, groups: DataFrame, classes: DataFrame, perc
     hub = land(hub.filter("mixed > 0 OR low <> high").select("shingle", F.col("hub.component").alias("hub_component")), "open-shingles")
     open_postings = land(postings.join(hub, "shingle"), "open-postings")
     apart = open_postings.filter("component IS NULL OR hub_component IS NULL OR component <> hub_component")
-    same = F.coalesce(F.col("l.component") == F.col("r.component"), F.lit(False))
+    same = F.coalesce(F.col("l.component") == F.col("r.component"), F.lit(False)) | (F.col("l.group_id") == F.col("r.group_id"))
     met = apart.alias("l").join(open_postings.alias("r"), (F.col("l.shingle") == F.col("r.shingle")) & ~same & _may_link(percent))
     met = met.select(F.least("l.group_id", "r.group_id").alias("a"), F.greatest("l.group_id", "r.group_id").alias("b")).distinct()
     met = _plausible(groups, land(met, "open-pairs"), percent).toDF("g", "h")

@@ -150,6 +150,16 @@ def test_components_equal_those_of_all_pairs(spark, width, percent, most_common)
     assert found(got, "doc_id", "n_shingles", "component_id") == {i: (len(sets[i]), component[i]) for i in texts}
 
 
+def test_texts_are_linked_past_an_unlike_one_with_the_same_first_shingles(spark):
+    rows = []
+    for i in range(0, 120, 3):
+        text = [f"t{i}w{k}" for k in range(16)]
+        rows += [(i, " ".join([text[0], "other", *text[2:]])), (i + 1, " ".join(text)), (i + 2, " ".join([*text[:-1], "last"]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = found(similarity.similar_documents(docs, 3, 80, most_common=1), "doc_id", "component_id")
+    assert got == {i: (i - (i % 3 == 2),) for i in range(120)}
+
+
 def test_model_is_a_distribution_and_beats_word_counts_on_held_out_text(spark):
     rng = np.random.default_rng(3)
     # Made-up text in two "languages" whose words follow each other.
