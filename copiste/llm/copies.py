@@ -62,6 +62,12 @@ def exact_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def drop_exact_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those whose text an earlier id has; all columns stay."""
+    """One row for each text, that of the smallest id; all columns stay."""
     copies = exact_copies(documents, id_col, text_col).filter(~F.col("kept")).select(id_col)
-    return documents.join(land(copies, "copies-dropped"), id_col, "left_anti").select(documents.columns)
+    left = documents.join(land(copies, "copies-dropped"), id_col, "left_anti").select(documents.columns)
+    repeated = land(documents.groupBy(id_col).count().filter("count > 1").select(id_col), "repeated-ids")
+    if repeated.isEmpty():
+        return left
+    whole = F.sha2(one_space(text_col), 256)
+    single = left.join(repeated, id_col, "left_semi").withColumn("_whole", whole).dropDuplicates([id_col, "_whole"])
+    return left.join(repeated, id_col, "left_anti").unionAll(single.select(documents.columns))

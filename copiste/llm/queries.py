@@ -33,6 +33,7 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of equal texts, with a digest of every text."""
     documents = _documents(spark, folder)
     digests = documents.select("doc_id", F.sha2(one_space("text"), 256).alias("text_sha256"))
+    digests = digests.groupBy("doc_id").agg(F.max("text_sha256").alias("text_sha256"))  # rows may repeat
     return exact_copies(documents).join(digests, "doc_id").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder), works on all documents that the stage before it kept,
 and returns a DataFrame, which is written as Parquet before the next stage reads it. All but
-the last return the columns of the documents. ``folder`` holds the labels.
+the last return the columns of the documents. ``folder`` holds the labels. Rows that repeat an id
+and its text count as one document. Rows without an id cannot be judged and pass every stage.
 """
 
 from __future__ import annotations
@@ -25,30 +26,39 @@ MAX_REPETITIONS = 1.5
 SEQUENCE_TOKENS = 4096
 
 
+def _with_id(docs: DataFrame) -> DataFrame:
+    return docs.filter(F.col("doc_id").isNotNull())
+
+
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents of the ids, once for each time that an id is listed."""
-    return join_per_file(docs, land(ids.select("doc_id"), "stage-ids"), "doc_id", "inner", row_bytes=16).select(docs.columns)
+    """The rows of the listed ids, and those without an id."""
+    ids = land(ids.select("doc_id").distinct(), "stage-ids")
+    return join_per_file(_with_id(docs), ids, "doc_id", "left_semi", row_bytes=16).unionAll(docs.filter(F.col("doc_id").isNull()))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the importance weights reject."""
-    return _only(docs, resample(docs, quality_labels(spark, folder)))
+    return _only(docs, resample(_with_id(docs), quality_labels(spark, folder)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of equal texts, keep the one with the smallest id."""
-    return drop_exact_copies(docs)
+    return drop_exact_copies(_with_id(docs)).unionAll(docs.filter(F.col("doc_id").isNull()))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of texts linked by four fifths of their five-word shingles, keep the one with the smallest id."""
-    groups = similar_documents(docs, width=5, percent=80)
+    groups = similar_documents(_with_id(docs), width=5, percent=80)
     return _only(docs, groups.filter(F.col("doc_id") == F.col("component_id")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Read every document once, and those of small sources up to ``MAX_REPETITIONS`` times."""
-    return _only(docs, mix_sources(docs, max_repetitions=MAX_REPETITIONS))
+    uses = mix_sources(_with_id(docs), max_repetitions=MAX_REPETITIONS)
+    uses = land(uses.groupBy("doc_id").agg(F.countDistinct("epoch").cast("int").alias("uses")), "stage-uses")
+    repeated = join_per_file(_with_id(docs), uses, "doc_id", "inner", row_bytes=16)
+    repeated = repeated.withColumn("uses", F.explode(F.sequence(F.lit(1), "uses")))
+    return repeated.select(docs.columns).unionAll(docs.filter(F.col("doc_id").isNull()))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
