@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copiste.llm.copies import exact_copies, one_space
+from copiste.llm.decontamination import contamination
 from copiste.llm.importance import resample
 from copiste.llm.language_model import score_texts
 from copiste.llm.lines import drop_frequent_lines
@@ -100,3 +101,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are read in which epoch when small sources are repeated up to twice."""
     return mix_sources(_documents(spark, folder), max_repetitions=2.0)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words lie in ten consecutive words of a benchmark item, and a digest of the items."""
+    report = contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), width=10)
+    names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
