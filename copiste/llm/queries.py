@@ -12,6 +12,7 @@ from copiste.llm.decontamination import contamination
 from copiste.llm.importance import resample
 from copiste.llm.language_model import score_texts
 from copiste.llm.lines import drop_frequent_lines
+from copiste.llm.manifest import manifest, row_digest
 from copiste.llm.mixing import mix_sources
 from copiste.llm.neighbours import nearest_neighbours
 from copiste.llm.packing import pack_pieces
@@ -115,3 +116,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def tamper_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still leads to the root after half of them lost their line feeds."""
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    changed = F.when(tampered, row_digest(*columns, F.translate("text", "\n", "")))
+    proofs = manifest(_documents(spark, folder), "doc_id", "source", row_digest(*columns, "text"), changed)
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.col("proof").alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"),
+        (F.col("version_root") == F.col("root")).alias("verified"),
+    )
