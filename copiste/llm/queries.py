@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copiste.llm.alignment import Tokenizers, align_tokens, usual_links
 from copiste.llm.copies import exact_copies, one_space
 from copiste.llm.decontamination import contamination
 from copiste.llm.importance import resample
@@ -20,7 +21,8 @@ from copiste.llm.passages import repeated_passages
 from copiste.llm.sharding import write_shards
 from copiste.llm.similarity import similar_documents
 from copiste.llm.tokens import token_pieces
-from copiste.session import work_dir
+from copiste.llm.words import TEXT_BATCHES
+from copiste.session import land, work_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,3 +135,13 @@ def tamper_proofs(spark: SparkSession, folder: str) -> DataFrame:
         F.col("version_root").alias("folded_root"),
         (F.col("version_root") == F.col("root")).alias("verified"),
     )
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how usual their meetings are in all."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align_tokens(_documents(spark, folder), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = land(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens", TEXT_BATCHES)
+    usual = usual_links(aligned, n_pieces=len(Tokenizers.load(*files).b_size))
+    return usual.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
