@@ -7,6 +7,8 @@ the same stage as the parse.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +70,20 @@ def strict_cleaning(papers: DataFrame, sentinel: str = UNREADABLE) -> DataFrame:
     )
 
 
+# The rules staff may choose from: what each sets aside, from the most lenient to the strictest.
+CLEANING_RULES = {
+    "unidentified": split_unidentified,
+    "mismatch": split_code_mismatch,
+    "strict": strict_cleaning,
+}
+
+
+def papers_by_rule(papers: DataFrame, rules: list[str] | None = None) -> DataFrame:
+    """The papers once per cleaning rule, with ``rule`` and the rule's ``reason`` (null when clean)."""
+    chosen = rules or list(CLEANING_RULES)
+    return reduce(DataFrame.unionByName, [CLEANING_RULES[r](papers).withColumn("rule", F.lit(r)) for r in chosen])
+
+
 def anomalies_by_reason(papers: DataFrame, sentinel: str = UNREADABLE) -> DataFrame:
     """Unidentified and mismatched papers, one row per paper and reason."""
     return split_code_mismatch(papers, sentinel).filter(F.col("reason").isNotNull())

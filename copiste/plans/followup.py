@@ -13,13 +13,6 @@ from copiste.operators import quality, reconcile
 from copiste.plans import reports
 from copiste.plans.batch import ExamBatch
 
-RULES = {
-    "unidentified": quality.split_unidentified,
-    "mismatch": quality.split_code_mismatch,
-    "strict": quality.strict_cleaning,
-}
-
-
 def _missing(cells: list[tuple[str, str]]) -> Column:
     """Names of the null columns among (column, header name), in that order."""
     return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(name)) for c, name in cells]))
@@ -72,32 +65,6 @@ def exam_grade_history(spark: SparkSession, folder: str, pass_mark: float = 10.0
     )
 
 
-def papers_by_rule(papers: DataFrame, rules: list[str] | None = None) -> DataFrame:
-    """The papers once per cleaning rule, with ``rule`` and the rule's ``reason`` (null when clean)."""
-    return reduce(
-        DataFrame.unionByName, [RULES[r](papers).withColumn("rule", F.lit(r)) for r in rules or list(RULES)]
-    )
-
-
-def grade_transfer_by_cleaning_rule(spark: SparkSession, folder: str, rules: list[str] | None = None) -> DataFrame:
-    """The grade transfer once per cleaning rule, so that staff can compare and choose a rule."""
-    b = ExamBatch.open(spark, folder)
-    clean = papers_by_rule(b.papers, rules).filter(F.col("reason").isNull())
-    lookup = reconcile.lookup_groups(clean.withColumn("scope", F.struct("exam_id", "rule")), scope="scope").select(
-        "scope.exam_id",
-        "scope.rule",
-        F.col("code_key").alias("code"),
-        "grade",
-        F.col("source_file_id").alias("paper_file_id"),
-        F.col("source_line_no").alias("paper_line_no"),
-    )
-    rows = b.template_rows.select("exam_id", "file_id", "row_idx", normalize_code("raw_code").alias("code"))
-    rows = rows.withColumn("rule", F.explode(F.array(*[F.lit(r) for r in rules or list(RULES)])))
-    return reconcile.left_join_on_key(rows, lookup, ["exam_id", "rule", "code"]).select(
-        "rule", "exam_id", "file_id", "row_idx", "code", "grade", "paper_file_id", "paper_line_no"
-    )
-
-
 def _one_character_off(code: Column) -> Column:
     """The code once per position, with that position left open; two codes share one if they differ there at most."""
     n = F.length(code)

@@ -344,44 +344,57 @@ def workbook_bytes(rows: Iterable[tuple[list, list]], sheet_name: str = "Feuille
     return package([row_xml(r, texts, kinds) for r, (texts, kinds) in enumerate(rows)], sheet_name)
 
 
-def package(parts: list[str], sheet_name: str) -> bytes:
+def package(parts: Iterable[str], sheet_name: str) -> bytes:
     """The workbook around the XML of its rows."""
-    sheet = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-        f'<worksheet xmlns="{MAIN_NS}"><sheetData>{"".join(parts)}</sheetData></worksheet>'
-    )
-    content_types = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-        '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-        '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-        '<Default Extension="xml" ContentType="application/xml"/>'
-        '<Override PartName="/xl/workbook.xml" '
-        'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-        '<Override PartName="/xl/worksheets/sheet1.xml" '
-        'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-        "</Types>"
-    )
-    root_rels = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-        f'<Relationships xmlns="{PKG_REL_NS}"><Relationship Id="rId1" '
-        f'Type="{OFFICE_DOCUMENT}" Target="xl/workbook.xml"/></Relationships>'
-    )
-    workbook = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-        f'<workbook xmlns="{MAIN_NS}" xmlns:r="{DOC_REL_NS}"><sheets>'
-        f'<sheet name="{escape(sheet_name, {chr(34): "&quot;"})}" sheetId="1" r:id="rId1"/>'
-        "</sheets></workbook>"
-    )
-    workbook_rels = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-        f'<Relationships xmlns="{PKG_REL_NS}"><Relationship Id="rId1" '
-        f'Type="{DOC_REL_NS}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>'
-    )
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        zf.writestr("[Content_Types].xml", content_types)
-        zf.writestr("_rels/.rels", root_rels)
-        zf.writestr("xl/workbook.xml", workbook)
-        zf.writestr("xl/_rels/workbook.xml.rels", workbook_rels)
-        zf.writestr("xl/worksheets/sheet1.xml", sheet)
-    return buf.getvalue()
+    workbook = WorkbookBuilder(sheet_name)
+    for part in parts:
+        workbook.add(part)
+    return workbook.finish()
+
+
+_DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+_CONTENT_TYPES = (
+    '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+    '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+    '<Default Extension="xml" ContentType="application/xml"/>'
+    '<Override PartName="/xl/workbook.xml" '
+    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+    '<Override PartName="/xl/worksheets/sheet1.xml" '
+    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+    "</Types>"
+)
+
+
+def _relationship(kind: str, target: str) -> str:
+    return f'<Relationships xmlns="{PKG_REL_NS}"><Relationship Id="rId1" Type="{kind}" Target="{target}"/></Relationships>'
+
+
+class WorkbookBuilder:
+    """A one-sheet XLSX workbook that compresses its rows as they come, so only compressed bytes are held."""
+
+    def __init__(self, sheet_name: str):
+        name = escape(sheet_name, {'"': "&quot;"})
+        workbook = (
+            f'<workbook xmlns="{MAIN_NS}" xmlns:r="{DOC_REL_NS}"><sheets>'
+            f'<sheet name="{name}" sheetId="1" r:id="rId1"/></sheets></workbook>'
+        )
+        self.buffer = io.BytesIO()
+        self.archive = zipfile.ZipFile(self.buffer, "w", zipfile.ZIP_DEFLATED)
+        for part, xml in {
+            "[Content_Types].xml": _CONTENT_TYPES,
+            "_rels/.rels": _relationship(OFFICE_DOCUMENT, "xl/workbook.xml"),
+            "xl/workbook.xml": workbook,
+            "xl/_rels/workbook.xml.rels": _relationship(f"{DOC_REL_NS}/worksheet", "worksheets/sheet1.xml"),
+        }.items():
+            self.archive.writestr(part, _DECLARATION + xml)
+        self.sheet = self.archive.open("xl/worksheets/sheet1.xml", "w")
+        self.add(f'{_DECLARATION}<worksheet xmlns="{MAIN_NS}"><sheetData>')
+
+    def add(self, xml: str) -> None:
+        self.sheet.write(xml.encode())
+
+    def finish(self) -> bytes:
+        self.add("</sheetData></worksheet>")
+        self.sheet.close()
+        self.archive.close()
+        return self.buffer.getvalue()

@@ -165,3 +165,44 @@ def golden_folder(root: str) -> str:
         [{"file_id": 2, "exam_id": 7}],
         result_lines(2, 7, GOLDEN_RESULTS),
     )
+
+
+FIRST_YEAR = datetime(2024, 1, 10, tzinfo=timezone.utc)
+TITLE = [None, None, None, None, "2025/2026"]
+
+
+def student(code: int, last: str, first: str | None) -> list:
+    return [code, "C", last, first, "2004-01-02", "G1", 1, None]
+
+
+def school_folder(root: str) -> str:
+    """Two made-up exams at one time. The roster of exam 1 was uploaded twice; that of exam 2 has three columns."""
+    old = [TEMPLATE, student(101, "Ba", "Ali"), student(102, "Do", "Cé")]
+    new = [TITLE, TEMPLATE, student(102, "Do", "Cé"), student(103, "Gh", "Ef"), student(104, "Ij", None)]
+    other = [["Code", "Nom", "Prénom"], [103, "Gh", "Ef"]]
+    results = {
+        20: ["A:Code;Code;Nom;Note;Q01", "102;102;Do Cé;8;1,5", '102;103;"Do ""x""";15', "109;103; gh ef;11;2;9", "NONE;;?;;"],
+        21: ["A:Code;Code;Nom;Note", "103;103;Gh Ef;9", "102;102;X;10"],
+    }
+    folder = write_tables(
+        os.path.join(root, "school"),
+        [{"exam_id": 1}, {"exam_id": 2, "course_code": "PHY1"}],
+        [
+            {"file_id": 10, "exam_id": 1, "file_name": "l.xlsx", "content": xlsx([old]), "uploaded_at": T0 - timedelta(days=9)},
+            {"file_id": 11, "exam_id": 1, "file_name": "l.xlsx", "content": xlsx([new])},
+            {"file_id": 12, "exam_id": 2, "content": xlsx([other])},
+        ],
+        [{"file_id": 20, "exam_id": 1}, {"file_id": 21, "exam_id": 2}],
+        [{"file_id": f, "exam_id": f - 19, "line_no": i, "text": t} for f, lines in results.items() for i, t in enumerate(lines)],
+    )
+    dates = [FIRST_YEAR, FIRST_YEAR, FIRST_YEAR, FIRST_YEAR + timedelta(days=150)]
+    past = {
+        "record_id": pa.array([1, 2, 3, 4], pa.int64()),
+        "student_code": [" 102\t", "102", None, "102"],
+        "course_code": ["MTH101"] * 4,
+        "session": ["regular", "regular", "regular", "resit"],
+        "exam_date": pa.array(dates, pa.timestamp("us", tz="UTC")),
+        "grade": pa.array([5.0, 7.0, 3.0, None]),
+    }
+    pq.write_table(pa.table(past), f"{folder}/past_grades.parquet")
+    return folder

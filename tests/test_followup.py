@@ -2,55 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
-from builders import T0, TEMPLATE, write_tables, xlsx
+from builders import TITLE, school_folder
 from copiste.plans import exports, followup
 
-FIRST_YEAR = datetime(2024, 1, 10, tzinfo=timezone.utc)
-TITLE = [None, None, None, None, "2025/2026"]
-
-
-def student(code: int, last: str, first: str | None) -> list:
-    return [code, "C", last, first, "2004-01-02", "G1", 1, None]
-
 
 @pytest.fixture(scope="module")
 def school(tmp_path_factory) -> str:
-    """Exam 1 has a roster that was uploaded twice; the roster of exam 2 has three columns."""
-    old = [TEMPLATE, student(101, "Ba", "Ali"), student(102, "Do", "Cé")]
-    new = [TITLE, TEMPLATE, student(102, "Do", "Cé"), student(103, "Gh", "Ef"), student(104, "Ij", None)]
-    other = [["Code", "Nom", "Prénom"], [103, "Gh", "Ef"]]
-    results = {
-        20: ["A:Code;Code;Nom;Note;Q01", "102;102;Do Cé;8;1,5", '102;103;"Do ""x""";15', "109;103; gh ef;11;2;9", "NONE;;?;;"],
-        21: ["A:Code;Code;Nom;Note", "103;103;Gh Ef;9", "102;102;X;10"],
-    }
-    folder = write_tables(
-        str(tmp_path_factory.mktemp("school")),
-        [{"exam_id": 1}, {"exam_id": 2, "course_code": "PHY1"}],
-        [
-            {"file_id": 10, "exam_id": 1, "file_name": "l.xlsx", "content": xlsx([old]), "uploaded_at": T0 - timedelta(days=9)},
-            {"file_id": 11, "exam_id": 1, "file_name": "l.xlsx", "content": xlsx([new])},
-            {"file_id": 12, "exam_id": 2, "content": xlsx([other])},
-        ],
-        [{"file_id": 20, "exam_id": 1}, {"file_id": 21, "exam_id": 2}],
-        [{"file_id": f, "exam_id": f - 19, "line_no": i, "text": t} for f, lines in results.items() for i, t in enumerate(lines)],
-    )
-    dates = [FIRST_YEAR, FIRST_YEAR, FIRST_YEAR, FIRST_YEAR + timedelta(days=150)]
-    past = {
-        "record_id": pa.array([1, 2, 3, 4], pa.int64()),
-        "student_code": [" 102\t", "102", None, "102"],
-        "course_code": ["MTH101"] * 4,
-        "session": ["regular", "regular", "regular", "resit"],
-        "exam_date": pa.array(dates, pa.timestamp("us", tz="UTC")),
-        "grade": pa.array([5.0, 7.0, 3.0, None]),
-    }
-    pq.write_table(pa.table(past), f"{folder}/past_grades.parquet")
-    return folder
+    return school_folder(str(tmp_path_factory.mktemp("school")))
 
 
 def rows(df, *columns: str) -> list[tuple]:
@@ -67,14 +27,6 @@ def test_history_joins_the_archive_to_this_year(spark, school):
     assert got == [("102", 1, 7.0, 1, None, 2), ("102", 2, 15.0, 1, 1, None)]
 
 
-def test_the_cleaning_rule_changes_the_transferred_grade(spark, school):
-    columns = ["rule", "code", "grade", "paper_file_id", "paper_line_no"]
-    got = [r for r in rows(followup.grade_transfer_by_cleaning_rule(spark, school), *columns) if r[1] == "102"]
-    assert got == [("mismatch", "102", 8.0, 20, 1), ("strict", "102", 15.0, 20, 2), ("unidentified", "102", 15.0, 20, 2)]
-    only = followup.grade_transfer_by_cleaning_rule(spark, school, ["mismatch"])
-    assert rows(only, "code", "grade") == [("102", 8.0), ("103", None), ("104", None)]
-
-
 def test_students_that_a_lost_paper_may_belong_to(spark, school):
     columns = ["file_id", "line_no", "student_code", "same_code", "one_character", "same_name", "has_paper"]
     assert rows(followup.lost_paper_candidates(spark, school), *columns) == [
@@ -110,13 +62,12 @@ def test_merged_sheets_keep_titles_and_all_columns(spark, school):
 
 
 def test_comma_export_keeps_every_column(spark, school, tmp_path):
-    got = {r.line_no: r.text for r in exports.clean_results_comma_export(spark, school).filter("file_id = 20").collect()}
+    lines = exports.clean_results_comma_export(spark, school, str(tmp_path)).filter("file_id = 20")
+    got = {r.line_no: r.text for r in lines.collect()}
     assert got == {
         0: "A:Code,Code,Nom,Note,Q01",
         1: '102,102,Do Cé,8,"1,5"',
         2: '102,103,"Do ""x""",15,',
         3: "109,103, gh ef,11,2",
     }
-    exports.write_comma_export(spark, school, str(tmp_path / "out"))
-    part = next((tmp_path / "out" / "exam_id=1" / "file_id=20").glob("part-*"))
-    assert part.read_text(encoding="utf-8").splitlines() == [got[i] for i in range(4)]
+    assert (tmp_path / "exam_id=1" / "20.csv").read_text(encoding="utf-8").splitlines() == [got[i] for i in range(4)]
