@@ -314,6 +314,18 @@ def land_decoded(files: DataFrame, partitions: int | None = None) -> DataFrame:
     )
 
 
+def land_decoded_in_place(files: DataFrame) -> DataFrame:
+    """The same for workbooks read from a folder, a few to a task: they are decoded there, without a shuffle."""
+    ship_by_value(__name__)
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+        "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
+        "spark.sql.files.openCostInBytes": str(TASK_BYTES // 16),
+    }
+    decoded = files.select("file_id", "exam_id", "content").mapInArrow(_decode_batches, GRID_SCHEMA)
+    return land(decoded, "roster_grid", settings)
+
+
 def _xml_text(text: str) -> str:
     text = re.sub(r"_(?=x[0-9A-Fa-f]{4}_)", "_x005F_", text)  # text that looks like an escape
     text = re.sub(r"[\x00-\x08\x0b-\x1f]", lambda m: f"_x{ord(m.group(0)):04X}_", text)

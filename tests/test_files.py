@@ -4,8 +4,9 @@ from __future__ import annotations
 
 
 from builders import GOLDEN_RESULTS, GOLDEN_ROSTER, xlsx
+from copiste.session import conf_override
 from copiste.sources import results
-from copiste.sources.files import read_export_files, read_workbook_files
+from copiste.sources.files import read_export_files, read_workbook_files, read_workbook_grids
 from copiste.sources.xlsx import land_decoded
 from copiste.sources import writers
 
@@ -37,6 +38,19 @@ def test_workbook_files_decode(spark, tmp_path):
     status = {r.status for r in decoded.filter("row_idx is null").collect()}
     assert status == {"ok", "unreadable"}
     assert decoded.filter("row_idx is not null").count() == len(GOLDEN_ROSTER)
+    in_place = read_workbook_grids(spark, str(folder))
+    assert sorted(map(str, in_place.drop("detail").collect())) == sorted(map(str, decoded.drop("detail").collect()))
+
+
+def test_a_large_export_is_read_in_splits_with_exact_line_numbers(spark, tmp_path):
+    text = [f"line {i}" * (i % 9) for i in range(5000)]
+    (tmp_path / "MTH101_7_lot1.csv").write_text("\n".join(text), encoding="utf-8")
+    (tmp_path / "MTH101_8_lot1.csv").write_bytes(b"")
+    with conf_override(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}):
+        files, lines = read_export_files(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        assert {r.line_no: r.text for r in lines.collect()} == dict(enumerate(text))
+    assert sorted(r.exam_id for r in files.collect()) == [7, 8]
 
 
 def test_anomalies_in_one_sheet_per_exam(spark, sf0001):
