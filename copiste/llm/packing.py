@@ -81,30 +81,33 @@ class _Stock:
 def _fillings(stock: _Stock, room: int, steps: list[int]) -> list[tuple[int, tuple[int, ...]]]:
     """(waste, lengths) of undominated fillings of ``room``, the least waste first."""
     found: list[tuple[int, tuple[int, ...]]] = []
-
-    def extend(room: int, most: int, chosen: tuple[int, ...]) -> bool:
-        """True once nothing is left to waste: such a filling is tried before any other."""
-        if room <= most and room and stock.left[room]:
+    chosen: list[int] = []
+    most = room
+    while True:
+        if 0 < room <= most and stock.left[room]:
             found.append((0, (*chosen, room)))  # one length that fills the room dominates all else
-            return True
+            break
         length = stock.largest(min(room, most))
         if length <= 0:
             if stock.largest(room) <= 0:  # else a longer piece would still fit
-                swap = any(stock.largest(x + room) > x for x in chosen)
+                swap = any(stock.largest(x + room) > x for x in set(chosen))
                 if not swap:  # swapping a piece for a longer one would dominate
-                    found.append((room, chosen))
-            return room == 0
-        while length > 0 and steps[0] > 0:
-            steps[0] -= 1
-            stock.take(length)
-            done = extend(room - length, length, (*chosen, length))
-            stock.give(length)
-            if done:
-                return True
-            length = stock.largest(length - 1)
-        return False
-
-    extend(room, room, ())
+                    found.append((room, tuple(chosen)))
+            if room == 0:  # nothing is left to waste: such a filling is tried before any other
+                break
+        while chosen and (length <= 0 or steps[0] <= 0):  # back to the last piece that can be shorter
+            last = chosen.pop()
+            stock.give(last)
+            room += last
+            length = stock.largest(last - 1)
+        if length <= 0 or steps[0] <= 0:
+            break
+        steps[0] -= 1
+        stock.take(length)
+        chosen.append(length)
+        room, most = room - length, length
+    for length in chosen:
+        stock.give(length)
     found.sort(key=lambda f: f[0])
     return found
 

@@ -50,3 +50,9 @@ def test_many_pieces_waste_almost_nothing():
     lengths = np.random.default_rng(5).lognormal(6.3, 1.0, 20_000).astype(np.int64).clip(1, 4096)
     found = check(lengths[:3000], 4096)
     assert found <= packing.fewest_bins(lengths[:3000], 4096) + 1
+
+
+def test_sequences_of_a_thousand_short_pieces():
+    assert check(np.full(4096, 3), 4096) == 4
+    assert check(np.tile([2, 3], 3000), 4096) == packing.fewest_bins(np.tile([2, 3], 3000), 4096)
+    assert check(np.ones(10_000, np.int64), 4096) == 3
