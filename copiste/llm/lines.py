@@ -22,9 +22,9 @@ _SPACES = " \t\n\x0b\f\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def split_lines(text: str) -> Column:
+def split_lines(text: Column) -> Column:
     """The text split at line feeds; a null or empty text is one empty line."""
-    return F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
 def line_key(line: Column) -> Column:
@@ -60,13 +60,14 @@ class LineRuns:
             self._forget(spark, runs)
 
     def frequent(self, spark) -> DataFrame:
-        """Lines found in at least ``min_documents`` documents. Ends the use of the runs."""
-        names = self._names()
-        found = land(
-            self._merged(spark, names).filter(F.col("n_documents") >= self.min_documents).select("key"), "frequent-lines"
-        )
-        self._forget(spark, names)
-        return found
+        """Lines found in at least ``min_documents`` documents."""
+        merged = self._merged(spark, self._names())
+        return land(merged.filter(F.col("n_documents") >= self.min_documents).select("key"), "frequent-lines")
+
+    def close(self, spark) -> None:
+        """Drop all runs."""
+        for runs in self.levels:
+            self._forget(spark, runs)
 
     def _names(self) -> list[str]:
         return [name for level in self.levels for name in level]
@@ -106,27 +107,35 @@ def drop_frequent_lines(
     """
     spark = documents.sparkSession
     lines = land(
-        documents.select(F.col(id_col).alias("id"), F.transform(split_lines(text_col), line_key).alias("keys")), "line-keys"
+        documents.select(F.col(id_col).alias("id"), F.transform(split_lines(F.col(text_col)), line_key).alias("keys")), "line-keys"
     )
     runs = LineRuns(min_documents, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    for batch in range(BATCHES):
-        part = lines.filter(F.pmod(F.xxhash64("id"), F.lit(BATCHES)) == batch)
-        runs.add(part.select(F.explode(F.array_distinct("keys")).alias("key")).filter("key IS NOT NULL"))
+    try:
+        for batch in range(BATCHES):
+            part = lines.filter(F.pmod(F.xxhash64("id"), F.lit(BATCHES)) == batch)
+            runs.add(part.select(F.explode(F.array_distinct("keys")).alias("key")).filter("key IS NOT NULL"))
+        frequent = runs.frequent(spark)
+    finally:
+        runs.close(spark)
     dropped = (
         lines.select("id", F.posexplode("keys").alias("at", "key"))
-        .join(runs.frequent(spark), "key", "left_semi")
+        .join(frequent, "key", "left_semi")
         .groupBy("id")
-        .agg(F.collect_list("at").alias("dropped_at"))
+        .agg(F.sort_array(F.collect_list("at")).alias("dropped_at"))
     )
     documents = documents.drop("n_lines", "n_dropped")
-    dropped_at = dropped["dropped_at"]
-    all_lines, n_lines = split_lines(text_col), F.size(split_lines(text_col))
-    kept_at = F.array_except(F.sequence(F.lit(0), n_lines - 1), dropped_at)
-    kept = F.array_join(F.transform(kept_at, lambda i: F.get(all_lines, i)), "\n")
-    text = F.when(dropped_at.isNull(), F.col(text_col)).otherwise(kept)
     joined = documents.join(dropped, documents[id_col] == dropped["id"], "left")
-    return joined.select(
-        *[text.alias(c) if c == text_col else documents[c] for c in documents.columns],
+    dropped_at = dropped["dropped_at"]
+    # The lines are a column of their own, so that a text is split once and not for every line.
+    split = joined.select(*[documents[c] for c in documents.columns], dropped_at.alias("_at"), split_lines(documents[text_col]).alias("_lines"))
+    n_lines = F.size("_lines")
+    ends = F.concat(F.array(F.lit(-1)), F.col("_at"), F.array(n_lines))
+    between = F.transform(
+        F.sequence(F.lit(0), F.size("_at")), lambda i: F.slice("_lines", F.get(ends, i) + 2, F.get(ends, i + 1) - F.get(ends, i) - 1)
+    )
+    text = F.when(F.col("_at").isNull(), F.col(text_col)).otherwise(F.array_join(F.flatten(between), "\n"))
+    return split.select(
+        *[text.alias(c) if c == text_col else F.col(c) for c in documents.columns],
         n_lines.cast("long").alias("n_lines"),
-        F.when(dropped_at.isNull(), 0).otherwise(F.size(dropped_at)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size("_at"), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -46,6 +46,15 @@ def test_lines_of_two_documents_are_dropped(spark):
     assert found(got, "doc_id", "text", "n_lines", "n_dropped") == expected
 
 
+def test_documents_of_very_many_lines(spark):
+    # Made-up documents of 100,000 lines, half of which both have.
+    rows = [(i, "\n".join(f"{i if n % 2 else 'both'} {n}" for n in range(100_000))) for i in (1, 2)]
+    got = lines.drop_frequent_lines(spark.createDataFrame(rows, "doc_id int, text string"), min_documents=2).collect()
+    assert {(r.doc_id, r.text) for r in got} == {(i, "\n".join(f"{i} {n}" for n in range(1, 100_000, 2))) for i in (1, 2)}
+    assert [(r.n_lines, r.n_dropped) for r in got] == [(100_000, 50_000)] * 2
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
+
+
 def test_shards_hold_every_row_once_and_are_equally_long(spark, tmp_path):
     docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.lit(3).alias("slot"))
     written = [sharding.write_shards(docs, f"{tmp_path}/{i}", 7, bucket_bytes=5_000).collect() for i in (0, 1)]
