@@ -29,7 +29,9 @@ from copiste.llm.frequent import most_frequent
 from copiste.llm.words import TEXT_BATCHES, chunks, find_words, mix, shingles
 from copiste.session import BROADCAST_BUDGET_BYTES, join_per_file, land
 
-MAX_COMMON = 200_000
+MAX_COMMON = 1_000_000
+# Documents whose first shingles must hold a shingle for it to come later.
+SHARED_FIRST = 4
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
@@ -108,6 +110,26 @@ def _signatures(documents: DataFrame, width: int, percent: int, shared: Broadcas
     return documents.select("id", "text").mapInArrow(sign, schema)
 
 
+def _with_shared_first(
+    documents: DataFrame, width: int, percent: int, known: tuple[np.ndarray, np.ndarray], most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """``known`` common shingles and those that the first shingles of several documents have in common.
+
+    A passage that is spread thinly over the whole table is never twice in one chunk, so it shows
+    only here. Its shingles, too, then come last.
+    """
+    order = documents.sparkSession.sparkContext.broadcast(known)
+    signed = _signatures(documents, width, percent, order).select("digest", F.explode_outer("prefix").alias("key"))
+    counted = signed.groupBy("key").agg(F.count("*").alias("n")).filter(f"key IS NOT NULL AND n >= {SHARED_FIRST}")
+    rows = most_frequent(land(counted, "shared-first", TEXT_BATCHES), most)
+    shingles = np.concatenate([known[0], rows["key"].to_numpy(np.int64).view(np.uint64)])
+    counts = np.concatenate([known[1], rows["n"].to_numpy(np.int64)])
+    shingles, at, inverse = np.unique(shingles, return_index=True, return_inverse=True)
+    largest = np.zeros(len(shingles), np.int64)
+    np.maximum.at(largest, inverse, counts)
+    return shingles, largest
+
+
 def _followers(documents: DataFrame, classes: DataFrame, width: int, percent: int, shared: Broadcast) -> DataFrame:
     """(id, shingle): what follows the prefix, as many as it has, for classes whose group has several components.
 
@@ -227,7 +249,8 @@ def similar_documents(
     other columns are ignored.
     """
     documents = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    shared_order = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, width, most_common))
+    common = _with_shared_first(documents, width, percent, common_shingles(documents, width, most_common), most_common)
+    shared_order = documents.sparkSession.sparkContext.broadcast(common)
     signed = land(_signatures(documents, width, percent, shared_order).withColumn("prefix_key", F.xxhash64("prefix")), "signatures", TEXT_BATCHES)
     with_words = signed.filter("size > 0")
 
