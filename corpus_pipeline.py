@@ -63,9 +63,12 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, placed in training sequences."""
-    # A repeated document is packed once per repetition; its pieces are alike, so their order does not matter.
-    pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return pack_pieces(pieces, SEQUENCE_TOKENS)
+    # Each use of a document is dealt out on its own, so that repetitions share a sequence by chance only.
+    uses = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("use")).alias("use"), "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(uses, tokenizer, SEQUENCE_TOKENS, id_col="use")
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS, key=("use", "piece"))
+    return packed.select("use.doc_id", *[c for c in packed.columns if c != "use"])
 
 
 STAGES = [
