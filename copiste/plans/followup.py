@@ -148,3 +148,32 @@ def simultaneous_papers(spark: SparkSession, folder: str) -> DataFrame:
         "code", F.col("exam_id_a").alias("exam_a"), F.col("exam_id_b").alias("exam_b"), "exam_date",
         "grade_a", "grade_b", "listed_a", "listed_b",
     )
+
+
+def result_file_best_exam(spark: SparkSession, folder: str) -> DataFrame:
+    """For each result file, the exam whose roster lists most of its students, to find uploads under a wrong exam.
+
+    Ties go to the file's own exam, then to the smallest exam id. A file whose students are on no
+    roster has no best exam.
+    """
+    b = ExamBatch.open(spark, folder)
+    students = b.clean.select("file_id", "exam_id", normalize_code("read_code").alias("code"))
+    students = students.filter(F.col("code") != quality.UNREADABLE).distinct()
+    lists = b.roster.select(F.col("exam_id").alias("listing"), normalize_code("code").alias("code")).filter(F.col("code").isNotNull()).distinct()
+    found = students.join(lists, "code").groupBy("file_id", "exam_id", "listing").agg(F.count("*").alias("n"))
+    own = F.col("listing") == F.col("exam_id")
+    best = found.groupBy("file_id").agg(
+        F.max_by(F.struct("listing", "n"), F.struct("n", own.alias("own"), -F.col("listing"))).alias("best"),
+        F.max(F.when(own, F.col("n"))).alias("n_listed_own"),
+    )
+    sizes = lists.groupBy(F.col("listing").alias("exam_id")).agg(F.count("*").alias("own_list"))
+    files = students.groupBy("file_id", "exam_id").agg(F.count("*").alias("n_students"))
+    return files.join(sizes, "exam_id", "left").join(best, "file_id", "left").select(
+        "file_id",
+        "exam_id",
+        "n_students",
+        F.coalesce("own_list", F.lit(0)).cast("bigint").alias("own_list"),
+        F.coalesce("n_listed_own", F.lit(0)).cast("bigint").alias("n_listed_own"),
+        F.col("best.listing").alias("best_exam_id"),
+        F.coalesce("best.n", F.lit(0)).cast("bigint").alias("n_listed_best"),
+    )

@@ -47,6 +47,12 @@ def test_papers_in_two_exams_at_one_time(spark, school):
     assert rows(followup.simultaneous_papers(spark, school), *columns) == [("102", 1, 2, 15.0, 10.0, True, False)]
 
 
+def test_the_exam_that_lists_most_students_of_a_file(spark, school):
+    got = {r.file_id: tuple(r)[1:] for r in followup.result_file_best_exam(spark, school).collect()}
+    # Codes 102 and 109 in file 20, 102 and 103 in file 21: exam 1 lists 102, 103 and 104, exam 2 only 103.
+    assert got == {20: (1, 2, 3, 1, 1, 1), 21: (2, 2, 1, 1, 1, 2)}
+
+
 def test_merged_sheets_keep_titles_and_all_columns(spark, school):
     sheets = exports.merged_sheets_all_columns(spark, school)
     got = {(r.file_id, r.out_idx): (r.cells, r.kinds[-1]) for r in sheets.collect()}
