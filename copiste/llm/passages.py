@@ -21,15 +21,29 @@ from copiste.session import land
 
 MIN_WORDS = 25
 CUT_BITS = 2  # a cut every four words on average
+WINDOW = 12
 _GEAR_WORDS = 4
+_WINDOWS_AT_ONCE = 1 << 16
 
 
 def cuts(hashes: np.ndarray) -> np.ndarray:
-    """Words after which the text is cut: the gear hash of the last words has zeros on top."""
+    """Words after which the text is cut: the gear hash of the last words has zeros on top.
+
+    Where ``WINDOW`` words in a row have no such place, the text is cut at the smallest hash among
+    them, the last one if several are.
+    """
     gear = np.zeros(len(hashes), dtype=np.uint64)
     for back in range(_GEAR_WORDS):
         gear[back:] += (hashes[: len(hashes) - back] >> np.uint64(32)) << np.uint64(back)
-    return np.flatnonzero(mix(gear) >> np.uint64(64 - CUT_BITS) == 0)
+    spread = mix(gear)
+    cut = spread >> np.uint64(64 - CUT_BITS) == 0
+    before = np.concatenate([[0], np.cumsum(cut)])
+    bare = np.flatnonzero(before[WINDOW:] == before[:-WINDOW])
+    backwards = np.arange(WINDOW - 1, -1, -1)
+    for first in range(0, len(bare), _WINDOWS_AT_ONCE):
+        windows = bare[first : first + _WINDOWS_AT_ONCE]
+        cut[windows + backwards[spread[windows[:, None] + backwards].argmin(axis=1)]] = True
+    return np.flatnonzero(cut)
 
 
 def chunk_digests(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,9 +94,9 @@ def repeated_passages(
 
     The bytes are places in the document's UTF-8 text. ``first_id`` is the smallest id that
     holds a part of the passage; there the passage is ``kept``. Passages of ``min_words`` words
-    or fewer are never reported. Those of twice as many are missed with a probability of
-    about 1 in 70, and longer ones hardly ever; up to a few words at either end of a passage may
-    lie outside its row. Null texts hold nothing. Case and the kind of white space do not
+    or fewer are never reported, and those of ``min_words + 2 * WINDOW + 2`` (51) or more always
+    are: they hold a whole chunk wherever they stand. Up to a dozen words at either end of a
+    passage may lie outside its row. Null texts hold nothing. Case and the kind of white space do not
     count. Ids must be unique and not null.
     """
     found = _chunks_of(documents, id_col, text_col, min_words, places=False)
