@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def most_frequent(counted: DataFrame, most: int) -> pd.DataFrame:
-    """Rows of ``counted`` (key, n) with the largest n, ``most`` at most, sorted by key.
+def frequent_rows(counted: DataFrame, most: int) -> DataFrame:
+    """Rows of ``counted`` (n and other columns) with the largest n, ``most`` at most.
 
     Counts are cut where a quarter power of two begins, so only a histogram of a few
     hundred rows is needed to find the limit, and equal counts are in the list together or
@@ -21,5 +21,9 @@ def most_frequent(counted: DataFrame, most: int) -> pd.DataFrame:
         if total > most:
             break
         least = s
-    kept = counted.filter(size >= least) if least is not None else counted.limit(0)
-    return kept.select("key", "n").toPandas().sort_values("key", ignore_index=True)
+    return counted.filter(size >= least) if least is not None else counted.limit(0)
+
+
+def most_frequent(counted: DataFrame, most: int) -> pd.DataFrame:
+    """The ``frequent_rows`` of a table of (key, n), sorted by key."""
+    return frequent_rows(counted, most).select("key", "n").toPandas().sort_values("key", ignore_index=True)

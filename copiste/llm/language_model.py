@@ -8,7 +8,8 @@ names are hashed to rows of one weight table of fixed size.
 The most frequent words have classes of ``MEMBERS`` words each. All other words fall into
 classes by their form (their last two letters), within which they are as likely as their
 smoothed counts say. The probabilities of all known words and of one unknown word per form
-add up to one.
+add up to one. On top of this come features of pairs of successive words, for every pair that
+the training text repeats (``word_pairs``), so what the model knows grows with the text.
 
 Training covers every token of the training documents: they are counted by context, and
 each gradient step is computed over these counts by Spark tasks and applied to the weights.
@@ -27,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from copiste.llm.frequent import most_frequent
+from copiste.llm.word_pairs import SentFeatures, count_pairs, pair_features, pair_keys
 from copiste.llm.words import TEXT_BATCHES, chunks, find_words
-from copiste.session import land
+from copiste.session import conf_override, land
 
 WORD_CLASSES, MEMBERS, FORMS = 16, 64, 48
 CLASSES = WORD_CLASSES + FORMS
@@ -255,12 +257,22 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     vocabulary = Vocabulary.of(counted)
     known = context.broadcast(vocabulary)
     weights = context.broadcast(train(land(_count_contexts(training, known), "word-contexts", TEXT_BATCHES)))
+
+    def count_successive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (chunk for batch in batches for chunk in chunks(batch.column(0)))
+        return count_pairs((text_tokens(data, offsets) for _, _, data, offsets in texts), _END)
+
+    with conf_override(documents.sparkSession, TEXT_BATCHES):
+        features = pair_features(training.select("text").mapInArrow(count_successive, "key long, n long"), counted)
+    sent = context.broadcast(SentFeatures.of(features))
     base_total = float(np.log10(vocabulary.total + 0.5 * (vocabulary.distinct + 1)))
 
     fields = [documents.schema["id"], T.StructField("held_out", T.BooleanType())]
     fields += [T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known")]
     fields += [T.StructField(c, T.DoubleType()) for c in ("base_score", "score")]
-    schema = T.StructType([*fields, T.StructField("others", T.ArrayType(T.LongType()))])
+    open_feature = T.StructType([T.StructField("key", T.LongType()), T.StructField("p", T.DoubleType())])
+    fields += [T.StructField("others", T.ArrayType(T.LongType())), T.StructField("open", T.ArrayType(open_feature))]
+    schema = T.StructType(fields)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, (classes, words) = known.value, probability_tables(weights.value)
@@ -274,6 +286,13 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
                 by_model = classes[back, skip, class_of(symbol)].astype(np.float64)
                 by_model[listed] += words[back[listed], symbol[listed]]
                 by_model[~listed] += counted[~listed] - vocabulary.form_totals[symbol[~listed] - LISTED]
+                # Features of the pair and of the word before, next to each other for each token.
+                keys = np.column_stack(pair_keys(tokens, bounds, _END)).reshape(-1)
+                p = np.column_stack([10 ** (by_model - counted), np.ones(len(tokens))]).reshape(-1)
+                factors, unsure = sent.value.apply(keys, p)
+                by_model += factors.reshape(-1, 2).sum(axis=1)
+                open_ends = np.concatenate([[0], np.cumsum(unsure)])[2 * bounds].astype(np.int32)
+                open_features = pa.StructArray.from_arrays([pa.array(keys[unsure]), pa.array(p[unsure])], ["key", "p"])
                 others = np.concatenate([[0], np.cumsum(count < 0)])[bounds].astype(np.int32)
                 columns = [
                     batch.column(0).slice(first, end - first),
@@ -283,21 +302,25 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
                     pa.array(np.add.reduceat(counted - base_total, bounds[:-1])),
                     pa.array(np.add.reduceat(by_model, bounds[:-1])),
                     pa.ListArray.from_arrays(pa.array(others), pa.array(tokens[count < 0].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(open_ends), open_features),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     scored = land(documents.select("id", "text", "held_out").mapInArrow(score, schema), "scores", TEXT_BATCHES)
-    # Words too rare to be remembered by every task get their counts by a join.
-    rare = scored.select("id", F.explode("others").alias("key")).join(counted, "key", "left").groupBy("id").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"), F.count("n").alias("rare_known")
-    )
-    more = F.coalesce("rare_score", F.lit(0.0))
-    return scored.join(rare, "id", "left").select(
+    # Words and pairs too rare to be remembered by every task are looked up by joins.
+    smoothed = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
+    rare = scored.select("id", F.explode("others").alias("key")).join(counted, "key", "left")
+    rare = rare.select("id", smoothed.alias("word"), F.col("n").isNotNull().cast("long").alias("known"), F.lit(0.0).alias("pair"))
+    pairs = scored.select("id", F.inline("open")).join(features, "key")
+    pairs = pairs.select("id", F.lit(0.0), F.lit(0).cast("long"), F.log10(1 + F.col("value") / F.col("p")))
+    more = rare.unionAll(pairs).groupBy("id").agg(*[F.sum(c).alias(c) for c in ("word", "known", "pair")])
+    word, known_too, pair = (F.coalesce(c, F.lit(0)) for c in ("word", "known", "pair"))
+    return scored.join(more, "id", "left").select(
         F.col("id").alias(id_col),
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("n_known") + known_too).alias("n_known"),
         F.lit(vocabulary.total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        (F.col("base_score") + word).alias("base_score"),
+        (F.col("score") + word + pair).alias("score"),
     )
