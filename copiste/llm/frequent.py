@@ -26,4 +26,4 @@ def frequent_rows(counted: DataFrame, most: int) -> DataFrame:
 
 def most_frequent(counted: DataFrame, most: int) -> pd.DataFrame:
     """The ``frequent_rows`` of a table of (key, n), sorted by key."""
-    return frequent_rows(counted, most).select("key", "n").toPandas().sort_values("key", ignore_index=True)
+    return frequent_rows(counted, most).select("key", "n").toArrow().to_pandas().sort_values("key", ignore_index=True)

@@ -270,7 +270,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     fields = [documents.schema["id"], T.StructField("held_out", T.BooleanType())]
     fields += [T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known")]
     fields += [T.StructField(c, T.DoubleType()) for c in ("base_score", "score")]
-    open_feature = T.StructType([T.StructField("key", T.LongType()), T.StructField("p", T.DoubleType())])
+    open_feature = T.StructType([T.StructField("key", T.LongType()), T.StructField("p", T.FloatType())])
     fields += [T.StructField("others", T.ArrayType(T.LongType())), T.StructField("open", T.ArrayType(open_feature))]
     schema = T.StructType(fields)
 
@@ -292,7 +292,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
                 factors, unsure = sent.value.apply(keys, p)
                 by_model += factors.reshape(-1, 2).sum(axis=1)
                 open_ends = np.concatenate([[0], np.cumsum(unsure)])[2 * bounds].astype(np.int32)
-                open_features = pa.StructArray.from_arrays([pa.array(keys[unsure]), pa.array(p[unsure])], ["key", "p"])
+                open_features = pa.StructArray.from_arrays([pa.array(keys[unsure]), pa.array(p[unsure].astype(np.float32))], ["key", "p"])
                 others = np.concatenate([[0], np.cumsum(count < 0)])[bounds].astype(np.int32)
                 columns = [
                     batch.column(0).slice(first, end - first),

@@ -26,6 +26,7 @@ from copiste.session import land
 
 SEEN, DISCOUNT = 2, 1.0
 SENT_FEATURES = 1_000_000
+SENT_WORDS = 300_000
 SLOT_BITS = 21  # the bitmap has 2**21 slots of 64 bits
 _HALF = 32
 _ANY = 1  # stands for the second word in the key of a first word's own feature
@@ -52,17 +53,26 @@ def pair_features(pairs: DataFrame, words: DataFrame) -> DataFrame:
     A feature multiplies a probability p by 1 + value / p. For a pair, p is the model's
     probability of the word divided by the word's smoothed count; for a word before, p is 1.
     """
-    before, word = F.shiftrightunsigned("key", _HALF), F.col("key").bitwiseAND((1 << _HALF) - 1)
     repeated = land(pairs.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= SEEN), "word-pairs")
-    repeated = repeated.withColumn("before", before).withColumn("word", word)
-    totals = words.groupBy(before.alias("word")).agg(F.sum("n").alias("total"))
-    taken = repeated.groupBy("before").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-    firsts = taken.join(totals.withColumnRenamed("word", "before"), "before")
-    valued = repeated.join(firsts.withColumnRenamed("total", "times"), "before").join(totals, "word")
-    value = (F.col("n") - DISCOUNT) / (F.col("times") - F.col("taken")) / (F.col("total") + 0.5)
-    own_key = F.shiftleft("before", _HALF).bitwiseOR(F.lit(_ANY))
-    firsts = firsts.select(own_key.alias("key"), F.col("total").alias("n"), (-F.col("taken") / F.col("total")).alias("value"))
-    return land(valued.select("key", "n", value.alias("value")).unionAll(firsts), "pair-features")
+    before, word = F.shiftrightunsigned("key", _HALF), F.col("key").bitwiseAND((1 << _HALF) - 1)
+    totals = words.groupBy(before.alias("half")).agg(F.sum("n").alias("n"))
+    taken = repeated.groupBy(before.alias("half")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+    halves = land(totals.join(taken, "half", "left"), "paired-words")
+
+    def with_counts(pairs: DataFrame, halves: DataFrame, how: str) -> DataFrame:
+        first = halves.select(F.col("half").alias("before"), (F.col("n") - F.col("taken")).alias("left_over"))
+        second = halves.select(F.col("half").alias("word"), (F.col("n") + 0.5).alias("smoothed"))
+        return pairs.join(first, before == F.col("before"), how).join(second, word == F.col("word"), how)
+
+    # Frequent words have most of the pairs; their counts go to the pairs, not the pairs to them.
+    counted = with_counts(repeated, F.broadcast(frequent_rows(halves, SENT_WORDS)), "left")
+    rest = counted.filter("left_over IS NULL OR smoothed IS NULL").select("key", "n")
+    counted = counted.filter("left_over IS NOT NULL AND smoothed IS NOT NULL")
+    counted = counted.unionByName(with_counts(rest, halves, "inner"))
+    value = (F.col("n") - DISCOUNT) / F.col("left_over") / F.col("smoothed")
+    own_key = F.shiftleft("half", _HALF).bitwiseOR(F.lit(_ANY))
+    firsts = halves.filter("taken > 0").select(own_key.alias("key"), "n", (-F.col("taken") / F.col("n")).alias("value"))
+    return land(counted.select("key", "n", value.alias("value")).unionAll(firsts), "pair-features")
 
 
 def _folded(key: Column) -> Column:

@@ -56,6 +56,7 @@ def test_scores_do_not_depend_on_which_features_are_sent(spark, monkeypatch):
     score = lambda: language_model.score_texts(docs, F.col("doc_id") % 5 == 1).toPandas().set_index("doc_id").sort_index()
     listed = score()
     monkeypatch.setattr(word_pairs, "SENT_FEATURES", 0)
+    monkeypatch.setattr(word_pairs, "SENT_WORDS", 100)
     looked_up = score()
     assert np.allclose(listed["score"], looked_up["score"])
     assert listed.drop(columns="score").equals(looked_up.drop(columns="score"))
