@@ -15,9 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from copiste.operators import quality, reconcile
 from copiste.session import join_per_file
-from copiste.streaming.store import FILES_SCHEMA, ResultStore, read_epochs, write_epoch
-
-REFRESH_SCHEMA = "exam_id bigint"
+from copiste.streaming.store import LatestRows, ResultStore
 
 
 def arrivals(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -48,12 +46,17 @@ class IncrementalJob:
     """
 
     file_schema: str
-    output_schema: str
+    output_schema: str | None = None
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = ResultStore(spark, f"{self.root}/store")
+        self.files = LatestRows(spark, f"{self.root}/files", f"{self.root}/file_refreshes", "file_id", self.file_schema)
+        if self.output_schema:
+            self.output = LatestRows(
+                spark, f"{self.root}/output", f"{self.root}/exam_refreshes", "exam_id", self.output_schema
+            )
 
     def per_file(self, papers: DataFrame) -> DataFrame:
         raise NotImplementedError
@@ -61,39 +64,19 @@ class IncrementalJob:
     def per_exam(self, files: DataFrame, exams: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def summaries(self) -> DataFrame:
-        """Summary rows of every file, from the last batch that brought something of it."""
-        refreshed = read_epochs(self.spark, f"{self.root}/file_refreshes", FILES_SCHEMA)
-        last = refreshed.groupBy("file_id").agg(F.max("epoch").alias("epoch"))
-        rows = read_epochs(self.spark, f"{self.root}/files", self.file_schema)
-        return join_per_file(rows, last, ["file_id", "epoch"], "left_semi", row_bytes=32).drop("epoch")
-
-    def upsert(self, exams: DataFrame, rows: DataFrame, epoch: int) -> None:
-        """Replace the output rows of ``exams``: the rows first, then the record that they count.
-
-        Until the record is written readers keep the exams' previous rows. An exam without
-        rows is recorded too, which removes it.
-        """
-        write_epoch(rows, f"{self.root}/output", epoch)
-        write_epoch(exams.select("exam_id").distinct(), f"{self.root}/exam_refreshes", epoch)
-
     def result(self) -> DataFrame:
         """Each exam's rows from the last batch that refreshed it."""
-        refreshed = read_epochs(self.spark, f"{self.root}/exam_refreshes", REFRESH_SCHEMA)
-        last = refreshed.groupBy("exam_id").agg(F.max("epoch").alias("epoch"))
-        rows = read_epochs(self.spark, f"{self.root}/output", self.output_schema)
-        return join_per_file(rows, last, ["exam_id", "epoch"], "left_semi", row_bytes=32).drop("epoch")
+        return self.output.read()
 
     def process(self, arrived: DataFrame, epoch: int) -> None:
         touched, n = self.store.ingest(arrived, epoch)
         if n == 0:
             return
-        write_epoch(self.per_file(self.store.papers(touched, n)), f"{self.root}/files", epoch)
-        write_epoch(touched.select("file_id"), f"{self.root}/file_refreshes", epoch)
+        self.files.write(self.per_file(self.store.papers(touched, n)), touched, epoch)
         exams = touched.select("exam_id").distinct()
         current = join_per_file(self.store.current_uploads(), exams, "exam_id", "left_semi", n, row_bytes=16)
-        files = join_per_file(self.summaries(), current.drop("exam_id"), "file_id", "inner", row_bytes=32)
-        self.upsert(exams, self.per_exam(files, exams), epoch)
+        files = join_per_file(self.files.read(), current.drop("exam_id"), "file_id", "inner", row_bytes=32)
+        self.output.write(self.per_exam(files, exams), exams, epoch)
 
     def start(self, arrived: DataFrame, checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
         writer = arrived.writeStream.foreachBatch(self.process).option(
@@ -143,11 +126,10 @@ class AnomalyAlerts(IncrementalJob):
     def process(self, arrived: DataFrame, epoch: int) -> None:
         touched, n = self.store.ingest(arrived, epoch)
         if n:
-            write_epoch(self.per_file(self.store.papers(touched, n)), f"{self.root}/files", epoch)
-            write_epoch(touched.select("file_id"), f"{self.root}/file_refreshes", epoch)
+            self.files.write(self.per_file(self.store.papers(touched, n)), touched, epoch)
 
     def result(self) -> DataFrame:
-        return self.summaries()
+        return self.files.read()
 
 
 class LookupMaintenance(IncrementalJob):
@@ -194,7 +176,7 @@ class GradeTransfer(LookupMaintenance):
         restart changes nothing.
         """
         nothing = self.spark.createDataFrame([], LookupMaintenance.output_schema)
-        self.upsert(self.template_rows, self._transfer(self.template_rows, nothing), -1)
+        self.output.write(self._transfer(self.template_rows, nothing), self.template_rows, -1)
 
     def start(self, arrived: DataFrame, checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
         self.initialize()

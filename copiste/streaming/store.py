@@ -83,3 +83,50 @@ class ResultStore:
         brought = self._read("line_files", FILES_SCHEMA).join(uploads.select("file_id"), "file_id", "left_semi")
         lines = join_per_file(self._read("lines", LINES_SCHEMA), brought, ["file_id", "epoch"], "inner", row_bytes=16)
         return parse_lines(lines.drop("epoch"), uploads, n_files=n)
+
+
+class LatestRows:
+    """Rows by key, of which those from the last batch that refreshed a key count.
+
+    Every ``compact_every`` batches the rows that count are written together as a snapshot.
+    Readers take the last snapshot and what came after it, so the cost of reading follows
+    the size of the table, not the number of batches. A batch may run again after a failure:
+    a snapshot holds only batches before the one that writes it, and counts once it is complete.
+    """
+
+    def __init__(self, spark: SparkSession, rows: str, refreshes: str, key: str, schema: str, compact_every: int = 20):
+        self.spark, self.rows, self.refreshes, self.key, self.schema = spark, rows, refreshes, key, schema
+        self.compact_every = compact_every
+
+    def write(self, rows: DataFrame, keys: DataFrame, epoch: int) -> None:
+        """Replace the rows of ``keys``: first the rows, then the record that makes them count.
+
+        A key without rows is recorded too, which removes it.
+        """
+        if epoch > 0 and epoch - self._last_snapshot(epoch) > self.compact_every:
+            write_epoch(self.read(before=epoch), f"{self.rows}_snapshots", epoch - 1)
+            write_epoch(self.spark.range(1), f"{self.rows}_snapshots_done", epoch - 1)
+        write_epoch(rows, self.rows, epoch)
+        write_epoch(keys.select(self.key).distinct(), self.refreshes, epoch)
+
+    def _last_snapshot(self, before: int | None) -> int:
+        """The last batch in the last complete snapshot; -2 if there is none, as batches start at -1."""
+        done = read_epochs(self.spark, f"{self.rows}_snapshots_done", "id bigint")
+        last = done.filter(F.col("epoch") < before) if before is not None else done
+        found = last.agg(F.max("epoch")).first()[0]
+        return -2 if found is None else found
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows that count, as of all batches or of those before ``before``."""
+        snapshot = self._last_snapshot(before)
+        new = F.col("epoch") > snapshot
+        if before is not None:
+            new &= F.col("epoch") < before
+        refreshed = read_epochs(self.spark, self.refreshes, f"{self.key} bigint").filter(new)
+        last = refreshed.groupBy(self.key).agg(F.max("epoch").alias("epoch"))
+        rows = read_epochs(self.spark, self.rows, self.schema).filter(new)
+        rows = join_per_file(rows, last, [self.key, "epoch"], "left_semi", row_bytes=32).drop("epoch")
+        if snapshot == -2:
+            return rows
+        old = read_epochs(self.spark, f"{self.rows}_snapshots", self.schema).filter(F.col("epoch") == snapshot)
+        return rows.unionByName(join_per_file(old.drop("epoch"), last, self.key, "left_anti", row_bytes=32))

@@ -14,6 +14,7 @@ from copiste.plans import incremental, reports, results
 from copiste.plans.batch import ExamBatch
 from copiste.sources.results import parse_lines
 from copiste.streaming.jobs import AnomalyAlerts, AttendanceCounts, GradeTransfer, LookupMaintenance
+from copiste.streaming.store import LatestRows
 
 LOOKUP = ["exam_id", "code_key", "grade", "source_file_id", "source_line_no"]
 COUNTS = ["exam_id", "files", "papers", "present", "unidentified"]
@@ -114,3 +115,19 @@ def test_one_alert_per_file(spark, sf0001, tmp_path):
     ).filter("unidentified + mismatch > 0")
     cols = ["file_id", "exam_id", "papers", "unidentified", "mismatch"]
     assert_same_rows(rows_of_spark(job.result(), cols), rows_of_spark(expected, cols))
+
+
+def test_snapshots_hold_what_counts_and_replays_change_nothing(spark, tmp_path):
+    root = str(tmp_path)
+    table = LatestRows(spark, f"{root}/rows", f"{root}/keys", "file_id", "file_id bigint, n bigint", compact_every=2)
+    rows = lambda data: spark.createDataFrame(data, "file_id bigint, n bigint")
+    expected = {}
+    for epoch in range(7):
+        gone = epoch % 3  # the file loses its rows in this batch
+        new = {(epoch + i) % 5: epoch for i in range(2)}
+        keys = rows([(k, 0) for k in (*new, gone)])
+        for _ in range(2):  # each batch runs twice, as after a failure
+            table.write(rows([(k, n) for k, n in new.items() if k != gone]), keys, epoch)
+        expected = {k: n for k, n in (expected | new).items() if k != gone}
+        assert dict(map(tuple, table.read().collect())) == expected
+    assert sorted(p.name for p in (tmp_path / "rows_snapshots").glob("epoch=*")) == ["epoch=0", "epoch=2", "epoch=4"]
