@@ -1,17 +1,19 @@
-"""Follow-up analyses: resit outcomes, upload activity per staff account, and question scores."""
+"""Follow-up analyses: resit outcomes, upload activity per staff account, questions, and fair exam means."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copiste.functions import PASS_MARK, parse_plain_decimal
+from copiste.functions import PASS_MARK, parse_comma_decimal, parse_plain_decimal
 from copiste.operators import quality, uploads
+from copiste.operators.adjusted import adjusted_means
 from copiste.plans.batch import ExamBatch
 from copiste.session import join_per_file
 from copiste.sources import results as res
 
-QUESTION_NAME = r"^Q[0-9]+$"
+QUESTION_NAME = r"^Q[0-9]+\z"
+ROUNDING = 1e-12  # relative
 
 
 def resit_outcomes(spark: SparkSession, folder: str, threshold: float = PASS_MARK) -> DataFrame:
@@ -69,23 +71,20 @@ def staff_upload_activity(spark: SparkSession, folder: str, days: float = 14.0)
     )
 
 
-def question_score_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per exam and question column (Q01, Q02, ...): answered, blank and mean score.
-
-    Over the clean papers (read code not the unreadable sentinel) of current result files.
-    A score is a plain decimal number; any other non-empty text counts as neither.
-    """
-    b = ExamBatch.open(spark, folder)
+def _answers(b: ExamBatch) -> DataFrame:
+    """exam_id, file_id and answers (question, text) of every clean paper of current result files."""
     heads = res.file_headers(b.result_lines, b.current_results).filter(
         F.col("header").isNotNull() & res.missing_names(F.col("header")).isNull()
     )
-    # Only the question columns travel with each file: their names and positions.
-    places = F.transform("header", lambda name, i: F.struct(name.alias("question"), i.alias("pos")))
-    questions = F.filter(places, lambda q: q["question"].rlike(QUESTION_NAME))
+
+    def question(name, i):
+        """The name of a question's column, else null; of equal names the first column counts."""
+        return F.when(name.rlike(QUESTION_NAME) & (F.array_position("header", name) == i + 1), name)
+
     layout = heads.select(
         "file_id",
         "exam_id",
-        questions.alias("questions"),
+        F.transform("header", question).alias("questions"),
         (F.array_position("header", F.lit(res.READ_CODE)) - 1).cast("int").alias("p_read_code"),
     )
     body = b.result_lines.filter(F.col("line_no") >= 1).select(
@@ -96,13 +95,57 @@ def question_score_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
     read_code = res.blank_to_null(res.unquote(F.get("fields", F.col("p_read_code"))))
     clean = joined.filter(~quality.is_unidentified(read_code))
-    answers = F.transform("questions", lambda q: F.struct(q["question"].alias("question"), F.get("fields", q["pos"]).alias("raw")))
-    cells = clean.select("exam_id", F.inline(answers))
-    value = res.blank_to_null(res.unquote(F.col("raw")))
-    scored = cells.select("exam_id", "question", value.alias("text"), parse_plain_decimal(value).alias("score"))
+
+    # The fields are an argument and not used inside the function, so that a line is split once.
+    answers = F.zip_with(
+        "questions", "fields", lambda name, f: F.struct(name.alias("question"), res.blank_to_null(res.unquote(f)).alias("text"))
+    )
+    return clean.select("exam_id", "file_id", F.filter(answers, lambda a: a["question"].isNotNull()).alias("answers"))
+
+
+def question_score_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exam and question column (Q01, Q02, ...): answered, blank and mean score.
+
+    Over the clean papers (read code not the unreadable sentinel) of current result files.
+    A score is a plain decimal number; any other non-empty text counts as neither.
+    """
+    cells = _answers(ExamBatch.open(spark, folder)).select("exam_id", F.inline("answers"))
+    scored = cells.withColumn("score", parse_plain_decimal("text"))
     return scored.groupBy("exam_id", "question").agg(
         F.count("score").alias("answered"),
         F.count_if(F.col("text").isNull()).alias("blank"),
         F.avg("score").alias("mean_score"),
         F.max("score").alias("max_score"),
     )
+
+
+def question_discrimination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per result file and question, how its scores go with those on the paper's other questions.
+
+    The Pearson correlation over clean papers with a score for every question; scores may have a
+    decimal comma. Null when either side is the same on all papers. Low or negative values point to
+    faulty questions.
+    """
+    scores = F.transform("answers", lambda a: F.struct(a["question"].alias("question"), parse_comma_decimal(a["text"]).alias("score")))
+    papers = _answers(ExamBatch.open(spark, folder)).select("exam_id", "file_id", scores.alias("scores"))
+
+    def total(of):
+        return F.aggregate("scores", F.lit(0.0), lambda sum_, s: sum_ + of(s["score"]))
+
+    answered = F.when((F.size("scores") > 1) & F.forall("scores", lambda s: s["score"].isNotNull()), F.col("scores"))
+    cells = papers.select("exam_id", "file_id", total(lambda x: x).alias("total"), total(F.abs).alias("size"), F.inline(answered))
+    cells = cells.withColumn("rest", F.col("total") - F.col("score"))
+    same_score = F.max("score") == F.min("score")
+    # Sums of the same value may differ in their last digits.
+    same_rest = F.max("rest") - F.min("rest") <= ROUNDING * F.max("size")
+    # F.corr fails on equal scores in ANSI mode.
+    correlation = F.try_divide(F.covar_pop("score", "rest"), F.stddev_pop("score") * F.stddev_pop("rest"))
+    discrimination = F.when(~same_score & ~same_rest, F.nanvl(correlation, F.lit(None).cast("double")))
+    return cells.groupBy("exam_id", "file_id", "question").agg(F.count("*").alias("n_papers"), discrimination.alias("discrimination"))
+
+
+def student_adjusted_exam_means(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean grade of each exam if the same students had sat them all, to see where bonus points are due."""
+    lookup = ExamBatch.open(spark, folder).lookup
+    graded = lookup.filter(F.col("grade").isNotNull() & (F.col("code_key") != quality.UNREADABLE))
+    return adjusted_means(graded.select("exam_id", "code_key", "grade"))

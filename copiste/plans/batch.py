@@ -172,6 +172,12 @@ class ExamBatch:
         parsed = res.parse_lines(self.result_lines, self.current_results, n_files=self.n_result_files)
         return land(res.cluster_by_exam(parsed), "papers")
 
+    @cached_property
+    def replaced_papers(self) -> DataFrame:
+        """Parsed papers of the result files that a later upload replaced, a small share of all."""
+        replaced = self.result_uploads.filter(~F.col("is_current")).select("file_id", "exam_id", "uploaded_at")
+        return res.parse_lines(self.result_lines, replaced, n_files=self.n_result_files)
+
     @cached_property
     def cleaned(self) -> DataFrame:
         return quality.split_unidentified(self.papers, self.sentinel)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from copiste.functions import normalize_code, strip
 from copiste.operators import headers as hdr
-from copiste.operators import quality, reconcile
+from copiste.operators import quality, reconcile, standing
 from copiste.plans import reports
 from copiste.plans.batch import ExamBatch
+from copiste.session import join_per_file
+
 
 def _missing(cells: list[tuple[str, str]]) -> Column:
     """Names of the null columns among (column, header name), in that order."""
@@ -65,6 +67,19 @@ def exam_grade_history(spark: SparkSession, folder: str, pass_mark: float = 10.0
     )
 
 
+def grade_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Which grade each student had in an exam at any time, and the upload that brought it.
+
+    One row per unbroken period with the same grade. valid_to is null for grades that still stand.
+    """
+    b = ExamBatch.open(spark, folder)
+    clean = quality.split_unidentified(b.papers.unionByName(b.replaced_papers), b.sentinel).filter(F.col("reason").isNull())
+    exams = b.result_files.select("file_id", "exam_id")
+    periods = standing.upload_periods(b.result_files).join(exams, "file_id")
+    per_file = reconcile.lookup_groups(clean, scope="file_id").select("file_id", "code_key", "grade")
+    return standing.grade_periods(join_per_file(per_file, periods, "file_id", "inner", b.n_result_files, row_bytes=64))
+
+
 def _one_character_off(code: Column) -> Column:
     """The code once per position, with that position left open; two codes share one if they differ there at most."""
     n = F.length(code)

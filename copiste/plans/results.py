@@ -100,11 +100,9 @@ def results_reupload_changes(spark: SparkSession, folder: str) -> DataFrame:
     replaced = b.result_uploads.filter(~F.col("is_current")).select(
         "exam_id", F.col("file_id").alias("old_file_id"), F.col("superseded_by").alias("new_file_id")
     )
-    old_files = b.result_uploads.filter(~F.col("is_current")).select("file_id", "exam_id", "uploaded_at")
-    old_papers = res.parse_lines(b.result_lines, old_files, n_files=b.n_result_files)
     new_files = replaced.select(F.col("new_file_id").alias("file_id")).distinct()
     new_papers = join_per_file(b.papers, new_files, "file_id", "left_semi", b.n_result_files, row_bytes=16)
-    papers = old_papers.unionByName(new_papers.select(*old_papers.columns))
+    papers = b.replaced_papers.unionByName(new_papers)
     clean = quality.split_unidentified(papers, b.sentinel).filter(F.col("reason").isNull())
     # Within one file the paper order is the line order, so a lookup scoped to the file keeps it.
     per_file = reconcile.lookup_groups(clean, scope="file_id").select("file_id", "code_key", "grade")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import numpy as np
+import pytest
+
 from builders import T0, TEMPLATE, result_lines, write_tables, xlsx
 from copiste.plans import analytics
 
@@ -37,3 +40,25 @@ def test_question_scores(spark, tmp_path):
     )
     got = {r.question: (r.answered, r.blank, r.mean_score) for r in analytics.question_score_summary(spark, folder).collect()}
     assert got == {"Q01": (2, 0, 2.5), "Q02": (1, 1, 1.0)}
+
+
+def test_questions_that_good_papers_fail(spark, tmp_path):
+    head = "Q01;A:Code;Code;Nom;Note;Q02;Q03;Q01;Q4b"
+    lines = [head, "1;11;11;N;8;0,1;3;9;", "2;12;12;N;9;0.2;1;9;", "3;13;13;N;9;0,3;1;9;", "4;14;14;N;9;;1;9;", "9;NONE;;?;7;4;4;9;"]
+    # The other questions add up to 0.3 on every paper of file 61, though not with the same rounding.
+    even = ["A:Code;Code;Nom;Note;Q1;Q2;Q3", "11;11;N;8;1;0.1;0.2", "12;12;N;8;2;0.3;0"]
+    folder = write_tables(
+        str(tmp_path / "discrimination"),
+        [{"exam_id": 5}],
+        [],
+        [{"file_id": 60, "exam_id": 5, "file_name": "a"}, {"file_id": 61, "exam_id": 5, "file_name": "b"}, {"file_id": 62, "exam_id": 5, "file_name": "c"}],
+        result_lines(60, 5, lines) + result_lines(61, 5, even) + result_lines(62, 5, ["A:Code;Code;Nom;Note;Q1", "11;11;N;8;1"]),
+    )
+    got = {(r.file_id, r.question): (r.n_papers, r.discrimination) for r in analytics.question_discrimination(spark, folder).collect()}
+    first = [[1, 2, 3], [0.1, 0.2, 0.3], [3, 1, 1]]
+    for i, name in enumerate(("Q01", "Q02", "Q03")):
+        n, value = got.pop((60, name))
+        rest = [sum(column) - column[i] for column in zip(*first)]
+        assert n == 3 and value == pytest.approx(np.corrcoef(first[i], rest)[0, 1])
+    assert got.pop((61, "Q1")) == (2, None)
+    assert got.keys() == {(61, "Q2"), (61, "Q3")}
