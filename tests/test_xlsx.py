@@ -6,6 +6,7 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import MAIN, xlsx
 from copiste.sources.xlsx import UnreadableWorkbook, decode_workbooks, number_text, read_first_sheet, workbook_bytes
@@ -111,3 +112,10 @@ def test_one_status_per_workbook_whatever_is_wrong_with_the_others(spark):
     statuses = {r.file_id: r.status for r in rows if r.row_idx is None}
     assert statuses == {0: "ok", 1: "ok", 2: "unreadable", 3: "unreadable", 4: "unreadable", 5: "no_content", 6: "unreadable"}
     assert {r.file_id: r.cells for r in rows if r.row_idx is not None} == {0: ["é"], 1: ["é"]}
+
+
+def test_a_task_decodes_many_small_workbooks(spark):
+    # Made-up bytes, 12 MB in all; only their size matters.
+    files = spark.range(96).select(F.col("id").alias("file_id"), F.lit(1).cast("bigint").alias("exam_id"), F.repeat(F.lit("x"), F.lit(2**17)).cast("binary").alias("content"))
+    assert decode_workbooks(files).rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert decode_workbooks(files.limit(4)).rdd.getNumPartitions() > 1
