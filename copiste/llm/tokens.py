@@ -25,6 +25,9 @@ END_ID = 1
 _MARKS = b".,;:!?*$%&#"
 _JOINED = 1000
 
+# Numbers about words take some twenty times the bytes of their text, so little text is encoded at once.
+_TEXT_AT_ONCE = 1 << 20
+
 
 class WordEncoder:
     """Ids of words by a tokenizer file whose pre-tokenizer never joins text across white space."""
@@ -100,6 +103,11 @@ class WordEncoder:
         bounds = np.concatenate([[0], ends])[words.bounds + np.arange(len(words.bounds))]
         return self.ids[where], bounds
 
+    def encode_column(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(first text, ids, bounds) of one run of texts after the other, so that memory does not grow with the column."""
+        for first, _, data, offsets in chunks(texts, _TEXT_AT_ONCE):
+            yield first, *self.encode(data, offsets)
+
 
 def token_pieces(
     documents: DataFrame,
@@ -130,8 +138,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.load(tokenizer_path, end_id)
         for batch in batches:
-            for first, _, data, offsets in chunks(batch.column(1)):
-                ids, bounds = encoder.encode(data, offsets)
+            for first, ids, bounds in encoder.encode_column(batch.column(1)):
                 sizes = np.diff(bounds)
                 pieces = -(-sizes // max_tokens)
                 text = np.repeat(np.arange(len(sizes)), pieces)
