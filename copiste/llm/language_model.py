@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from copiste.llm.frequent import most_frequent
 from copiste.llm.word_pairs import SentFeatures, count_pairs, pair_features, pair_keys
 from copiste.llm.words import TEXT_BATCHES, chunks, find_words
-from copiste.session import conf_override, land
+from copiste.session import FREE_SHUFFLES, conf_override, land
 
 WORD_CLASSES, MEMBERS, FORMS = 16, 64, 48
 CLASSES = WORD_CLASSES + FORMS
@@ -40,6 +40,8 @@ ROW_BITS = 14
 ROWS = 1 << ROW_BITS
 REMEMBERED = 500_000
 STEPS = 12
+# Pairs looked up by joins are the largest shuffle. They are joined in shares, one after the other, to need less disk.
+PAIR_SHARES = 3
 _FORM_BITS = np.uint64(63)
 _END = np.uint64(63)  # the token that ends a text; no word has this form
 _WORD_CELLS = SYMBOLS * CLASSES * CLASSES
@@ -253,18 +255,18 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
     counted = training.select("text").mapInArrow(count_words, "key long, n long")
-    counted = land(counted.groupBy("key").agg(F.sum("n").alias("n")), "word-counts", TEXT_BATCHES)
+    counted = land(counted.groupBy("key").agg(F.sum("n").alias("n")), "word-counts", TEXT_BATCHES | FREE_SHUFFLES)
     vocabulary = Vocabulary.of(counted)
     known = context.broadcast(vocabulary)
-    weights = context.broadcast(train(land(_count_contexts(training, known), "word-contexts", TEXT_BATCHES)))
+    weights = context.broadcast(train(land(_count_contexts(training, known), "word-contexts", TEXT_BATCHES | FREE_SHUFFLES)))
 
     def count_successive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (chunk for batch in batches for chunk in chunks(batch.column(0)))
         return count_pairs((text_tokens(data, offsets) for _, _, data, offsets in texts), _END)
 
-    with conf_override(documents.sparkSession, TEXT_BATCHES):
+    with conf_override(documents.sparkSession, TEXT_BATCHES | FREE_SHUFFLES):
         features = pair_features(training.select("text").mapInArrow(count_successive, "key long, n long"), counted)
-    sent = context.broadcast(SentFeatures.of(features))
+        sent = context.broadcast(SentFeatures.of(features))
     base_total = float(np.log10(vocabulary.total + 0.5 * (vocabulary.distinct + 1)))
 
     fields = [documents.schema["id"], T.StructField("held_out", T.BooleanType())]
@@ -311,9 +313,13 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     smoothed = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
     rare = scored.select("id", F.explode("others").alias("key")).join(counted, "key", "left")
     rare = rare.select("id", smoothed.alias("word"), F.col("n").isNotNull().cast("long").alias("known"), F.lit(0.0).alias("pair"))
-    pairs = scored.select("id", F.inline("open")).join(features, "key")
-    pairs = pairs.select("id", F.lit(0.0), F.lit(0).cast("long"), F.log10(1 + F.col("value") / F.col("p")))
-    more = rare.unionAll(pairs).groupBy("id").agg(*[F.sum(c).alias(c) for c in ("word", "known", "pair")])
+    for share in range(PAIR_SHARES):
+        in_share = F.pmod(F.xxhash64("key"), F.lit(PAIR_SHARES)) == share
+        pairs = scored.select("id", F.inline("open")).filter(in_share).join(features.filter(in_share), "key")
+        pairs = pairs.groupBy("id").agg(F.sum(F.log10(1 + F.col("value") / F.col("p"))).alias("pair"))
+        pairs = land(pairs, "pair-sums", FREE_SHUFFLES)
+        rare = rare.unionAll(pairs.select("id", F.lit(0.0), F.lit(0).cast("long"), "pair"))
+    more = rare.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("word", "known", "pair")])
     word, known_too, pair = (F.coalesce(c, F.lit(0)) for c in ("word", "known", "pair"))
     return scored.join(more, "id", "left").select(
         F.col("id").alias(id_col),

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copiste.llm.frequent import frequent_rows
-from copiste.session import land
+from copiste.session import FREE_SHUFFLES, land
 
 SEEN, DISCOUNT = 2, 1.0
 SENT_FEATURES = 1_000_000
@@ -53,11 +53,11 @@ def pair_features(pairs: DataFrame, words: DataFrame) -> DataFrame:
     A feature multiplies a probability p by 1 + value / p. For a pair, p is the model's
     probability of the word divided by the word's smoothed count; for a word before, p is 1.
     """
-    repeated = land(pairs.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= SEEN), "word-pairs")
+    repeated = land(pairs.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= SEEN), "word-pairs", FREE_SHUFFLES)
     before, word = F.shiftrightunsigned("key", _HALF), F.col("key").bitwiseAND((1 << _HALF) - 1)
     totals = words.groupBy(before.alias("half")).agg(F.sum("n").alias("n"))
     taken = repeated.groupBy(before.alias("half")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-    halves = land(totals.join(taken, "half", "left"), "paired-words")
+    halves = land(totals.join(taken, "half", "left"), "paired-words", FREE_SHUFFLES)
 
     def with_counts(pairs: DataFrame, halves: DataFrame, how: str) -> DataFrame:
         first = halves.select(F.col("half").alias("before"), (F.col("n") - F.col("taken")).alias("left_over"))
@@ -72,7 +72,7 @@ def pair_features(pairs: DataFrame, words: DataFrame) -> DataFrame:
     value = (F.col("n") - DISCOUNT) / F.col("left_over") / F.col("smoothed")
     own_key = F.shiftleft("half", _HALF).bitwiseOR(F.lit(_ANY))
     firsts = halves.filter("taken > 0").select(own_key.alias("key"), "n", (-F.col("taken") / F.col("n")).alias("value"))
-    return land(counted.select("key", "n", value.alias("value")).unionAll(firsts), "pair-features")
+    return land(counted.select("key", "n", value.alias("value")).unionAll(firsts), "pair-features", FREE_SHUFFLES)
 
 
 def _folded(key: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 import numpy as np
@@ -70,3 +71,25 @@ def test_more_training_text_gives_better_scores(spark):
         got = language_model.score_texts(docs, F.col("doc_id") >= 10_000).filter("held_out")
         means.append(got.agg(F.sum("score") / F.sum("n_tokens")).first()[0])
     assert means[1] > means[0] + 0.1
+
+
+def shuffle_bytes(spark) -> dict[str, int]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().iterator()
+    sizes = {}
+    while files.hasNext():
+        file = files.next()
+        if file.getName().startswith("shuffle_"):
+            sizes[file.getName()] = file.length()
+    return sizes
+
+
+def test_counted_pairs_leave_no_shuffle_files(spark):
+    keys = F.pmod(F.xxhash64("id"), F.lit(5000))
+    pairs = spark.range(20_000).select(F.shiftleft(keys, 32).bitwiseOR(keys).alias("key"), F.lit(1).cast("long").alias("n"))
+    words = spark.range(5000).select(F.shiftleft("id", 32).alias("key"), F.lit(99).cast("long").alias("n"))
+    before = shuffle_bytes(spark)
+    assert word_pairs.pair_features(pairs, words).count() > 0
+    until, most = time.monotonic() + 20, 10_000  # histograms of counts may stay a while; the pairs take far more
+    while (left := sum(n for name, n in shuffle_bytes(spark).items() if name not in before)) > most and time.monotonic() < until:
+        time.sleep(0.2)
+    assert left <= most
