@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import MAIN, xlsx
-from copiste.sources.xlsx import UnreadableWorkbook, decode_workbooks, number_text, read_first_sheet, workbook_bytes
+from copiste.sources.xlsx import (
+    UnreadableWorkbook,
+    _SheetCells,
+    decode_workbooks,
+    number_text,
+    read_first_sheet,
+    workbook_bytes,
+)
 
 
 def test_first_sheet_in_workbook_order_with_sparse_cells():
@@ -119,3 +126,49 @@ def test_a_task_decodes_many_small_workbooks(spark):
     files = spark.range(96).select(F.col("id").alias("file_id"), F.lit(1).cast("bigint").alias("exam_id"), F.repeat(F.lit("x"), F.lit(2**17)).cast("binary").alias("content"))
     assert decode_workbooks(files).rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
     assert decode_workbooks(files.limit(4)).rdd.getNumPartitions() > 1
+
+
+def with_sheet(sheet: str) -> bytes:
+    """A workbook whose only sheet part is ``sheet``."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook_bytes([]))) as src, zipfile.ZipFile(buf, "w") as dst:
+        for item in src.namelist():
+            dst.writestr(item, sheet if item.startswith("xl/worksheets/") else src.read(item))
+    return buf.getvalue()
+
+
+def test_cells_in_the_usual_form_cost_no_call_each(monkeypatch):
+    calls = []
+    start = _SheetCells.start
+
+    def counted(self, name, attributes):
+        calls.append(name)
+        start(self, name, attributes)
+
+    monkeypatch.setattr(_SheetCells, "start", counted)
+    rows = [(["Alami", "12", None, "x"], ["text", "number", None, "text"])] * 50
+    assert read_first_sheet(workbook_bytes(rows)) == rows
+    assert len(calls) <= 50 + 2
+
+
+def test_rows_in_the_usual_form_read_like_any_others():
+    rows = (
+        '<row r="2" spans="1:3"><c r="C2" s="4" t="inlineStr"><is><t>a\tb_x0041_</t></is></c><c r="A2" s="1"/>'
+        '<c r="B2"><v>12.50</v></c></row>'
+        '<row r="3"><c r="A3" t="inlineStr"><is><t></t></is></c><c r="B3" t="b"><v>1</v></c><c r="D3" t="str"><v>007</v></c></row>'
+        '<row><c><v>5</v></c><c t="inlineStr"><is><t>L&amp;B</t></is></c></row>'
+        '<row r="3"><c r="B3"><v>007</v></c></row>'
+        '<row r="6"><c r="A7"><v>1e3</v></c></row>'
+    )
+    sheet = f'<worksheet xmlns="{MAIN}"><sheetData>%s{rows}</sheetData></worksheet>'
+    found = read_first_sheet(with_sheet(sheet % ""))
+    assert found == read_first_sheet(with_sheet(sheet % "<!-- all by the XML parser -->"))
+    assert [texts for texts, _ in found] == [
+        [None] * 4, [None, "12.5", "a\tbA", None], ["", "7", None, "007"], ["5", "L&B", None, None],
+        [None] * 4, [None] * 4, ["1000", None, None, None],
+    ]
+
+
+def test_rows_after_the_end_of_a_sheet_make_it_unreadable():
+    with pytest.raises(UnreadableWorkbook, match="line 1, column"):
+        read_first_sheet(with_sheet(f'<worksheet xmlns="{MAIN}"/><row r="1"><c r="A1"><v>1</v></c></row>'))
