@@ -72,7 +72,7 @@ class IncrementalJob:
         touched, n = self.store.ingest(arrived, epoch)
         if n == 0:
             return
-        self.files.write(self.per_file(self.store.papers(touched, n)), touched, epoch)
+        self.files.write(self.per_file(self.store.papers(touched, n, epoch)), touched, epoch)
         exams = touched.select("exam_id").distinct()
         current = join_per_file(self.store.current_uploads(), exams, "exam_id", "left_semi", n, row_bytes=16)
         files = join_per_file(self.files.read(), current.drop("exam_id"), "file_id", "inner", row_bytes=32)
@@ -126,7 +126,7 @@ class AnomalyAlerts(IncrementalJob):
     def process(self, arrived: DataFrame, epoch: int) -> None:
         touched, n = self.store.ingest(arrived, epoch)
         if n:
-            self.files.write(self.per_file(self.store.papers(touched, n)), touched, epoch)
+            self.files.write(self.per_file(self.store.papers(touched, n, epoch)), touched, epoch)
 
     def result(self) -> DataFrame:
         return self.files.read()

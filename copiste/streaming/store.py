@@ -22,6 +22,10 @@ UPLOAD_COLUMNS = ["file_id", "exam_id", "file_name", "uploaded_at"]
 UPLOADS_SCHEMA = "file_id bigint, exam_id bigint, file_name string, uploaded_at timestamp"
 LINES_SCHEMA = "file_id bigint, exam_id bigint, line_no int, text string"
 FILES_SCHEMA = "file_id bigint"
+PAPERS_SCHEMA = (
+    "exam_id bigint, file_id bigint, line_no int, read_code string, code string, name string, grade double, "
+    "grade_text string, malformed boolean, uploaded_at timestamp"
+)
 
 
 def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
@@ -74,15 +78,17 @@ class ResultStore:
         current = mark_current(self.uploads(), "results")
         return current.filter("is_current").select("file_id", "exam_id", "uploaded_at")
 
-    def papers(self, uploads: DataFrame, n: int) -> DataFrame:
+    def papers(self, uploads: DataFrame, n: int, epoch: int) -> DataFrame:
         """Papers of at most ``n`` uploads, parsed from all their lines that have arrived.
 
         Lines are read from the batches that brought some of these files only, and they
-        are not shuffled as long as the uploads can be broadcast.
+        are not shuffled as long as the uploads can be broadcast. The papers are written before
+        they are used: Spark would otherwise split a line again for every expression on its fields.
         """
         brought = self._read("line_files", FILES_SCHEMA).join(uploads.select("file_id"), "file_id", "left_semi")
         lines = join_per_file(self._read("lines", LINES_SCHEMA), brought, ["file_id", "epoch"], "inner", row_bytes=16)
-        return parse_lines(lines.drop("epoch"), uploads, n_files=n)
+        write_epoch(parse_lines(lines.drop("epoch"), uploads, n_files=n), f"{self.root}/papers", epoch)
+        return self._read("papers", PAPERS_SCHEMA).filter(F.col("epoch") == epoch).drop("epoch")
 
 
 class LatestRows:

@@ -13,7 +13,7 @@ from copiste.operators.quality import mismatch_reason
 from copiste.plans import incremental, reports, results
 from copiste.plans.batch import ExamBatch
 from copiste.sources.results import parse_lines
-from copiste.streaming.jobs import AnomalyAlerts, AttendanceCounts, GradeTransfer, LookupMaintenance
+from copiste.streaming.jobs import AnomalyAlerts, AttendanceCounts, GradeTransfer, LookupMaintenance, arrivals
 from copiste.streaming.store import LatestRows
 
 LOOKUP = ["exam_id", "code_key", "grade", "source_file_id", "source_line_no"]
@@ -69,8 +69,6 @@ def test_transfer_when_lines_come_before_their_uploads(spark, sf0001, tmp_path):
 
 @pytest.mark.parametrize("job", [AttendanceCounts, AnomalyAlerts, LookupMaintenance])
 def test_first_batch_without_papers_does_not_stop_the_job(spark, tmp_path, job):
-    from copiste.streaming.jobs import arrivals
-
     at = "2026-01-05 10:00:00"
     # Made-up uploads: the first export has a header only.
     uploads = spark.createDataFrame([(1, 7, "a.csv", at)], UPLOADS.replace("timestamp", "string"))
@@ -100,6 +98,17 @@ def test_lookup_merges_into_an_existing_table_and_replays_change_nothing(spark,
     assert_same_rows(rows_of_spark(merged, LOOKUP), rows_of_spark(results.grade_lookup(spark, sf0001), LOOKUP))
 
 
+def plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_are_split_once_per_batch(spark, sf0001, tmp_path):
+    b = ExamBatch.open(spark, sf0001)
+    job = LookupMaintenance(spark, str(tmp_path))
+    touched, n = job.store.ingest(arrivals(b.result_files, b.result_lines), 0)
+    assert "regexp_extract_all" not in plan(job.per_file(job.store.papers(touched, n, 0)))
+
+
 def test_one_alert_per_file(spark, sf0001, tmp_path):
     landing = str(tmp_path / "landing")
     deliver(sf0001, landing, "result_files", "uploaded_at", 1)
