@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from copiste.plans.batch import ExamBatch
-from copiste.session import work_dir
+from copiste.session import land, work_dir
 from copiste.streaming.jobs import (
     AnomalyAlerts,
     AttendanceCounts,
@@ -49,7 +49,8 @@ def streaming_anomaly_alerts(spark: SparkSession, folder: str, root: str | None
 
 def streaming_grade_transfer(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Transferred grades of every template roster row, maintained as result files arrive."""
-    rows = ExamBatch.open(spark, folder).template_rows
+    # Every batch reads these rows, so they are found in the sheets once.
+    rows = land(ExamBatch.open(spark, folder).template_rows, "template_rows")
     return _run(GradeTransfer(spark, root or work_dir(spark, "transfer"), rows), folder)
 
 

@@ -102,6 +102,15 @@ def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_transfer_finds_the_roster_rows_in_the_sheets_once(spark, sf0001, monkeypatch):
+    jobs = []
+    monkeypatch.setattr(incremental, "_run", lambda job, folder: jobs.append(job))
+    incremental.streaming_grade_transfer(spark, sf0001)
+    rows = ExamBatch.open(spark, sf0001).template_rows
+    assert "min_by" in plan(rows) and "min_by" not in plan(jobs[0].template_rows)
+    assert jobs[0].template_rows.count() == rows.count()
+
+
 def test_lines_are_split_once_per_batch(spark, sf0001, tmp_path):
     b = ExamBatch.open(spark, sf0001)
     job = LookupMaintenance(spark, str(tmp_path))
